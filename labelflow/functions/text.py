@@ -16,6 +16,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from labelflow.functions.stopwords import ENGLISH_STOP_WORDS
 
@@ -138,7 +139,7 @@ def _fold(text):
     return "".join(ch for ch in decomposed if unicodedata.category(ch) != "Mn")
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def fold_accents(texts: pd.Series) -> pd.Series:
     """NFKD decomposition with combining marks (Mn) removed; 'ß' stays."""
     return texts.map(_fold, na_action="ignore")
