@@ -1,0 +1,43 @@
+"""Epoch-by-epoch training with early stopping on a validation set.
+
+A network is trained for a few solver iterations per epoch, continuing from
+the previous epoch's weights; after each epoch the validation loss (or AUC)
+is one distributed aggregate.  Training stops after ``patience`` epochs with
+no improvement and keeps the best epoch's model, the earliest on ties.
+"""
+
+from __future__ import annotations
+
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from labelflow.operators import metrics, models
+
+
+def validation_log_loss(model, valid: DataFrame, label: str) -> float:
+    scored = model.transform(valid).select(
+        vector_to_array(F.col(f"_prob_{label}"))[1].alias("score"), F.col(label).alias("y"))
+    return metrics.log_loss(scored.withColumn("_all", F.lit(1)), ["_all"]).first()["log_loss"]
+
+
+def fit_early_stopped(train: DataFrame, valid: DataFrame, label: str, layers: list[int],
+                      iters_per_epoch: int = 10, max_epochs: int = 30, patience: int = 5,
+                      seed: int = 42, features: str = "features"):
+    """Returns (best model, history [(epoch, validation log loss)])."""
+    train = train.withColumn(label, F.col(label).cast("double"))
+    valid = valid.withColumn(label, F.col(label).cast("double"))
+    best_model, best_loss, best_epoch = None, None, 0
+    weights = None
+    history = []
+    for epoch in range(1, max_epochs + 1):
+        est = models.mlp(label, layers, iters_per_epoch, seed, weights, features)
+        model = est.fit(train)
+        weights = model.weights
+        loss = validation_log_loss(model, valid, label)
+        history.append((epoch, loss))
+        if best_loss is None or loss < best_loss:
+            best_model, best_loss, best_epoch = model, loss, epoch
+        elif epoch - best_epoch >= patience:
+            break
+    return best_model, history

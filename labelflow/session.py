@@ -68,3 +68,14 @@ def write_json_report(spark: SparkSession, rows, *parts: str) -> str:
         if lp is not None:
             os.makedirs(lp, exist_ok=True)
     return path
+
+
+def materialize(spark: SparkSession, df, name: str):
+    """Write ``df`` under the checkpoint root and read it back.
+
+    Cuts lineage for tables that iterative fits read many times; a lost
+    executor then re-reads the table instead of recomputing its plan.
+    """
+    path = scratch_path(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
