@@ -89,18 +89,19 @@ def remove_stopwords(tokens, words: list[str] | None = None) -> Column:
     return F.filter(_c(tokens), lambda t: ~t.isin(*words))
 
 
+def _joined_slices(tokens: Column, n: int) -> Column:
+    """Every run of ``n`` adjacent tokens joined by a space, in order."""
+    count = F.size(tokens) - (n - 1)
+    return F.when(
+        count > 0,
+        F.transform(F.sequence(F.lit(1), count), lambda i: F.array_join(F.slice(tokens, i, n), " "))
+    ).otherwise(F.array().cast("array<string>"))
+
+
 def word_ngrams(tokens, n_max: int = 2) -> Column:
     """All 1-grams in order, then all 2-grams (adjacent tokens joined by a space), ..."""
     t = _c(tokens)
-    grams = [t]
-    for n in range(2, n_max + 1):
-        count = F.size(t) - (n - 1)
-        grams.append(F.when(
-            count > 0,
-            F.transform(F.sequence(F.lit(1), count),
-                        lambda i, n=n: F.array_join(F.slice(t, i, n), " "))
-        ).otherwise(F.array().cast("array<string>")))
-    return F.concat(*grams)
+    return F.concat(t, *[_joined_slices(t, n) for n in range(2, n_max + 1)])
 
 
 def collapse_whitespace(col) -> Column:

@@ -30,7 +30,8 @@ def _c(col) -> Column:
 
 def term_stats(docs: DataFrame, tokens) -> DataFrame:
     """(term, total, df): corpus count and document frequency of every term."""
-    entries = docs.select(F.explode(occurrence_entries(tokens)).alias("e"))
+    tokenized = docs.select(_c(tokens).alias("_tokens"))
+    entries = tokenized.select(F.explode(occurrence_entries("_tokens")).alias("e"))
     return entries.groupBy(F.col("e.word").alias("term")).agg(
         F.sum("e.occ").cast("bigint").alias("total"), F.sum("e.doc").cast("bigint").alias("df"))
 
@@ -62,7 +63,8 @@ def tfidf(docs: DataFrame, id_col: str, tokens, terms: DataFrame, sublinear: boo
     with no fitted term have no rows.  ``terms`` is a fitted table capped
     at ``max_features`` rows, so it is broadcast.
     """
-    exploded = docs.select(id_col, F.explode(_c(tokens)).alias("term"))
+    tokenized = docs.select(id_col, _c(tokens).alias("_tokens"))
+    exploded = tokenized.select(id_col, F.explode("_tokens").alias("term"))
     kept = exploded.join(F.broadcast(terms.select("term", "term_index", "idf")), "term")
     counts = kept.groupBy(id_col, "term", "term_index", "idf").agg(F.count(F.lit(1)).alias("_n"))
     tf = (F.lit(1.0) + F.log(F.col("_n").cast("double"))) if sublinear else F.col("_n").cast("double")

@@ -36,7 +36,8 @@ def occurrence_entries(tokens) -> Column:
 def word_counts(docs: DataFrame, tokens, word: str = "word",
                 occurrences: str = "occurrences", documents: str = "documents") -> DataFrame:
     """One row per distinct token: total occurrences and number of documents holding it."""
-    entries = docs.select(F.explode(occurrence_entries(tokens)).alias("e"))
+    tokenized = docs.select(_c(tokens).alias("_tokens"))
+    entries = tokenized.select(F.explode(occurrence_entries("_tokens")).alias("e"))
     return entries.groupBy(F.col("e.word").alias(word)).agg(
         F.sum("e.occ").cast("bigint").alias(occurrences),
         F.sum("e.doc").cast("bigint").alias(documents))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from labelflow.functions import text
 from labelflow.operators import enrich
+from labelflow.plans import sql as _sql
 from labelflow.plans.common import test_distinct, train_clean
 from labelflow.sources.corpus import ID, TEXT
 from labelflow.sources.tables import read_table
@@ -61,9 +62,8 @@ def remove_stopwords(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def word_ngrams(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word 1-grams then 2-grams of the regex tokens after stop-word removal."""
-    return _tokens_job(spark, data_dir,
-                       lambda c: text.word_ngrams(text.remove_stopwords(text.regex_tokens(c)), 2),
-                       out="grams")
+    kept = _tokens_job(spark, data_dir, lambda c: text.remove_stopwords(text.regex_tokens(c)), "_kept")
+    return kept.select(ID, text.word_ngrams("_kept", 2).alias("grams"))
 
 
 def keep_letters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,3 +130,78 @@ def back_translation_augment(spark: SparkSession, data_dir: str, write: bool = T
     out.write.mode("overwrite").partitionBy("pivot").parquet(path)
     written = spark.read.parquet(path)
     return written.select(ID, "pivot", TEXT, "translated", *LABELS)
+
+
+# SQL statements of the same results, for checks.
+
+FILL_MISSING_TEXT_SQL = "SELECT DISTINCT comment_id, coalesce(comment_text, '_NAN_') AS text FROM test_comments"
+
+UNION_TRAIN_TEST_SQL = f"""WITH {_sql.CLEAN_TRAIN_CTE}, {_sql.TEST_CTE}
+SELECT 'train' AS split, comment_id, comment_text FROM clean_train
+UNION ALL SELECT 'test' AS split, comment_id, comment_text FROM test"""
+
+SPLIT_WORDS_SQL = f"""WITH {_sql.TEST_CTE}
+SELECT comment_id, {_sql.split_words_sql('comment_text')} AS tokens FROM test"""
+
+REGEX_TOKENS_SQL = f"""WITH {_sql.TEST_CTE}
+SELECT comment_id, {_sql.regex_tokens_sql('comment_text')} AS tokens FROM test"""
+
+KEEP_LETTERS_SQL = f"""WITH {_sql.TEST_CTE}
+SELECT comment_id, regexp_replace(comment_text, '[^a-zA-Z ?!]', '', 'g') AS text FROM test"""
+
+DROP_URL_TOKENS_SQL = f"""WITH {_sql.TEST_CTE}
+SELECT comment_id, {_sql.url_free_tokens_sql('comment_text')} AS tokens FROM test"""
+
+REMOVE_STOPWORDS_SQL = f"""WITH {_sql.TEST_CTE}
+SELECT comment_id, {_sql.stop_filter_sql(_sql.split_words_sql('comment_text'))} AS tokens FROM test"""
+
+WORD_NGRAMS_SQL = f"""WITH {_sql.TEST_CTE},
+kept AS (SELECT comment_id, {_sql.stop_filter_sql(_sql.regex_tokens_sql('comment_text'))} AS t FROM test)
+SELECT comment_id,
+       list_concat(t, list_transform(range(1, len(t)), lambda i: t[i] || ' ' || t[i + 1])) AS grams
+FROM kept"""
+
+REPLACE_SLANG_TOKENS_SQL = f"""WITH {_sql.TEST_CTE},
+rules AS (SELECT pattern, arg_max(replacement, rule_no) AS replacement
+          FROM slang_rules WHERE kind = 'token' GROUP BY pattern),
+tok AS (SELECT comment_id, comment_text, {_sql.url_free_tokens_sql('comment_text')} AS toks FROM test),
+exploded AS (SELECT comment_id, unnest(toks) AS tok, generate_subscripts(toks, 1) AS pos FROM tok),
+joined AS (SELECT e.comment_id, e.pos, coalesce(r.replacement, e.tok) AS w
+           FROM exploded e LEFT JOIN rules r ON r.pattern = e.tok),
+agg AS (SELECT comment_id, string_agg(w, ' ' ORDER BY pos) AS text FROM joined GROUP BY comment_id)
+SELECT tok.comment_id, CASE WHEN tok.comment_text IS NULL THEN NULL ELSE coalesce(agg.text, '') END AS text
+FROM tok LEFT JOIN agg USING (comment_id)"""
+
+COMMENT_POLARITY_SQL = f"""WITH {_sql.TEST_CTE},
+exploded AS (SELECT comment_id, unnest({_sql.regex_tokens_sql('comment_text')}) AS word FROM test),
+matched AS (SELECT e.comment_id, avg(l.polarity) AS p, count(l.polarity) AS n
+            FROM exploded e JOIN polarity_lexicon l USING (word) GROUP BY e.comment_id)
+SELECT test.comment_id, coalesce(matched.p, 0.0) AS polarity, coalesce(matched.n, 0) AS matched
+FROM test LEFT JOIN matched USING (comment_id)"""
+
+POLARITY_TOKEN_SQL = f"""WITH t0 AS (SELECT DISTINCT comment_id, coalesce(comment_text, 'unknown') AS text FROM test_comments),
+exploded AS (SELECT comment_id, unnest({_sql.regex_tokens_sql('text')}) AS word FROM t0),
+matched AS (SELECT e.comment_id, avg(l.polarity) AS p FROM exploded e JOIN polarity_lexicon l USING (word)
+            GROUP BY e.comment_id),
+b AS (SELECT t0.comment_id, t0.text, CAST(trunc(coalesce(matched.p, 0.0) * 10.0) AS INTEGER) AS b
+      FROM t0 LEFT JOIN matched USING (comment_id))
+SELECT comment_id, text || ' polarity'
+       || CASE WHEN b < 0 THEN 'negative' WHEN b = 0 THEN 'neutral' ELSE 'positive' END
+       || ['zero', 'one', 'two', 'three', 'four', 'five', 'six', 'seven', 'eight', 'nine', 'ten'][abs(b) + 1]
+       AS text
+FROM b"""
+
+LEMMATIZE_COMMENTS_SQL = f"""WITH {_sql.TEST_CTE},
+tag AS (SELECT token, min(tag) AS tag FROM token_tags GROUP BY token),
+pos AS (SELECT token, CASE WHEN starts_with(tag, 'NN') THEN 'n' WHEN starts_with(tag, 'VB') THEN 'v'
+                           WHEN starts_with(tag, 'JJ') THEN 'a' WHEN starts_with(tag, 'R') THEN 'r' END AS pos
+        FROM tag),
+lem AS (SELECT p.token, min(l.lemma) AS lemma FROM pos p JOIN lemma_forms l ON l.token = p.token AND l.pos = p.pos
+        GROUP BY p.token),
+words AS (SELECT comment_id, comment_text, list_filter(string_split(lower(comment_text), ' '), lambda w: w <> '') AS ws
+          FROM test),
+exploded AS (SELECT comment_id, unnest(ws) AS w, generate_subscripts(ws, 1) AS i FROM words),
+agg AS (SELECT e.comment_id, string_agg(coalesce(lem.lemma, e.w), ' ' ORDER BY e.i) AS text
+        FROM exploded e LEFT JOIN lem ON lem.token = e.w GROUP BY e.comment_id)
+SELECT words.comment_id, CASE WHEN comment_text IS NULL THEN NULL ELSE coalesce(agg.text, '') END AS text
+FROM words LEFT JOIN agg USING (comment_id)"""
