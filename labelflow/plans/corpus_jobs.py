@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from labelflow import LABELS
 from labelflow.operators import labels as label_ops
 from labelflow.operators import splits
+from labelflow.plans import sql as _sql
 from labelflow.plans.common import train_clean
 from labelflow.session import output_path, write_json_report
 from labelflow.sources.corpus import ID, TEXT, split_train_quarantine
@@ -74,3 +75,36 @@ def positive_rows_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
 def label_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of comments carrying both labels of every label pair, with the row count."""
     return label_ops.label_cooccurrence(train_clean(spark, data_dir).select(*LABELS))
+
+
+# SQL statements of the same results, for checks.
+POSITIVE_ROWS_BY_LABEL_SQL = f"""WITH {_sql.CLEAN_TRAIN_CTE}
+SELECT label, comment_id, comment_text
+FROM clean_train UNPIVOT (value FOR label IN ({_sql.LABEL_LIST})) WHERE value = 1"""
+
+LABEL_SUMMARY_SQL = f"""WITH {_sql.CLEAN_TRAIN_CTE}, long AS {_sql.labels_long('clean_train')}
+SELECT a.label AS label_a, b.label AS label_b,
+       count(*) FILTER (WHERE a.value = 1 AND b.value = 1) AS both,
+       (SELECT count(*) FROM clean_train) AS rows
+FROM long a JOIN long b USING (comment_id) GROUP BY a.label, b.label"""
+
+TAIL_SPLIT_SQL = f"""WITH {_sql.CLEAN_TRAIN_CTE},
+r AS (SELECT comment_id, row_number() OVER (ORDER BY comment_id) - 1 AS q, count(*) OVER () AS n FROM clean_train)
+SELECT comment_id, q >= floor(n * 0.9) AS is_validation FROM r"""
+
+CONTIGUOUS_FOLDS_SQL = f"""WITH {_sql.CLEAN_TRAIN_CTE},
+r AS (SELECT comment_id, row_number() OVER (ORDER BY comment_id) - 1 AS q, count(*) OVER () AS n FROM clean_train)
+SELECT comment_id, CAST(least(floor(q / floor(n / 10)), 9) AS INTEGER) AS fold FROM r"""
+
+STRATIFIED_FOLDS_SQL = f"""WITH {_sql.CLEAN_TRAIN_CTE}, long AS {_sql.labels_long('clean_train')},
+r AS (SELECT label, comment_id, row_number() OVER (PARTITION BY label, value ORDER BY comment_id) - 1 AS q,
+             count(*) OVER (PARTITION BY label, value) AS c FROM long)
+SELECT label, comment_id, CAST(floor(q * 3 / c) AS INTEGER) AS fold FROM r"""
+
+LOAD_TRAIN_CORPUS_SQL = f"""WITH good AS (SELECT * FROM train_comments
+                           WHERE {" AND ".join(f"{c} IN (0, 1)" for c in LABELS)}),
+clean AS (SELECT comment_id, any_value(comment_text) AS comment_text,
+                 {", ".join(f"any_value({c}) AS {c}" for c in LABELS)}
+          FROM (SELECT DISTINCT comment_id, comment_text, {_sql.LABEL_LIST} FROM good)
+          GROUP BY comment_id HAVING count(*) = 1)
+SELECT comment_id, comment_text, {_sql.LABEL_LIST} FROM clean"""

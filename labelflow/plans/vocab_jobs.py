@@ -9,6 +9,7 @@ from labelflow import LABELS
 from labelflow.functions import text
 from labelflow.operators import labels as label_ops
 from labelflow.operators import vocab
+from labelflow.plans import sql as _sql
 from labelflow.plans.common import (VOCAB_WORDS, all_texts, doc_bucket, doc_order,
                                     split_word_vocab, test_distinct, train_clean, with_doc_order)
 from labelflow.session import output_path
@@ -138,3 +139,42 @@ def approx_distinct_words(spark: SparkSession, data_dir: str, rsd: float = 0.01)
     words = all_texts(spark, data_dir).select(F.explode(text.split_words(TEXT)).alias("w"))
     return words.agg(F.approx_count_distinct("w", rsd).cast("bigint").alias("words"),
                      F.count(F.lit(1)).cast("bigint").alias("total"))
+
+
+# SQL statements of the same results, for checks.
+WORD_COUNTS_SQL = f"""WITH docs AS (
+    SELECT row_number() OVER () AS doc, {_sql.split_words_sql('comment_text')} AS ws
+    FROM (SELECT comment_text FROM train_comments UNION ALL SELECT comment_text FROM test_comments)),
+words AS (SELECT doc, unnest(ws) AS word FROM docs)
+SELECT word, count(*) AS occurrences, count(DISTINCT doc) AS documents FROM words GROUP BY word"""
+
+INCREMENTAL_WORD_COUNTS_SQL = WORD_COUNTS_SQL
+
+LABEL_WORD_COUNTS_SQL = f"""WITH {_sql.CLEAN_TRAIN_CTE},
+positive AS (SELECT label, comment_text FROM clean_train UNPIVOT (value FOR label IN ({_sql.LABEL_LIST}))
+             WHERE value = 1),
+words AS (SELECT label, unnest({_sql.stop_filter_sql(_sql.split_words_sql('comment_text'))}) AS word
+          FROM positive),
+counted AS (SELECT label, word, count(*) AS count FROM words GROUP BY label, word),
+ranked AS (SELECT label, CAST(row_number() OVER (PARTITION BY label ORDER BY count DESC, word) AS INTEGER)
+                  AS rank, word, count FROM counted)
+SELECT label, rank, word, count FROM ranked WHERE rank <= 50"""
+
+FREQUENCY_VOCAB_SQL = f"""WITH {_sql.FREQUENCY_VOCAB_CTE}
+SELECT token_id, word, count FROM vocab"""
+
+ENCODE_TOKENS_SQL = f"""WITH {_sql.ENCODED_TEST_CTE}
+SELECT comment_id, ids FROM encoded"""
+
+PAD_LEFT_SQL = f"""WITH {_sql.ENCODED_TEST_CTE},
+padded AS (SELECT comment_id, list_concat(list_transform(range(100), lambda x: 0), ids) AS p FROM encoded)
+SELECT comment_id, list_slice(p, len(p) - 99, len(p)) AS ids FROM padded"""
+
+BAG_OF_WORDS_SQL = f"""WITH {_sql.ENCODED_TEST_CTE}
+SELECT DISTINCT comment_id, CAST(unnest(ids) AS INTEGER) AS token_id, 1 AS present FROM encoded"""
+
+DECODE_IDS_SQL = f"""WITH {_sql.ENCODED_TEST_CTE},
+e AS (SELECT comment_id, unnest(ids) AS token_id, generate_subscripts(ids, 1) AS pos FROM encoded),
+w AS (SELECT e.comment_id, list(v.word ORDER BY e.pos) AS words FROM e JOIN vocab v USING (token_id)
+      GROUP BY e.comment_id)
+SELECT encoded.comment_id, coalesce(w.words, []::VARCHAR[]) AS words FROM encoded LEFT JOIN w USING (comment_id)"""
