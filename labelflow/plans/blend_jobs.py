@@ -181,3 +181,125 @@ def score_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per model: coverage of the test set, stale and repeated ids, nulls, out-of-range cells."""
     return blend.score_file_audit(_scores(spark, data_dir), _test_ids(spark, data_dir))
+
+
+# SQL statements of the same results, for checks.
+_MEANS = f"""means AS (SELECT model, comment_id, {", ".join(f"avg({c}) AS {c}" for c in LABELS)}
+                 FROM model_scores GROUP BY model, comment_id)"""
+_TEST_IDS = "test_ids AS (SELECT DISTINCT comment_id FROM test_comments)"
+
+
+def _clip_sql(x: str) -> str:
+    return f"CASE WHEN ({x}) IS NULL THEN NULL ELSE least(greatest({x}, 1e-12), 1 - 1e-12) END"
+
+
+def _model_sql(alias: str, model: str) -> str:
+    return f"LEFT JOIN means {alias} ON {alias}.comment_id = t.comment_id AND {alias}.model = '{model}'"
+
+
+def _blend_sql(models: list[str], expr) -> str:
+    aliases = {m: f"m{i}" for i, m in enumerate(models)}
+    joins = "\n".join(_model_sql(a, m) for m, a in aliases.items())
+    cols = ", ".join(f"{expr(aliases, c)} AS {c}" for c in LABELS)
+    return f"WITH {_MEANS}, {_TEST_IDS}\nSELECT t.comment_id, {cols}\nFROM test_ids t\n{joins}"
+
+
+def _weighted_sql(weights, aliases, c):
+    total = " + ".join(f"{float(w)} * {aliases[m]}.{c}" for m, w in weights.items())
+    return f"({total}) / {float(sum(weights.values()))}"
+
+
+WEIGHTED_BLEND_SQL = _blend_sql(list(FIVE_MODEL_WEIGHTS),
+                                lambda a, c: _weighted_sql(FIVE_MODEL_WEIGHTS, a, c))
+
+GEOMETRIC_BLEND_SQL = _blend_sql(["gru_pool_a", "cnn_lstm_a"], lambda a, c: f"sqrt(m0.{c} * m1.{c})")
+
+FOLD_GEOMETRIC_POWER_SQL = _blend_sql(FOLD_LIKE_MEMBERS, lambda a, c: (
+    f"pow(CASE WHEN m0.{c} IS NULL OR m1.{c} IS NULL OR m2.{c} IS NULL THEN NULL "
+    f"WHEN m0.{c} = 0 OR m1.{c} = 0 OR m2.{c} = 0 THEN 0.0 "
+    f"ELSE exp((ln(m0.{c}) + ln(m1.{c}) + ln(m2.{c})) / 3) END, 1.4)"))
+
+ANCHORED_GEOMETRIC_BLEND_SQL = _blend_sql([*NINE_TERM_WEIGHTS, ANCHOR_MODEL], lambda a, c: (
+    f"sqrt({_clip_sql(_weighted_sql(NINE_TERM_WEIGHTS, a, c))} * {_clip_sql(a[ANCHOR_MODEL] + '.' + c)})"))
+
+RESCALED_BLEND_SQL = f"""WITH {_MEANS}, {_TEST_IDS},
+on_test AS (SELECT m.* FROM means m JOIN test_ids USING (comment_id)),
+bounds AS (SELECT model, {", ".join(f"min({c}) AS lo_{c}, max({c}) AS hi_{c}" for c in LABELS)}
+           FROM on_test GROUP BY model),
+scaled AS (SELECT o.model, o.comment_id, {", ".join(
+    f"CASE WHEN o.{c} IS NULL THEN NULL WHEN b.hi_{c} = b.lo_{c} THEN 0.0 "
+    f"ELSE (o.{c} - b.lo_{c}) / (b.hi_{c} - b.lo_{c}) END AS {c}" for c in LABELS)}
+           FROM on_test o JOIN bounds b USING (model))
+SELECT t.comment_id, {", ".join(
+    "(" + " + ".join(f"{w} * s{i}.{c}" for i, w in enumerate(RESCALED_WEIGHTS.values())) + f") AS {c}"
+    for c in LABELS)}
+FROM test_ids t
+{chr(10).join(f"LEFT JOIN scaled s{i} ON s{i}.comment_id = t.comment_id AND s{i}.model = '{m}'"
+              for i, m in enumerate(RESCALED_WEIGHTS))}"""
+
+JOIN_SCORES_SQL = f"""WITH {_MEANS}
+SELECT a.comment_id, {", ".join(f"a.{c} AS {c}" for c in LABELS)}, {", ".join(f'b.{c} AS "{c}_"' for c in LABELS)}
+FROM means a LEFT JOIN means b ON b.comment_id = a.comment_id AND b.model = 'cnn_gru'
+WHERE a.model = 'gru_folds'"""
+
+def _two_stage_sql(c: str, w: float = 0.8) -> str:
+    a, b = _clip_sql(f"a.{c}"), _clip_sql(f"b.{c}")
+    mixed = _clip_sql(f"{w} * {a} + {1.0 - w} * {b}")
+    return _clip_sql(f"sqrt({a} * {mixed})")
+
+
+TWO_STAGE_BLEND_SQL = f"""WITH {_MEANS}
+SELECT a.comment_id, {", ".join(f"{_two_stage_sql(c)} AS {c}" for c in LABELS)}
+FROM means a LEFT JOIN means b ON b.comment_id = a.comment_id AND b.model = 'linear_tfidf'
+WHERE a.model = 'gru_folds'"""
+
+POWER_SCORES_SQL = f"""WITH {_MEANS}
+SELECT comment_id, {", ".join(f"pow({c}, 1.4) AS {c}" for c in LABELS)} FROM means WHERE model = 'gru_folds'"""
+
+CLIP_SCORES_SQL = f"""SELECT model, comment_id, {", ".join(f"{_clip_sql(c)} AS {c}" for c in LABELS)}
+FROM model_scores"""
+
+MINMAX_SCORES_SQL = f"""WITH {_MEANS},
+bounds AS (SELECT model, {", ".join(f"min({c}) AS lo_{c}, max({c}) AS hi_{c}" for c in LABELS)}
+           FROM means GROUP BY model)
+SELECT m.model, m.comment_id, {", ".join(
+    f"CASE WHEN m.{c} IS NULL THEN NULL WHEN b.hi_{c} = b.lo_{c} THEN 0.0 "
+    f"ELSE (m.{c} - b.lo_{c}) / (b.hi_{c} - b.lo_{c}) END AS {c}" for c in LABELS)}
+FROM means m JOIN bounds b USING (model)"""
+
+ASSEMBLE_SCORES_SQL = _blend_sql(["linear_tfidf"], lambda a, c: f"m0.{c}")
+WRITE_SUBMISSION_SQL = _blend_sql(["gru_pool_a"], lambda a, c: f"m0.{c}")
+
+LOAD_SCORE_FILES_SQL = f"""WITH {_TEST_IDS},
+long AS (SELECT model, comment_id, label, score
+         FROM model_scores UNPIVOT INCLUDE NULLS (score FOR label IN ({", ".join(LABELS)})))
+SELECT model, comment_id, label, avg(score) AS score
+FROM long WHERE comment_id IN (SELECT comment_id FROM test_ids) GROUP BY model, comment_id, label"""
+
+SCORE_FILE_AUDIT_SQL = f"""WITH {_TEST_IDS},
+per_id AS (SELECT model, comment_id, count(*) AS n,
+                  sum({" + ".join(f"CAST({c} IS NULL AS INTEGER)" for c in LABELS)}) AS nulls,
+                  sum({" + ".join(f"CAST(coalesce({c} < 0 OR {c} > 1, false) AS INTEGER)" for c in LABELS)}) AS bad
+           FROM model_scores GROUP BY model, comment_id)
+SELECT model, sum(n) AS rows,
+       count(*) FILTER (WHERE comment_id IN (SELECT comment_id FROM test_ids)) AS scored,
+       (SELECT count(*) FROM test_ids) - count(*) FILTER (WHERE comment_id IN (SELECT comment_id FROM test_ids))
+           AS missing,
+       count(*) FILTER (WHERE comment_id NOT IN (SELECT comment_id FROM test_ids)) AS stale,
+       count(*) FILTER (WHERE n > 1) AS repeated, sum(nulls) AS null_cells, sum(bad) AS out_of_range
+FROM per_id GROUP BY model"""
+
+SCORE_CORRELATION_SQL = f"""WITH {_MEANS},
+long AS (SELECT model, comment_id, label, score FROM means UNPIVOT (score FOR label IN ({", ".join(LABELS)}))),
+pairs AS (SELECT a.label, a.model AS model_a, b.model AS model_b, a.score AS x, b.score AS y
+          FROM long a JOIN long b ON a.comment_id = b.comment_id AND a.label = b.label AND a.model < b.model),
+models AS (SELECT DISTINCT model FROM model_scores),
+all_pairs AS (SELECT l.label, a.model AS model_a, b.model AS model_b
+              FROM (SELECT UNNEST([{", ".join(f"'{c}'" for c in LABELS)}]) AS label) l, models a, models b
+              WHERE a.model < b.model),
+stats AS (SELECT label, model_a, model_b, count(*) AS n, covar_pop(x, y) AS c,
+                 stddev_pop(x) AS sx, stddev_pop(y) AS sy FROM pairs GROUP BY ALL)
+SELECT p.label, p.model_a, p.model_b,
+       CASE WHEN coalesce(s.n, 0) >= 2 AND s.sx > 0 AND s.sy > 0 THEN s.c / (s.sx * s.sy) END AS correlation,
+       coalesce(s.n, 0) AS rows
+FROM all_pairs p LEFT JOIN stats s USING (label, model_a, model_b)"""
