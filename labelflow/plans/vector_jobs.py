@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from labelflow.functions import text
 from labelflow.operators import vectors as vec
 from labelflow.operators import vocab
+from labelflow.plans import sql as _sql
 from labelflow.plans.common import split_word_vocab, test_distinct
 from labelflow.plans.vocab_jobs import encoded_test, treebank_vocab
 from labelflow.session import output_path, write_json_report
@@ -121,3 +122,23 @@ def embed_sequences(spark: SparkSession, data_dir: str, maxlen: int = 100) -> Da
 def pool_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean and maximum of each comment's word vectors per dimension."""
     return vec.pool_vectors(encoded_test(spark, data_dir), ID, "ids", aligned_zero(spark, data_dir), DIM)
+
+
+# SQL statements of the same results, for checks.
+LOAD_WORD_VECTORS_SQL = f"""WITH {_sql.CLEAN_VECTORS_CTE} SELECT word, vector FROM clean_vectors"""
+
+TRUNCATE_VECTORS_SQL = f"""WITH {_sql.CLEAN_VECTORS_CTE}
+SELECT word, list_slice(vector, 1, 20) AS vector FROM clean_vectors"""
+
+VECTOR_STATS_SQL = f"""WITH {_sql.CLEAN_VECTORS_CTE},
+x AS (SELECT CAST(unnest(vector) AS DOUBLE) AS x FROM clean_vectors)
+SELECT avg(x) AS mean, stddev_pop(x) AS std FROM x"""
+
+ALIGN_VECTORS_ZERO_SQL = f"""WITH {_sql.FREQUENCY_VOCAB_CTE}, {_sql.CLEAN_VECTORS_CTE}
+SELECT v.token_id, coalesce(c.vector, list_transform(range(50), lambda x: CAST(0 AS FLOAT))) AS vector,
+       c.vector IS NOT NULL AS found
+FROM vocab v LEFT JOIN clean_vectors c USING (word)
+UNION ALL SELECT 0, list_transform(range(50), lambda x: CAST(0 AS FLOAT)), false"""
+
+VECTOR_COVERAGE_SQL = f"""WITH {_sql.FREQUENCY_VOCAB_CTE}, {_sql.CLEAN_VECTORS_CTE}
+SELECT token_id, word FROM vocab WHERE word NOT IN (SELECT word FROM clean_vectors)"""
