@@ -8,7 +8,6 @@ no improvement and keeps the best epoch's model, the earliest on ties.
 
 from __future__ import annotations
 
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,7 +16,7 @@ from labelflow.operators import metrics, models
 
 def validation_log_loss(model, valid: DataFrame, label: str) -> float:
     scored = model.transform(valid).select(
-        vector_to_array(F.col(f"_prob_{label}"))[1].alias("score"), F.col(label).alias("y"))
+        models.positive_probability(f"_prob_{label}").alias("score"), F.col(label).alias("y"))
     return metrics.log_loss(scored.withColumn("_all", F.lit(1)), ["_all"]).first()["log_loss"]
 
 

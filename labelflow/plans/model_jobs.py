@@ -170,8 +170,7 @@ def boosted_tfidf_scoring(spark: SparkSession, data_dir: str, seed: int = 2018,
     for label, (slicer, model) in fitted.items():
         scored_valid = model.transform(slicer.transform(scored_valid))
         scored_test = model.transform(slicer.transform(scored_test))
-    from pyspark.ml.functions import vector_to_array
-    prob = [vector_to_array(F.col(f"_prob_{c}"))[1].alias(c) for c in LABELS]
+    prob = [models.positive_probability(f"_prob_{c}").alias(c) for c in LABELS]
     valid_scores = scored_valid.select(ID, *prob)
     auc = metrics.roc_auc(_long_scores(valid_scores, valid_part), ["label"])
     _report(spark, auc, job, "validation_auc")

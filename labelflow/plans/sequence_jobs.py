@@ -12,7 +12,7 @@ import logging
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.functions import array_to_vector, predict_batch_udf, vector_to_array
+from pyspark.ml.functions import array_to_vector, predict_batch_udf
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -134,7 +134,7 @@ def fold_ensemble_scoring(spark: SparkSession, data_dir: str, k: int = 10, maxle
         for label in LABELS:
             scored = fitted[(label, f)][0].transform(scored)
         part = scored.select(F.lit(f).alias("fold"), ID, *[
-            vector_to_array(F.col(f"_prob_{c}"))[1].alias(c) for c in LABELS])
+            models.positive_probability(f"_prob_{c}").alias(c) for c in LABELS])
         per_fold = part if per_fold is None else per_fold.unionByName(part)
     path = output_path(spark, job, "fold_scores")
     per_fold.write.mode("overwrite").partitionBy("fold").parquet(path)

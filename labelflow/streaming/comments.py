@@ -18,7 +18,6 @@ import hashlib
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import (CountVectorizer, IDF, RegexTokenizer, SQLTransformer,
                                 StopWordsRemover)
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -123,7 +122,7 @@ def run_scoring(spark: SparkSession, model: PipelineModel, source_dir: str, fold
     table = f"{folder}/table"
     arrived = comment_stream(spark, source_dir, pattern, max_files_per_trigger).dropDuplicates([ID])
     scored = model.transform(arrived).select(
-        ID, *[vector_to_array(F.col(f"_prob_{c}"))[1].alias(c) for c in LABELS])
+        ID, *[models.positive_probability(f"_prob_{c}").alias(c) for c in LABELS])
     query = (scored.writeStream.format("parquet").outputMode("append")
              .option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start(table))
     query.awaitTermination()
