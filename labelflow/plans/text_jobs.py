@@ -158,7 +158,9 @@ SELECT comment_id, {_sql.stop_filter_sql(_sql.split_words_sql('comment_text'))}
 WORD_NGRAMS_SQL = f"""WITH {_sql.TEST_CTE},
 kept AS (SELECT comment_id, {_sql.stop_filter_sql(_sql.regex_tokens_sql('comment_text'))} AS t FROM test)
 SELECT comment_id,
-       list_concat(t, list_transform(range(1, len(t)), lambda i: t[i] || ' ' || t[i + 1])) AS grams
+       CASE WHEN t IS NOT NULL
+            THEN list_concat(t, list_transform(range(1, len(t)), lambda i: t[i] || ' ' || t[i + 1]))
+       END AS grams
 FROM kept"""
 
 REPLACE_SLANG_TOKENS_SQL = f"""WITH {_sql.TEST_CTE},
