@@ -37,8 +37,12 @@ def roc_auc(df: DataFrame, group: list[str], score: str = "score", y: str = "y",
     per_score = rows.groupBy(*group, score).agg(
         F.sum(F.when(F.col(y) == 1, 1).otherwise(0)).cast("double").alias("_pos"),
         F.sum(F.when(F.col(y) == 1, 0).otherwise(1)).cast("double").alias("_neg"))
-    tagged = _with_bounds(per_score, group, score).withColumn(
-        "_b", _bucket(F.col(score), F.col("_lo"), F.col("_hi"), buckets))
+    # Buckets are a non-decreasing function of the score, so counting inside
+    # buckets and adding bucket offsets stays exact; log-odds bounds keep
+    # scores crowded near 0 or 1 from piling into one bucket (one task).
+    odds = per_score.withColumn("_lo_odds", log_odds(F.col(score)))
+    tagged = _with_bounds(odds, group, "_lo_odds").withColumn(
+        "_b", _bucket(F.col("_lo_odds"), F.col("_lo"), F.col("_hi"), buckets))
     sizes = tagged.groupBy(*group, "_b").agg(F.sum("_neg").alias("_bneg"))
     offsets = sizes.select(*group, "_b", F.coalesce(F.sum("_bneg").over(
         Window.partitionBy(*group).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)),
@@ -53,15 +57,27 @@ def roc_auc(df: DataFrame, group: list[str], score: str = "score", y: str = "y",
                                       F.col("_num") / (F.lit(2.0) * F.col("_p") * F.col("_n"))).alias("auc"))
 
 
-def binned_roc_auc(df: DataFrame, group: list[str], score: str = "score", y: str = "y",
-                   bins: int = 10_000) -> DataFrame:
-    """Approximate AUC from ``bins`` equal-width score bins between each group's min and max.
+def log_odds(p: Column, eps: float = 1e-15) -> Column:
+    """log(p / (1 - p)) of a probability clipped to [eps, 1 - eps]: monotone, spreads both tails."""
+    q = clipped(p, eps)
+    return F.log(q) - F.log(F.lit(1.0) - q)
+
 
-    Pairs inside one bin count one half, so the error is at most the share
-    of positive-negative pairs that share a bin.  Deterministic.
+def binned_roc_auc(df: DataFrame, group: list[str], score: str = "score", y: str = "y",
+                   bins: int = 65_536) -> DataFrame:
+    """Approximate AUC of probability scores from a bounded number of bins per group.
+
+    Bins are equal-width on the log-odds scale between each group's lowest
+    and highest score, so scores crowded near 0 or 1 still spread over many
+    bins.  Pairs inside one bin count one half: the error is at most the
+    share of positive-negative pairs with distinct scores that share a bin.
+    The binned table has at most ``bins`` rows per group whatever the data
+    volume; the result is deterministic.
     """
-    rows = _with_bounds(df.where(F.col(score).isNotNull() & F.col(y).isNotNull()), group, score)
-    binned = rows.withColumn("_b", _bucket(F.col(score), F.col("_lo"), F.col("_hi"), bins)).groupBy(
+    rows = df.where(F.col(score).isNotNull() & F.col(y).isNotNull()).withColumn(
+        "_lo_odds", log_odds(F.col(score)))
+    rows = _with_bounds(rows, group, "_lo_odds")
+    binned = rows.withColumn("_b", _bucket(F.col("_lo_odds"), F.col("_lo"), F.col("_hi"), bins)).groupBy(
         *group, "_b").agg(F.sum(F.when(F.col(y) == 1, 1).otherwise(0)).cast("double").alias("_pos"),
                           F.sum(F.when(F.col(y) == 1, 0).otherwise(1)).cast("double").alias("_neg"))
     w = Window.partitionBy(*group).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
