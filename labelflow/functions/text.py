@@ -109,27 +109,23 @@ def collapse_whitespace(col) -> Column:
     return F.regexp_replace(_c(col), SPACE_CHAR + "{2,}", " ")
 
 
-def char_array(col) -> Column:
-    """The lower-cased, space-collapsed text as an array of characters (code points)."""
-    return F.split(collapse_whitespace(F.lower(_c(col))), "")
+def char_text(col) -> Column:
+    """The text lower-cased with white-space runs collapsed: what character n-grams read."""
+    return collapse_whitespace(F.lower(_c(col)))
 
 
 def char_ngrams(chars, n_min: int = 2, n_max: int = 6) -> Column:
-    """Character n-grams of a character array, across word boundaries.
+    """Character n-grams of a ``char_text`` column, across word boundaries, in position order.
 
-    Pass a column that already holds ``char_array(text)`` (select it first):
-    grams of length n are built from grams of length n - 1 by appending the
-    next character, so each gram costs one string concatenation.
+    One regex pass per length: a zero-width lookahead captures the ``n``
+    characters at every position, so overlapping grams come out without a
+    per-gram lambda.  A gram may not start on the low half of a surrogate
+    pair, so a character above U+FFFF (an emoji) counts as one character.
+    Null text gives null.
     """
     c = _c(chars)
-    size = F.size(c)
-    levels = []
-    prev = c
-    for n in range(2, n_max + 1):
-        count = F.greatest(size - n + 1, F.lit(0))
-        prev = F.zip_with(F.slice(prev, 1, count), F.slice(c, n, count), lambda a, b: F.concat(a, b))
-        if n >= n_min:
-            levels.append(prev)
+    levels = [F.regexp_extract_all(c, F.lit(f"(?s)(?=([^\\x{{DC00}}-\\x{{DFFF}}].{{{n - 1}}}))"), 1)
+              for n in range(n_min, n_max + 1)]
     return F.concat(*levels)
 
 

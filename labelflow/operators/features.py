@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.ml.linalg import VectorUDT
 
+from labelflow.operators.partitioning import spread_by
 from labelflow.operators.vocab import occurrence_entries
 from labelflow.session import scratch_path
 
@@ -28,9 +29,13 @@ def _c(col) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
-def term_stats(docs: DataFrame, tokens) -> DataFrame:
-    """(term, total, df): corpus count and document frequency of every term."""
-    tokenized = docs.select(_c(tokens).alias("_tokens"))
+def term_stats(docs: DataFrame, tokens, spread: list[str] | None = None) -> DataFrame:
+    """(term, total, df): corpus count and document frequency of every term.
+
+    ``spread`` names document key columns to hash the documents on before
+    tokenizing, so the expansion runs on every core.
+    """
+    tokenized = (spread_by(docs, *spread) if spread else docs).select(_c(tokens).alias("_tokens"))
     entries = tokenized.select(F.explode(occurrence_entries("_tokens")).alias("e"))
     return entries.groupBy(F.col("e.word").alias("term")).agg(
         F.sum("e.occ").cast("bigint").alias("total"), F.sum("e.doc").cast("bigint").alias("df"))
@@ -41,14 +46,14 @@ def idf(df_col: Column, n_docs) -> Column:
     return F.log((F.lit(1.0) + F.lit(n_docs)) / (F.lit(1.0) + df_col)) + F.lit(1.0)
 
 
-def fit_terms(docs: DataFrame, tokens, max_features: int) -> DataFrame:
+def fit_terms(docs: DataFrame, tokens, max_features: int, spread: list[str] | None = None) -> DataFrame:
     """The ``max_features`` terms of largest total count (ties by term).
 
     Returns (term, term_index, total, df, idf) with term_index 0-based in
     term order.  Every row of ``docs`` is a document, empty ones included.
     """
     n_docs = docs.count()
-    stats = term_stats(docs, tokens)
+    stats = term_stats(docs, tokens, spread)
     top = stats.orderBy(F.desc("total"), F.asc("term")).limit(max_features)
     return top.select(
         "term",
@@ -63,10 +68,12 @@ def tfidf(docs: DataFrame, id_col: str, tokens, terms: DataFrame, sublinear: boo
     with no fitted term have no rows.  ``terms`` is a fitted table capped
     at ``max_features`` rows, so it is broadcast.
     """
-    tokenized = docs.select(id_col, _c(tokens).alias("_tokens"))
+    tokenized = spread_by(docs, id_col).select(id_col, _c(tokens).alias("_tokens"))
     exploded = tokenized.select(id_col, F.explode("_tokens").alias("term"))
     kept = exploded.join(F.broadcast(terms.select("term", "term_index", "idf")), "term")
     counts = kept.groupBy(id_col, "term", "term_index", "idf").agg(F.count(F.lit(1)).alias("_n"))
+    # ``docs`` is hashed by id, so this count and the per-document norm
+    # below reuse that partitioning instead of shuffling the exploded rows.
     tf = (F.lit(1.0) + F.log(F.col("_n").cast("double"))) if sublinear else F.col("_n").cast("double")
     weighted = counts.withColumn("_w", tf * F.col("idf"))
     norm = F.sqrt(F.sum(F.col("_w") * F.col("_w")).over(Window.partitionBy(id_col)))

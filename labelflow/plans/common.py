@@ -64,13 +64,15 @@ def split_word_vocab(spark: SparkSession, data_dir: str, num_words: int = VOCAB_
 def word_terms(spark: SparkSession, data_dir: str, max_features: int = WORD_TERMS) -> DataFrame:
     """Word 1-gram terms fitted on every row of both tables (null text is one space)."""
     docs = all_texts(spark, data_dir)
-    return feats.fit_terms(docs, text.regex_tokens(text.fill_missing(TEXT, " ")), max_features)
+    return feats.fit_terms(docs, text.regex_tokens(text.fill_missing(TEXT, " ")), max_features,
+                           spread=["part", ID])
 
 
 def char_terms(spark: SparkSession, data_dir: str, max_features: int = CHAR_TERMS) -> DataFrame:
     """Character 2-6-gram terms fitted on every row of both tables."""
-    docs = all_texts(spark, data_dir).select(text.char_array(text.fill_missing(TEXT, " ")).alias("_chars"))
-    return feats.fit_terms(docs, text.char_ngrams("_chars"), max_features)
+    docs = all_texts(spark, data_dir).select(
+        "part", ID, text.char_text(text.fill_missing(TEXT, " ")).alias("_chars"))
+    return feats.fit_terms(docs, text.char_ngrams("_chars"), max_features, spread=["part", ID])
 
 
 def label_columns(labels=LABELS) -> list[str]:
