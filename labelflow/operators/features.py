@@ -21,7 +21,6 @@ from pyspark.sql import types as T
 from pyspark.ml.linalg import VectorUDT
 
 from labelflow.operators.partitioning import spread_by
-from labelflow.operators.vocab import occurrence_entries
 from labelflow.session import scratch_path
 
 
@@ -29,16 +28,20 @@ def _c(col) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
-def term_stats(docs: DataFrame, tokens, spread: list[str] | None = None) -> DataFrame:
+def term_stats(docs: DataFrame, tokens) -> DataFrame:
     """(term, total, df): corpus count and document frequency of every term.
 
-    ``spread`` names document key columns to hash the documents on before
-    tokenizing, so the expansion runs on every core.
+    Every row of ``docs`` is one document.  Rows get a key at the scan
+    (stable on recompute, as file splits are) and are hashed on it before
+    tokenizing, so the expansion runs on every core; the per-document count
+    then needs no shuffle, and only (term, partial sums) rows cross the
+    network.
     """
-    tokenized = (spread_by(docs, *spread) if spread else docs).select(_c(tokens).alias("_tokens"))
-    entries = tokenized.select(F.explode(occurrence_entries("_tokens")).alias("e"))
-    return entries.groupBy(F.col("e.word").alias("term")).agg(
-        F.sum("e.occ").cast("bigint").alias("total"), F.sum("e.doc").cast("bigint").alias("df"))
+    keyed = spread_by(docs.withColumn("_doc", F.monotonically_increasing_id()), "_doc")
+    exploded = keyed.select("_doc", F.explode(_c(tokens)).alias("term"))
+    per_doc = exploded.groupBy("_doc", "term").agg(F.count(F.lit(1)).alias("_n"))
+    return per_doc.groupBy("term").agg(F.sum("_n").cast("bigint").alias("total"),
+                                       F.count(F.lit(1)).cast("bigint").alias("df"))
 
 
 def idf(df_col: Column, n_docs) -> Column:
@@ -46,14 +49,14 @@ def idf(df_col: Column, n_docs) -> Column:
     return F.log((F.lit(1.0) + F.lit(n_docs)) / (F.lit(1.0) + df_col)) + F.lit(1.0)
 
 
-def fit_terms(docs: DataFrame, tokens, max_features: int, spread: list[str] | None = None) -> DataFrame:
+def fit_terms(docs: DataFrame, tokens, max_features: int) -> DataFrame:
     """The ``max_features`` terms of largest total count (ties by term).
 
     Returns (term, term_index, total, df, idf) with term_index 0-based in
     term order.  Every row of ``docs`` is a document, empty ones included.
     """
     n_docs = docs.count()
-    stats = term_stats(docs, tokens, spread)
+    stats = term_stats(docs, tokens)
     top = stats.orderBy(F.desc("total"), F.asc("term")).limit(max_features)
     return top.select(
         "term",

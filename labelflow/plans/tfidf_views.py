@@ -51,10 +51,10 @@ class StackedTfidf:
     def __init__(self, fit_docs: DataFrame, word: WordBlock | None, char: CharBlock | None):
         self.word = word
         self.char = char
-        self.word_terms = (feats.fit_terms(fit_docs, word_tokens(word), word.max_features,
-                                           spread=["_text"]).cache() if word else None)
+        self.word_terms = (feats.fit_terms(fit_docs, word_tokens(word), word.max_features).cache()
+                           if word else None)
         self.char_terms = (feats.fit_terms(_with_chars(fit_docs.select("_text")), text.char_ngrams(
-            "_chars", char.min_n, char.max_n), char.max_features, spread=["_text"]).cache() if char else None)
+            "_chars", char.min_n, char.max_n), char.max_features).cache() if char else None)
         self.word_size = self.word_terms.count() if word else 0
         self.char_size = self.char_terms.count() if char else 0
 
