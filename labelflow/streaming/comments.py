@@ -136,3 +136,12 @@ def stream_score_comments(spark: SparkSession, data_dir: str) -> DataFrame:
                               f"{folder}/model")
     table = run_scoring(spark, model, data_dir, folder)
     return spark.read.parquet(table).select(ID, *LABELS)
+
+
+# SQL statements of the final tables (DuckDB, tables registered as views), for checks:
+# the stream must end where a batch read of the same rows ends.
+INGEST_TEST_STREAM_SQL = """SELECT DISTINCT comment_id, comment_text, received_at FROM test_comments"""
+
+HOURLY_ARRIVALS_STREAM_SQL = """SELECT date_trunc('hour', received_at) AS hour_start,
+       CAST(count(DISTINCT comment_id) AS BIGINT) AS comments
+FROM test_comments WHERE received_at IS NOT NULL GROUP BY 1"""

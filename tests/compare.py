@@ -2,15 +2,23 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 
 import duckdb
 
 
+def utc_naive(v: dt.datetime) -> dt.datetime:
+    """A datetime as naive UTC; a naive one is read as local time, as Spark returns them."""
+    return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+
+
 def _norm(v):
     if v is None:
         return None
+    if isinstance(v, dt.datetime):
+        return utc_naive(v)
     if hasattr(v, "asDict"):
         return _norm(v.asDict())
     if isinstance(v, dict):
