@@ -52,3 +52,33 @@ def test_load_word_vectors(spark, folder):
     want = brute.clean_vectors(folder)
     assert got.keys() == want.keys()
     assert all(got[w] == pytest.approx(want[w]) for w in want)
+
+
+def _matrix(spark, folder):
+    return {r["token_id"]: r["vector"] for r in vector_jobs.align_vectors_zero(spark, folder).collect()}
+
+
+def test_pool_vectors(spark, folder):
+    from labelflow.plans import vocab_jobs
+    matrix = _matrix(spark, folder)
+    seqs = {r["comment_id"]: r["ids"] for r in vocab_jobs.encode_tokens(spark, folder).collect()}
+    got = {r["comment_id"]: r["features"] for r in vector_jobs.pool_vectors(spark, folder).collect()}
+    assert got.keys() == seqs.keys()
+    for cid, ids in seqs.items():
+        if not ids:
+            assert got[cid] == [0.0] * 100
+            continue
+        rows = [matrix[i] for i in ids]
+        means = [sum(col) / len(rows) for col in zip(*rows)]
+        maxima = [max(col) for col in zip(*rows)]
+        assert got[cid] == pytest.approx(means + maxima, rel=1e-6, abs=1e-6)
+
+
+def test_embed_sequences(spark, folder):
+    from labelflow.plans import vocab_jobs
+    matrix = _matrix(spark, folder)
+    padded = {r["comment_id"]: r["ids"] for r in vocab_jobs.pad_left(spark, folder).collect()}
+    got = {r["comment_id"]: r["features"] for r in vector_jobs.embed_sequences(spark, folder).collect()}
+    assert got.keys() == padded.keys()
+    for cid, ids in padded.items():
+        assert got[cid] == pytest.approx([x for i in ids for x in matrix[i]])
