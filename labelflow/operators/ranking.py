@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from labelflow.session import materialize
+
 # Buckets per group: 16**3 prefixes of a hex id, or the top 12 bits of a 32-bit hash.
 DEFAULT_BUCKET_BITS = 12
 
@@ -52,3 +54,40 @@ def with_positions(df: DataFrame, order_by: list[Column], bucket: Column,
     if group_size:
         out = out.withColumn(group_size, F.col("_group_rows"))
     return out.drop("_bucket", "_bucket_rows", "_offset", "_group_rows")
+
+
+def range_positions(df: DataFrame, order_by: list[str], partition_by: list[str] | None = None,
+                    position: str = "position", group_size: str | None = None,
+                    partitions: int | None = None) -> DataFrame:
+    """Add 0-based ``position`` by ``order_by`` within ``partition_by``, skew-proof.
+
+    Rows are range-partitioned on (partition_by, order_by): Spark samples
+    the keys for the bounds, so every task gets a similar share of rows even
+    when one id prefix or one group holds a large part of the data.  Each
+    sorted partition numbers its rows; a table of row counts per (group,
+    partition), bounded by groups x partitions, gives each partition's
+    offset within its group.  ``order_by`` must be a total order within a
+    group (for example a unique id).  The numbered rows are written under the
+    checkpoint folder, which also cuts the lineage of the input.
+    """
+    keys = list(partition_by or [])
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sort_cols = [*keys, *order_by]
+    numbered = (df.repartitionByRange(n, *sort_cols).sortWithinPartitions(*sort_cols)
+                .withColumn("_pid", F.spark_partition_id())
+                .withColumn("_row", F.monotonically_increasing_id()))
+    # Partition ids and row numbers depend on the sampled range bounds, so
+    # they are written once and both the counts and the rows read that table.
+    tagged = materialize(df.sparkSession, numbered, "positions")
+    sizes = tagged.groupBy(*keys, "_pid").agg(F.count(F.lit(1)).alias("_rows"), F.min("_row").alias("_start"))
+    group = Window.partitionBy(*keys)
+    offsets = sizes.select(
+        *keys, "_pid", "_start",
+        F.coalesce(F.sum("_rows").over(group.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)),
+                   F.lit(0)).alias("_offset"),
+        F.sum("_rows").over(group).alias("_group_rows"))
+    out = (tagged.join(F.broadcast(offsets), [*keys, "_pid"])
+           .withColumn(position, F.col("_offset") + F.col("_row") - F.col("_start")))
+    if group_size:
+        out = out.withColumn(group_size, F.col("_group_rows"))
+    return out.drop("_pid", "_row", "_rows", "_start", "_offset", "_group_rows")

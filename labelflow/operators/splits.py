@@ -2,8 +2,9 @@
 
 Randomness comes from ``seeded_hash(seed, id)`` (see ``functions.hashing``),
 so membership depends on the seed and the id only, never on partitioning or
-row order.  Positions come from ``ranking.with_positions``, which ranks in
-buckets instead of one global window.
+row order.  Positions come from ``ranking.with_positions`` (hash order, ranked in
+buckets) or ``ranking.range_positions`` (id order, range-partitioned),
+never from one global window.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labelflow.functions.hashing import seeded_hash
-from labelflow.operators.ranking import hash_bucket, hex_prefix_bucket, with_positions
+from labelflow.operators.ranking import hash_bucket, range_positions, with_positions
 
 
 def seeded_positions(df: DataFrame, id_col: str, seed: int,
@@ -25,11 +26,14 @@ def seeded_positions(df: DataFrame, id_col: str, seed: int,
 
 
 def id_positions(df: DataFrame, id_col: str, position: str = "position",
-                 group_size: str | None = None, partition_by: list[str] | None = None,
-                 prefix_chars: int = 3) -> DataFrame:
-    """0-based position in id (byte) order, optionally within groups."""
-    return with_positions(df, [F.col(id_col)], hex_prefix_bucket(id_col, prefix_chars),
-                          partition_by=partition_by, position=position, group_size=group_size)
+                 group_size: str | None = None, partition_by: list[str] | None = None) -> DataFrame:
+    """0-based position in id (byte) order, optionally within groups.
+
+    Range-partitioned on the id, so ids sharing a long prefix (or one huge
+    group) still spread over many tasks.
+    """
+    return range_positions(df, [id_col], partition_by=partition_by, position=position,
+                           group_size=group_size)
 
 
 def holdout_split(df: DataFrame, id_col: str, fraction: float, seed: int) -> DataFrame:
