@@ -76,3 +76,21 @@ def test_approx_distinct_words(spark, folder):
     assert row["total"] == len(words)
     exact = len(set(words))
     assert abs(row["words"] - exact) <= 0.05 * exact
+
+
+def test_rewrite_text_rules(spark, folder):
+    import re
+    rules = sorted((r for r in brute.rows(folder, "slang_rules") if r["kind"] == "regex"),
+                   key=lambda r: r["rule_no"])
+    compiled = [(re.compile(r["pattern"], re.ASCII), re.sub(r"\$(\d)", r"\\\1", r["replacement"]))
+                for r in rules]
+
+    def rewrite(t):
+        if t is None:
+            return None
+        for pattern, replacement in compiled:
+            t = pattern.sub(replacement, t)
+        return t
+    got = {r["comment_id"]: r["text"] for r in text_jobs.rewrite_text_rules(spark, folder).collect()}
+    want = {r["comment_id"]: rewrite(r["comment_text"]) for r in brute.distinct_test(folder)}
+    assert got == want
