@@ -135,3 +135,34 @@ def assemble_vectors(spark: SparkSession, rows: DataFrame, id_col: str, features
     joined.select(*keep, vec.alias(out)).write.mode("overwrite").parquet(path)
     schema = T.StructType([f for f in rows.schema.fields] + [T.StructField(out, VectorUDT(), True)])
     return spark.read.schema(schema).parquet(path)
+
+
+def assemble_blocks(spark: SparkSession, rows: DataFrame, id_col: str,
+                    blocks: list[tuple[DataFrame, int]], size: int, out: str = "features",
+                    name: str = "features") -> DataFrame:
+    """Like ``assemble_vectors`` for feature blocks placed side by side, without a union.
+
+    Each block is a ``tfidf`` table, already hash-partitioned by id, so its
+    entries are packed per document where they lie; the packed blocks are
+    left-joined onto ``rows`` by id.  No (id, feature, weight) row crosses
+    the network again, which a union of the blocks would force.  Blocks
+    come in offset order, so concatenated entries stay sorted by index.
+    """
+    joined = rows
+    parts = []
+    for k, (block, offset) in enumerate(blocks):
+        packed = block.groupBy(id_col).agg(F.array_sort(F.collect_list(F.struct(
+            (F.col("term_index") + F.lit(offset)).cast("int").alias("i"),
+            F.col("weight").cast("double").alias("v")))).alias(f"_e{k}"))
+        joined = joined.join(packed, id_col, "left")
+        parts.append(F.coalesce(F.col(f"_e{k}"), F.array().cast("array<struct<i:int,v:double>>")))
+    entries = F.concat(*parts) if len(parts) > 1 else parts[0]
+    vec = F.struct(
+        F.lit(0).cast("tinyint").alias("type"),
+        F.lit(size).cast("int").alias("size"),
+        F.transform(entries, lambda e: e["i"]).alias("indices"),
+        F.transform(entries, lambda e: e["v"]).alias("values"))
+    path = scratch_path(spark, name)
+    joined.select(*rows.columns, vec.alias(out)).write.mode("overwrite").parquet(path)
+    schema = T.StructType([f for f in rows.schema.fields] + [T.StructField(out, VectorUDT(), True)])
+    return spark.read.schema(schema).parquet(path)

@@ -62,18 +62,22 @@ class StackedTfidf:
     def size(self) -> int:
         return self.word_size + self.char_size
 
-    def long(self, docs: DataFrame) -> DataFrame:
-        """(id, feature, weight) rows of ``docs`` (columns id and ``_text``)."""
-        blocks = []
+    def blocks(self, docs: DataFrame) -> list[tuple[DataFrame, int]]:
+        """(tfidf table, index offset) per block of ``docs`` (columns id and ``_text``)."""
+        out = []
         if self.word:
-            blocks.append((feats.tfidf(docs, ID, word_tokens(self.word), self.word_terms,
-                                       self.word.sublinear), 0))
+            out.append((feats.tfidf(docs, ID, word_tokens(self.word), self.word_terms,
+                                    self.word.sublinear), 0))
         if self.char:
             chars = _with_chars(docs.select(ID, "_text"))
-            blocks.append((feats.tfidf(chars, ID, text.char_ngrams("_chars", self.char.min_n, self.char.max_n),
-                                       self.char_terms, self.char.sublinear), self.word_size))
-        return feats.stack_blocks(blocks, ID)
+            out.append((feats.tfidf(chars, ID, text.char_ngrams("_chars", self.char.min_n, self.char.max_n),
+                                    self.char_terms, self.char.sublinear), self.word_size))
+        return out
+
+    def long(self, docs: DataFrame) -> DataFrame:
+        """(id, feature, weight) rows of ``docs`` (columns id and ``_text``)."""
+        return feats.stack_blocks(self.blocks(docs), ID)
 
     def vectors(self, spark: SparkSession, docs: DataFrame, keep: list[str], name: str) -> DataFrame:
         """A persisted table of ``keep`` columns plus sparse ``features``."""
-        return feats.assemble_vectors(spark, docs.select(*keep), ID, self.long(docs), self.size, name=name)
+        return feats.assemble_blocks(spark, docs.select(*keep), ID, self.blocks(docs), self.size, name=name)
