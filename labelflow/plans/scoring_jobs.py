@@ -13,10 +13,8 @@ from labelflow.sources.corpus import ID, TEXT
 
 
 def word_vectors_for(spark, docs: DataFrame, terms: DataFrame, keep: list[str], name: str):
-    long = feats.tfidf(docs, ID, text.regex_tokens(TEXT), terms, sublinear=True)
-    return feats.assemble_vectors(spark, docs.select(*keep), ID,
-                                  long.select(ID, F.col("term_index").alias("feature"), "weight"),
-                                  WORD_TERMS, name=name)
+    block = feats.tfidf(docs, ID, text.regex_tokens(TEXT), terms, sublinear=True)
+    return feats.assemble_blocks(spark, docs.select(*keep), ID, [(block, 0)], WORD_TERMS, name=name)
 
 
 def most_likely_toxic(spark: SparkSession, data_dir: str, top: int = 100) -> DataFrame:
