@@ -77,6 +77,16 @@ def label_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return label_ops.label_cooccurrence(train_clean(spark, data_dir).select(*LABELS))
 
 
+def label_cooccurrence_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ordered pair of distinct labels: rows with both, lift over independence, P(b | a).
+
+    Shows which labels travel together (an insult is often also obscene)
+    beyond what their separate rates predict, over the clean training table.
+    """
+    pairs = label_ops.label_cooccurrence(train_clean(spark, data_dir).select(*LABELS))
+    return label_ops.cooccurrence_lift(pairs)
+
+
 # SQL statements of the same results, for checks.
 POSITIVE_ROWS_BY_LABEL_SQL = f"""WITH {_sql.CLEAN_TRAIN_CTE}
 SELECT label, comment_id, comment_text
@@ -88,6 +98,18 @@ SELECT a.label AS label_a, b.label AS label_b,
        (SELECT count(*) FROM clean_train) AS rows
 FROM long a JOIN long b USING (comment_id) GROUP BY a.label, b.label"""
 
+LABEL_COOCCURRENCE_LIFT_SQL = f"""WITH {_sql.CLEAN_TRAIN_CTE}, long AS {_sql.labels_long('clean_train')},
+pairs AS (SELECT a.label AS label_a, b.label AS label_b,
+                 count(*) FILTER (WHERE a.value = 1 AND b.value = 1) AS "both",
+                 (SELECT count(*) FROM clean_train) AS rows
+          FROM long a JOIN long b USING (comment_id) GROUP BY a.label, b.label),
+singles AS (SELECT label_a AS label, "both" AS n FROM pairs WHERE label_a = label_b)
+SELECT p.label_a, p.label_b, p."both",
+       CASE WHEN sa.n > 0 AND sb.n > 0 THEN CAST(p."both" AS DOUBLE) * p.rows / (sa.n * sb.n) END AS lift,
+       CASE WHEN sa.n > 0 THEN CAST(p."both" AS DOUBLE) / sa.n END AS p_b_given_a
+FROM pairs p JOIN singles sa ON sa.label = p.label_a JOIN singles sb ON sb.label = p.label_b
+WHERE p.label_a <> p.label_b"""
+
 TAIL_SPLIT_SQL = f"""WITH {_sql.CLEAN_TRAIN_CTE},
 r AS (SELECT comment_id, row_number() OVER (ORDER BY comment_id) - 1 AS q, count(*) OVER () AS n FROM clean_train)
 SELECT comment_id, q >= floor(n * 0.9) AS is_validation FROM r"""
