@@ -79,3 +79,15 @@ def test_positions_with_a_hot_bucket(spark):
     assert sorted(r["count"] for r in got.collect()) == [300] * 10
     tail = splits.tail_split(ids, "comment_id", 0.1).where(F.col("is_validation"))
     assert {r["comment_id"] for r in tail.collect()} == {f"000{i:013x}" for i in range(2700, 3000)}
+
+
+def test_document_order_with_a_hot_id(spark):
+    from labelflow.plans.common import with_doc_order
+    rows = ([(0, "x", "b")] * 50 + [(0, "x", "a")] * 3 + [(0, "x", None), (0, "x", ""),
+            (1, "x", "a"), (0, "y", "z")])
+    docs = spark.createDataFrame(rows, "part int, comment_id string, comment_text string")
+    got = with_doc_order(docs).collect()
+    assert len(got) == len(rows)
+    ranks = {(r["part"], r["comment_id"], r["comment_text"]): r["_text_rank"] for r in got}
+    assert ranks == {(0, "x", None): 1, (0, "x", ""): 2, (0, "x", "a"): 3, (0, "x", "b"): 4,
+                     (1, "x", "a"): 1, (0, "y", "z"): 1}
