@@ -112,38 +112,37 @@ def distinct_models(scores: DataFrame, limit: int = MAX_MODELS) -> list[str]:
 def score_correlation(scores: DataFrame, labels: list[str] = LABELS) -> DataFrame:
     """Pearson correlation of every model pair per label over comments both scored.
 
-    The models are pivoted side by side per comment (one shuffle), then every
-    pair's moments are plain aggregates over that table: no row pairs are
-    formed.  Null when fewer than two comments or either side is constant.
+    The models are pivoted side by side per comment (one shuffle), each
+    comment's row is split into one row per label with a column per model,
+    and every pair's moments are plain aggregates grouped by label: one pass,
+    no row pairs formed.  Null when fewer than two comments or either side
+    is constant.
     """
     models = distinct_models(scores)
     if len(models) < 2:
         return scores.sparkSession.createDataFrame(
             [], "label string, model_a string, model_b string, correlation double, rows bigint")
     wide = side_by_side(scores, models, labels)
-    per_label = []
-    for label in labels:
-        aggs = []
-        rows = []
-        for i, a in enumerate(models):
-            for b in models[i + 1:]:
-                x, y = f"`{a}__{label}`", f"`{b}__{label}`"
-                both = f"({x} IS NOT NULL AND {y} IS NOT NULL)"
-                k = len(rows)
-                aggs += [f"covar_pop(CASE WHEN {both} THEN {x} END, CASE WHEN {both} THEN {y} END) AS c{k}",
-                         f"stddev_pop(CASE WHEN {both} THEN {x} END) AS sx{k}",
-                         f"stddev_pop(CASE WHEN {both} THEN {y} END) AS sy{k}",
-                         f"count(CASE WHEN {both} THEN 1 END) AS n{k}"]
-                rows.append(
-                    f"named_struct('label', '{label}', 'model_a', {_sql_str(a)}, 'model_b', {_sql_str(b)}, "
-                    f"'correlation', CASE WHEN n{k} >= 2 THEN try_divide(c{k}, sx{k} * sy{k}) END, "
-                    f"'rows', CAST(n{k} AS BIGINT))")
-        moments = wide.selectExpr(*aggs)
-        per_label.append(moments.selectExpr(f"inline(array({', '.join(rows)}))"))
-    out = per_label[0]
-    for part in per_label[1:]:
-        out = out.unionByName(part)
-    return out
+    cols = [f"_m{i}" for i in range(len(models))]
+    per_label = F.array(*[F.struct(F.lit(label).alias("label"), *[
+        F.col(f"`{m}__{label}`").alias(c) for m, c in zip(models, cols)]) for label in labels])
+    by_label = wide.select(F.explode(per_label).alias("_r")).select("_r.*")
+    aggs, rows = [], []
+    for i, a in enumerate(models):
+        for j in range(i + 1, len(models)):
+            x, y = cols[i], cols[j]
+            both = f"({x} IS NOT NULL AND {y} IS NOT NULL)"
+            k = len(rows)
+            aggs += [f"covar_pop(CASE WHEN {both} THEN {x} END, CASE WHEN {both} THEN {y} END) AS c{k}",
+                     f"stddev_pop(CASE WHEN {both} THEN {x} END) AS sx{k}",
+                     f"stddev_pop(CASE WHEN {both} THEN {y} END) AS sy{k}",
+                     f"count(CASE WHEN {both} THEN 1 END) AS n{k}"]
+            rows.append(
+                f"named_struct('label', label, 'model_a', {_sql_str(a)}, 'model_b', {_sql_str(models[j])}, "
+                f"'correlation', CASE WHEN n{k} >= 2 THEN try_divide(c{k}, sx{k} * sy{k}) END, "
+                f"'rows', CAST(n{k} AS BIGINT))")
+    moments = by_label.groupBy("label").agg(*[F.expr(a) for a in aggs])
+    return moments.selectExpr(f"inline(array({', '.join(rows)}))")
 
 
 def _sql_str(value: str) -> str:
