@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from labelflow import LABELS
+from labelflow.session import materialize
 
 ID = "comment_id"
 TEXT = "comment_text"
@@ -45,7 +46,8 @@ def split_train_quarantine(train: DataFrame, labels: list[str] = LABELS):
     """Clean training rows and the quarantined rows with a reason.
 
     Returns ``(clean, quarantine)``.  A row is bad when a label is not 0 or 1;
-    an id is conflicting when its good rows are not all identical.
+    an id is conflicting when its good rows are not all identical.  The
+    per-id bounds are written once (see ``session.materialize``).
     """
     bad_label = F.lit(False)
     for c in labels:
@@ -54,7 +56,9 @@ def split_train_quarantine(train: DataFrame, labels: list[str] = LABELS):
     bad_rows = (flagged.where("_bad").drop("_bad")
                 .withColumn("reason", F.lit("label outside {0, 1}")))
     good = flagged.where(~F.col("_bad")).drop("_bad")
-    bounds = _row_bounds(good, labels)
+    # The per-id bounds are one shuffle of the whole table; both outputs read
+    # them, so they are written once under the checkpoint folder.
+    bounds = materialize(train.sparkSession, _row_bounds(good, labels), "row-bounds")
     clean = (bounds.where(F.col("_lo").eqNullSafe(F.col("_hi")))
              .select(ID, *[F.col(f"_lo.{c}").alias(c) for c in [TEXT, *labels]]))
     conflicting_ids = bounds.where(~F.col("_lo").eqNullSafe(F.col("_hi"))).select(ID)

@@ -91,3 +91,17 @@ def test_document_order_with_a_hot_id(spark):
     ranks = {(r["part"], r["comment_id"], r["comment_text"]): r["_text_rank"] for r in got}
     assert ranks == {(0, "x", None): 1, (0, "x", ""): 2, (0, "x", "a"): 3, (0, "x", "b"): 4,
                      (1, "x", "a"): 1, (0, "y", "z"): 1}
+
+
+def test_quarantine_of_bad_and_conflicting_rows(spark):
+    from labelflow.sources.corpus import split_train_quarantine
+    labels = brute.LABELS
+    cols = "comment_id string, comment_text string, " + ", ".join(f"{c} int" for c in labels)
+    rows = [("a", "fine", 0, 0, 0, 0, 0, 0), ("a", "fine", 0, 0, 0, 0, 0, 0),
+            ("b", "flip", 1, 0, 0, 0, 0, 0), ("b", "flip", 0, 0, 0, 0, 0, 0),
+            ("c", None, 0, 0, 0, 0, 0, 0), ("d", "bad", 2, 0, 0, 0, 0, 0)]
+    clean, quarantine = split_train_quarantine(spark.createDataFrame(rows, cols))
+    assert sorted((r["comment_id"], r["comment_text"]) for r in clean.collect()) == [("a", "fine"), ("c", None)]
+    reasons = sorted((r["comment_id"], r["reason"]) for r in quarantine.collect())
+    assert reasons == [("b", "id has conflicting rows"), ("b", "id has conflicting rows"),
+                       ("d", "label outside {0, 1}")]
