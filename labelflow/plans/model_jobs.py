@@ -21,7 +21,7 @@ from labelflow.operators import blend, enrich, metrics, models, splits
 from labelflow.operators import labels as label_ops
 from labelflow.plans.common import test_distinct, train_clean
 from labelflow.plans.tfidf_views import CharBlock, StackedTfidf, WordBlock
-from labelflow.session import output_path, write_json_report
+from labelflow.session import materialize, output_path, write_json_report
 from labelflow.sources.corpus import ID, TEXT, write_csv
 from labelflow.sources.tables import read_table
 
@@ -54,14 +54,20 @@ def cross_validated_auc_of(spark: SparkSession, train_vec: DataFrame, k: int = 3
     lack a class gives no AUC.
     """
     long = label_ops.unpivot_labels(train_vec.select(ID, *labels), [ID])
-    folds = splits.stratified_folds(long, ID, k).select("label", ID, "fold").cache()
+    folds = splits.stratified_folds(long, ID, k).select("label", ID, "fold")
+    # One column of fold numbers per label, joined to the feature table once
+    # and written: every (label, fold) fit then filters that table instead
+    # of shuffling the feature rows again.
+    wide = folds.groupBy(ID).pivot("label", labels).agg(F.first("fold"))
+    wide = wide.select(ID, *[F.col(label).alias(f"_fold_{label}") for label in labels])
+    assigned = materialize(spark, train_vec.join(wide, ID), "cv-folds")
     tasks = [(label, f) for label in labels for f in range(k)]
 
     def fit(task):
         label, f = task
-        assigned = train_vec.join(folds.where(F.col("label") == label).select(ID, "fold"), ID)
-        fitted = models.fit_logistic(assigned.where(F.col("fold") != f), [label])
-        held = assigned.where(F.col("fold") == f)
+        fold = F.col(f"_fold_{label}")
+        fitted = models.fit_logistic(assigned.where(fold != f), [label])
+        held = assigned.where(fold == f)
         return models.score(held, fitted, [ID, F.col(label).alias("y")]).select(
             F.lit(label).alias("label"), F.lit(f).alias("fold"), F.col(label).alias("score"), "y")
 
