@@ -49,7 +49,7 @@ def with_doc_order(docs: DataFrame) -> DataFrame:
     holds a large share of the rows.
     """
     digest = F.when(F.col(TEXT).isNull(), F.lit("")).otherwise(
-        F.sha2(F.concat(F.lit("t"), F.col(TEXT)), 256))
+        F.md5(F.concat(F.lit("t"), F.col(TEXT))))
     keyed = docs.withColumn("_digest", digest)
     texts = keyed.groupBy("part", ID, "_digest").agg(F.first(TEXT).alias("_t"))
     w = Window.partitionBy("part", ID).orderBy(F.col("_t").asc_nulls_first())
