@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from labelflow.llm.components import connected_components
@@ -27,6 +27,10 @@ SYMBOLS = 8 * CHUNKS
 #: Signatures that differ in more bits than this are not compared further.  At
 #: a similarity of 0.8 the distance has mean 102 and deviation 20.
 MOST_BITS = 215
+#: The same for one bit of each symbol: mean 13, deviation 3.4.
+MOST_SKETCH_BITS = 32
+#: Size of the bitmap that tells which texts a comparison needs.
+SLOTS = 1 << 26
 
 _FACTORS = np.random.default_rng(77).integers(1, 1 << 63, SYMBOLS, np.uint64) * 2 + 1
 
@@ -92,8 +96,11 @@ def _sketch(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Record
             ], ["row", "n_shingles", "set_a", "set_b", "signature"])
 
 
-def _gather_sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+def _gather_sets(batches: Iterator[pa.RecordBatch], width: int,
+                 wanted: np.ndarray) -> Iterator[pa.RecordBatch]:
     for batch in batches:
+        slots = batch.column("slot").to_numpy()
+        batch = batch.filter(pa.array(wanted[slots >> 3] >> (slots & 7) & 1 == 1))
         for block in blocks(batch.column("text")):
             sets, bounds = shingle_sets(words_of(block, WHITE_SPACE), width)
             offsets = pa.py_buffer((bounds * 8).astype(np.int32))
@@ -112,7 +119,8 @@ def _confirm(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Rec
             both = np.sort(np.concatenate([x, y]))
             shared = int(np.count_nonzero(both[1:] == both[:-1]))
             linked.append(100 * shared >= percent * (len(both) - shared))
-        yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
+        yield pa.record_batch([batch.column("a"), batch.column("b"), pa.array(linked, pa.bool_())],
+                              ["a", "b", "linked"])
 
 
 def _distance(a: str, b: str) -> Column:
@@ -120,6 +128,13 @@ def _distance(a: str, b: str) -> Column:
                 for i in range(CHUNKS)), F.lit(0))
 
 
+def _bits(start: int) -> Column:
+    """The lowest bit of each symbol in eight chunks of the signature."""
+    low = F.lit(0x0101010101010101)
+    return sum((F.shiftleft(F.get("signature", F.lit(start + i)).bitwiseAND(low), i)
+                for i in range(8)), F.lit(0))
+
+
 def _index_keys() -> Column:
     """One key per chunk and left-out symbol."""
     masks = [~(0xFF << 8 * i) & ((1 << 64) - 1) for i in range(8)]
@@ -153,40 +168,14 @@ def near_duplicate_classes(spark: SparkSession, documents: DataFrame, width: int
                        .groupBy(*copies)
                        .agg(F.min("row.doc_id").alias("node"),
                             F.first("signature").alias("signature")), "sets")
-    keys = (sets.select("node", F.posexplode("signature").alias("pos", "chunk"))
-            .select("node", F.explode(_index_keys()).alias("key")))
-    least = F.first("node").over(_by_key())
-    index = materialize(spark, keys.withColumn("least", least).where("node <> least"), "index")
-
-    def confirmed(pairs: DataFrame) -> DataFrame:
-        return _confirmed_links(spark, documents, sets, pairs, width, percent)
-
-    to_least = confirmed(index.select(F.col("node").alias("a"), F.col("least").alias("b")))
-    components = materialize(spark, connected_components(spark, to_least), "components")
-
-    # Members of a key that did not join its least document meet all others of the key.
-    labels = components.select("node", "component")
-    members = index.select("key", "node").unionByName(
-        index.select("key", F.col("least").alias("node")).distinct())
-    named = (members.join(labels, "node", "left")
-             .withColumn("component", F.coalesce("component", "node")))
-    least_label = labels.select(F.col("node").alias("least"), F.col("component").alias("home"))
-    strays = (index.join(labels, "node", "left").join(least_label, "least", "left")
-              .withColumn("component", F.coalesce("component", "node"))
-              .where(F.col("component") != F.coalesce("home", "least"))
-              .select("key", F.col("node").alias("a"), F.col("component").alias("of_a")))
-    strays = materialize(spark, strays, "strays")
-    links = to_least
-    if not strays.isEmpty():
-        seen = index.select(F.col("node").alias("a"), F.col("least").alias("b")).distinct()
-        others = (strays.join(named, "key").where("of_a <> component and a <> node")
-                  .select(F.greatest("a", "node").alias("a"), F.least("a", "node").alias("b"))
-                  .distinct().join(seen, ["a", "b"], "left_anti"))
-        more = confirmed(others)
-        if not more.isEmpty():
-            links = components.select(F.col("node").alias("a"), F.col("component").alias("b"))
-            components = materialize(
-                spark, connected_components(spark, links.unionByName(more)), "components")
+    keys = (sets.select("node", F.col("n_shingles").alias("size"), _bits(0).alias("bits_0"),
+                        _bits(8).alias("bits_1"), F.posexplode("signature").alias("pos", "chunk"))
+            .select("node", "size", "bits_0", "bits_1", F.explode(_index_keys()).alias("key")))
+    order = Window.partitionBy("key").orderBy("node")
+    index = materialize(spark, keys.withColumn("before", F.lag("node").over(order))
+                        .withColumn("after", F.lead("node").over(order))
+                        .where("before <> node or after <> node").drop("before", "after"), "index")
+    components = _link_index(spark, documents, sets, index, width, percent)
 
     classes = (sets.join(components, "node", "left")
                .select(*copies, F.coalesce("component", "node").alias("component_id")))
@@ -196,32 +185,104 @@ def near_duplicate_classes(spark: SparkSession, documents: DataFrame, width: int
                            F.coalesce("component_id", "row.doc_id")).alias("component_id")))
 
 
-def _by_key():
-    from pyspark.sql import Window
+def _link_index(spark: SparkSession, documents: DataFrame, sets: DataFrame, index: DataFrame,
+                width: int, percent: int) -> DataFrame:
+    """Components of all confirmed links between documents that share an index key.
 
-    return (Window.partitionBy("key").orderBy("node")
-            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    Comparing all documents of a key would grow with the square of a group of
+    copies.  So each pass compares a key's documents with one of them, the
+    pivot, and leaves out those that are connected with it already.  When a pass
+    finds no more links, what is still apart is compared in full.
+    """
+    links = tested = components = None
+    passes = 0
+    while True:
+        named = index.withColumn("component", F.col("node"))
+        if components is not None:
+            named = (index.join(components, "node", "left")
+                     .withColumn("component", F.coalesce("component", "node")))
+        draw = F.xxhash64("node", "key") if passes else F.col("node")
+        member = F.struct("node", "size", "component", "bits_0", "bits_1")
+        pivots = (named.groupBy("key").agg(
+            F.min_by(member, draw).alias("pivot"), F.min("component").alias("low"),
+            F.max("component").alias("high")).where("low < high").select("key", "pivot.*"))
+        pairs = _pairs(named, pivots, percent)
+        found = _confirmed_links(spark, documents, sets, pairs, tested, width, percent)
+        tested = found if tested is None else tested.unionByName(found)
+        new = found.where("linked")
+        if new.isEmpty():
+            break
+        links = new if links is None else links.unionByName(new)
+        components = materialize(spark, connected_components(spark, links), "components")
+        passes += 1
+    apart = named.join(pivots.select("key"), "key", "left_semi")
+    rest = _confirmed_links(spark, documents, sets, _pairs(apart, apart, percent).where("a > b"),
+                            tested, width, percent).where("linked")
+    if links is None or not rest.isEmpty():
+        links = rest if links is None else links.unionByName(rest)
+        components = materialize(spark, connected_components(spark, links), "components")
+    return components
+
+
+def _pairs(members: DataFrame, others: DataFrame, percent: int) -> DataFrame:
+    """Documents of a key in different components whose sizes and sketches allow a link."""
+    a, b = members.alias("x"), others.alias("y")
+    apart = sum((F.bit_count(F.col(f"x.{c}").bitwiseXOR(F.col(f"y.{c}")))
+                 for c in ("bits_0", "bits_1")), F.lit(0))
+    return (a.join(b, (F.col("x.key") == F.col("y.key"))
+                   & (F.col("x.component") != F.col("y.component"))
+                   & (100 * F.col("x.size") >= percent * F.col("y.size"))
+                   & (100 * F.col("y.size") >= percent * F.col("x.size"))
+                   & (apart <= MOST_SKETCH_BITS))
+            .select(F.greatest("x.node", "y.node").alias("a"),
+                    F.least("x.node", "y.node").alias("b")))
+
+
+def _wanted_slots(spark: SparkSession, nodes: DataFrame) -> np.ndarray:
+    """A bitmap of fixed size in which the hash slot of each node is set."""
+    slot = _slot("node")
+    parts = (nodes.select(slot.alias("slot"))
+             .groupBy(F.bitmap_bucket_number("slot").alias("bucket"))
+             .agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits")))
+    wanted = np.zeros((SLOTS >> 15, 1 << 12), np.uint8)
+    for bucket, bits in parts.toLocalIterator():
+        wanted[bucket - 1] = np.frombuffer(bits, np.uint8)
+    return wanted.ravel()
+
+
+def _slot(node: str) -> Column:
+    return F.pmod(F.xxhash64(node), F.lit(SLOTS)) + 1
 
 
 def _confirmed_links(spark: SparkSession, documents: DataFrame, sets: DataFrame,
-                     pairs: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs whose signatures are near and whose whole shingle sets are similar."""
+                     pairs: DataFrame, tested: DataFrame | None, width: int,
+                     percent: int) -> DataFrame:
+    """Which of the pairs not tested yet are ``linked``, judged on whole shingle sets.
+
+    Only texts of documents in these pairs are gathered; a bitmap of fixed size
+    keeps nearly all others out of the shuffle.
+    """
     a = sets.select(F.col("node").alias("a"), F.col("signature").alias("sign_a"))
     b = sets.select(F.col("node").alias("b"), F.col("signature").alias("sign_b"))
-    near = materialize(spark, pairs.distinct().join(a, "a").join(b, "b")
+    pairs = pairs.distinct()
+    if tested is not None:
+        pairs = pairs.join(tested, ["a", "b"], "left_anti")
+    near = materialize(spark, pairs.join(a, "a").join(b, "b")
                        .where(_distance("sign_a", "sign_b") <= MOST_BITS)
                        .select("a", "b").distinct(), "pairs")
-    nodes = near.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    full = materialize(spark, documents.select("doc_id", "text").join(nodes, "doc_id", "left_semi")
-                       .select(F.col("doc_id").alias("node"), "text")
-                       .mapInArrow(lambda batches: _gather_sets(batches, width),
+    wanted = spark.sparkContext.broadcast(
+        _wanted_slots(spark, near.select(F.explode(F.array("a", "b")).alias("node"))))
+    full = materialize(spark, documents.where("doc_id is not null")
+                       .select(F.col("doc_id").alias("node"), "text",
+                               (_slot("doc_id") - 1).alias("slot"))
+                       .mapInArrow(lambda batches: _gather_sets(batches, width, wanted.value),
                                    "node long, shingles binary"), "shingles")
     joined = (near.join(full.select(F.col("node").alias("a"),
                                     F.col("shingles").alias("shingles_a")), "a")
               .join(full.select(F.col("node").alias("b"),
                                 F.col("shingles").alias("shingles_b")), "b"))
     return materialize(spark, joined.select("a", "b", "shingles_a", "shingles_b").mapInArrow(
-        lambda batches: _confirm(batches, percent), "a long, b long"), "confirmed")
+        lambda batches: _confirm(batches, percent), "a long, b long, linked boolean"), "tested")
 
 
 def drop_near_duplicates(spark: SparkSession, documents: DataFrame) -> DataFrame:
