@@ -6,7 +6,12 @@ signature is cut into 16 chunks of 8 symbols.  By the pigeonhole principle two
 signatures that differ in fewer than 32 symbols have a chunk with at most one
 wrong symbol, so indexing every chunk once per left-out symbol finds all of
 them (and, of pairs that differ more, all but about one in 70,000 at a
-similarity of exactly 0.8).  Found pairs are confirmed on the whole shingle sets.
+similarity of exactly 0.8).
+
+Found pairs are confirmed on the whole shingle sets.  A parity sketch spares most
+of that work without losing a link: it holds, for 1,024 hash slots, whether an
+odd number of a set's shingles fall there, so two sets differ in at least as many
+shingles as their sketches differ in bits.
 """
 
 from __future__ import annotations
@@ -24,11 +29,11 @@ from labelflow.session import materialize
 
 CHUNKS = 16
 SYMBOLS = 8 * CHUNKS
-#: Signatures that differ in more bits than this are not compared further.  At
-#: a similarity of 0.8 the distance has mean 102 and deviation 20.
-MOST_BITS = 215
-#: The same for one bit of each symbol: mean 13, deviation 3.4.
-MOST_SKETCH_BITS = 32
+#: Documents whose signatures differ in more than this many of the symbols' lowest
+#: bits are not compared.  At a similarity of 0.8 the distance has mean 13, deviation 3.4.
+MOST_BITS = 32
+#: Words of 64 bits in the parity sketch of a set.
+PARITY_WORDS = 16
 #: Size of the bitmap that tells which texts a comparison needs.
 SLOTS = 1 << 26
 
@@ -73,6 +78,19 @@ def _signatures(sets: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return symbols.view(np.int64)
 
 
+def _parities(sets: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    slots = 64 * PARITY_WORDS
+    at = np.repeat(np.arange(len(sizes)) * slots, sizes) + (mix(sets) % np.uint64(slots)).astype(int)
+    odd = np.bincount(at, minlength=len(sizes) * slots).astype(np.uint8) & 1
+    return np.packbits(odd, bitorder="little").view(np.int64)
+
+
+def _longs(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """Lists of longs; ``sizes`` has their lengths."""
+    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32()),
+                                    pa.array(values))
+
+
 def _sketch(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for block in blocks(batch.column("text")):
@@ -86,14 +104,13 @@ def _sketch(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Record
                 for i, factor in enumerate(_FACTORS[:2]):
                     sums[i, some] = np.add.reduceat(mix(sets * factor), starts)
                 signatures = _signatures(sets, starts)
-            ends = np.cumsum(np.where(sizes > 0, CHUNKS, 0))
             yield pa.record_batch([
                 batch.column("row").slice(block.first_row, block.rows),
                 pa.array(sizes), pa.array(sums[0].view(np.int64)),
                 pa.array(sums[1].view(np.int64)),
-                pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()),
-                                         pa.array(signatures.ravel())),
-            ], ["row", "n_shingles", "set_a", "set_b", "signature"])
+                _longs(signatures.ravel(), np.where(sizes > 0, CHUNKS, 0)),
+                _longs(_parities(sets, sizes[some]), np.where(sizes > 0, PARITY_WORDS, 0)),
+            ], ["row", "n_shingles", "set_a", "set_b", "signature", "parity"])
 
 
 def _gather_sets(batches: Iterator[pa.RecordBatch], width: int,
@@ -123,9 +140,12 @@ def _confirm(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Rec
                               ["a", "b", "linked"])
 
 
-def _distance(a: str, b: str) -> Column:
-    return sum((F.bit_count(F.get(a, F.lit(i)).bitwiseXOR(F.get(b, F.lit(i))))
-                for i in range(CHUNKS)), F.lit(0))
+def _may_be_linked(size_a: Column, parity_a: Column, size_b: Column, parity_b: Column,
+                   percent: int) -> Column:
+    """False only for sets that differ in too many shingles to be similar enough."""
+    apart = sum((F.bit_count(F.get(parity_a, F.lit(i)).bitwiseXOR(F.get(parity_b, F.lit(i))))
+                 for i in range(PARITY_WORDS)), F.lit(0))
+    return (100 + percent) * apart <= (100 - percent) * (size_a + size_b)
 
 
 def _bits(start: int) -> Column:
@@ -160,14 +180,16 @@ def near_duplicate_classes(spark: SparkSession, documents: DataFrame, width: int
     schema = documents.select(row.alias("row")).schema["row"].dataType.simpleString()
     sketched = materialize(spark, documents.select(row.alias("row"), "text").mapInArrow(
         lambda batches: _sketch(batches, width),
-        f"row {schema}, n_shingles long, set_a long, set_b long, signature array<long>"),
+        f"row {schema}, n_shingles long, set_a long, set_b long, "
+        "signature array<long>, parity array<long>"),
         "signatures")
 
     copies = ["set_a", "set_b", "n_shingles"]
     sets = materialize(spark, sketched.where("n_shingles > 0 and row.doc_id is not null")
                        .groupBy(*copies)
                        .agg(F.min("row.doc_id").alias("node"),
-                            F.first("signature").alias("signature")), "sets")
+                            F.first("signature").alias("signature"),
+                            F.first("parity").alias("parity")), "sets")
     keys = (sets.select("node", F.col("n_shingles").alias("size"), _bits(0).alias("bits_0"),
                         _bits(8).alias("bits_1"), F.posexplode("signature").alias("pos", "chunk"))
             .select("node", "size", "bits_0", "bits_1", F.explode(_index_keys()).alias("key")))
@@ -179,7 +201,7 @@ def near_duplicate_classes(spark: SparkSession, documents: DataFrame, width: int
 
     classes = (sets.join(components, "node", "left")
                .select(*copies, F.coalesce("component", "node").alias("component_id")))
-    return (sketched.drop("signature").join(classes, copies, "left")
+    return (sketched.drop("signature", "parity").join(classes, copies, "left")
             .select("row", "n_shingles",
                     F.when(F.col("row.doc_id").isNotNull(),
                            F.coalesce("component_id", "row.doc_id")).alias("component_id")))
@@ -215,8 +237,11 @@ def _link_index(spark: SparkSession, documents: DataFrame, sets: DataFrame, inde
         links = new if links is None else links.unionByName(new)
         components = materialize(spark, connected_components(spark, links), "components")
         passes += 1
-    apart = named.join(pivots.select("key"), "key", "left_semi")
-    rest = _confirmed_links(spark, documents, sets, _pairs(apart, apart, percent).where("a > b"),
+    apart = (named.join(pivots.select("key"), "key", "left_semi")
+             .join(sets.select("node", "parity"), "node"))
+    exact = _may_be_linked(F.col("x.size"), F.col("x.parity"), F.col("y.size"),
+                           F.col("y.parity"), percent) & (F.col("x.node") > F.col("y.node"))
+    rest = _confirmed_links(spark, documents, sets, _pairs(apart, apart, percent, exact),
                             tested, width, percent).where("linked")
     if links is None or not rest.isEmpty():
         links = rest if links is None else links.unionByName(rest)
@@ -224,7 +249,8 @@ def _link_index(spark: SparkSession, documents: DataFrame, sets: DataFrame, inde
     return components
 
 
-def _pairs(members: DataFrame, others: DataFrame, percent: int) -> DataFrame:
+def _pairs(members: DataFrame, others: DataFrame, percent: int,
+           also: Column | None = None) -> DataFrame:
     """Documents of a key in different components whose sizes and sketches allow a link."""
     a, b = members.alias("x"), others.alias("y")
     apart = sum((F.bit_count(F.col(f"x.{c}").bitwiseXOR(F.col(f"y.{c}")))
@@ -233,7 +259,7 @@ def _pairs(members: DataFrame, others: DataFrame, percent: int) -> DataFrame:
                    & (F.col("x.component") != F.col("y.component"))
                    & (100 * F.col("x.size") >= percent * F.col("y.size"))
                    & (100 * F.col("y.size") >= percent * F.col("x.size"))
-                   & (apart <= MOST_SKETCH_BITS))
+                   & (apart <= MOST_BITS) & (F.lit(True) if also is None else also))
             .select(F.greatest("x.node", "y.node").alias("a"),
                     F.least("x.node", "y.node").alias("b")))
 
@@ -262,13 +288,15 @@ def _confirmed_links(spark: SparkSession, documents: DataFrame, sets: DataFrame,
     Only texts of documents in these pairs are gathered; a bitmap of fixed size
     keeps nearly all others out of the shuffle.
     """
-    a = sets.select(F.col("node").alias("a"), F.col("signature").alias("sign_a"))
-    b = sets.select(F.col("node").alias("b"), F.col("signature").alias("sign_b"))
+    a, b = (sets.select(F.col("node").alias(c), F.struct("n_shingles", "parity").alias(f"set_{c}"))
+            for c in "ab")
     pairs = pairs.distinct()
     if tested is not None:
         pairs = pairs.join(tested, ["a", "b"], "left_anti")
     near = materialize(spark, pairs.join(a, "a").join(b, "b")
-                       .where(_distance("sign_a", "sign_b") <= MOST_BITS)
+                       .where(_may_be_linked(F.col("set_a.n_shingles"), F.col("set_a.parity"),
+                                             F.col("set_b.n_shingles"), F.col("set_b.parity"),
+                                             percent))
                        .select("a", "b").distinct(), "pairs")
     wanted = spark.sparkContext.broadcast(
         _wanted_slots(spark, near.select(F.explode(F.array("a", "b")).alias("node"))))
