@@ -319,11 +319,14 @@ def drop_near_duplicates(spark: SparkSession, documents: DataFrame) -> DataFrame
     The row with the smallest ``doc_id`` stays; of rows that repeat that id, one.
     Rows with a null ``doc_id`` stay.
     """
-    classes = near_duplicate_classes(spark, documents.select("doc_id", "text"))
-    kept = classes.where("row.doc_id = component_id").select("row.doc_id").distinct()
-    named = documents.where("doc_id is not null").join(kept, "doc_id", "left_semi")
-    return (named.dropDuplicates(["doc_id"]).select(*documents.columns)
-            .unionByName(documents.where("doc_id is null")))
+    ids = (near_duplicate_classes(spark, documents.select("doc_id", "text"))
+           .where("row.doc_id is not null").groupBy("row.doc_id")
+           .agg(F.min("component_id").alias("class"), F.count("*").alias("rows")))
+    ids = materialize(spark, ids.where("class <> doc_id or rows > 1"), "copies")
+    repeated = ids.where("class = doc_id").select("doc_id")
+    return (documents.join(ids, "doc_id", "left_anti").select(*documents.columns)
+            .unionByName(documents.join(repeated, "doc_id", "left_semi")
+                         .dropDuplicates(["doc_id"]).select(*documents.columns)))
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

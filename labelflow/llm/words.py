@@ -66,6 +66,15 @@ def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
     return tables[0], tables[1]
 
 
+def _tables(size: int) -> tuple[np.ndarray, np.ndarray]:
+    return _powers(max(BLOCK_BYTES.bit_length(), size.bit_length()))
+
+
+def _hash_ranges(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    _, inverses = _tables(len(sums))
+    return mix((sums[ends] - sums[starts]) * inverses[starts])
+
+
 @dataclass(frozen=True)
 class Block:
     """Consecutive rows of a batch: their bytes, and where each row starts in them."""
@@ -101,6 +110,15 @@ class Words:
 
     hashes: np.ndarray
     bounds: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+    sums: np.ndarray
+
+    def heads(self, length: int) -> np.ndarray:
+        """Hashes of the words' first ``length`` bytes; zero for words no longer than that."""
+        ends = self.starts + length
+        longer = ends < self.ends
+        return np.where(longer, _hash_ranges(self.sums, self.starts, np.where(longer, ends, 0)), 0)
 
     @property
     def counts(self) -> np.ndarray:
@@ -114,7 +132,8 @@ class Words:
 def words_of(block: Block, separators: np.ndarray) -> Words:
     data, offsets = block.data, block.offsets
     if not len(data):
-        return Words(np.empty(0, np.uint64), np.zeros(len(offsets), np.int64))
+        none = np.empty(0, np.int64)
+        return Words(none.astype(np.uint64), np.zeros(len(offsets), np.int64), none, none, none)
     inside = ~separators[data]
     opens, closes = inside.copy(), inside.copy()
     opens[1:] &= ~inside[:-1]
@@ -123,17 +142,20 @@ def words_of(block: Block, separators: np.ndarray) -> Words:
     heads, tails = offsets[:-1][filled], offsets[1:][filled] - 1
     opens[heads], closes[tails] = inside[heads], inside[tails]
     starts, ends = np.flatnonzero(opens), np.flatnonzero(closes) + 1
-    powers, inverses = _powers(max(BLOCK_BYTES.bit_length(), len(data).bit_length()))
+    powers, _ = _tables(len(data))
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_BYTE_VALUES[data] * powers[:len(data)], out=sums[1:])
-    hashes = mix((sums[ends] - sums[starts]) * inverses[starts])
-    return Words(hashes, np.searchsorted(starts, offsets))
-
-
-def hash_words(texts: list[str], separators: np.ndarray) -> list[np.ndarray]:
-    """Word hashes of each text of a short list."""
-    found = []
-    for block in blocks(pa.array(texts, pa.string())):
-        words = words_of(block, separators)
-        found += np.split(words.hashes, words.bounds[1:-1])
-    return found
+    return Words(_hash_ranges(sums, starts, ends), np.searchsorted(starts, offsets),
+                 starts, ends, sums)
+
+
+def look_up(hashes: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of hashes in the sorted hashes, and which of the hashes are there."""
+    if not len(hashes):
+        return np.zeros(len(wanted), np.int64), np.empty(0, np.int64)
+    slots = np.zeros(1 << 20, bool)
+    slots[hashes >> np.uint64(44)] = True
+    likely = np.flatnonzero(slots[wanted >> np.uint64(44)])
+    at = np.zeros(len(wanted), np.int64)
+    at[likely] = np.minimum(np.searchsorted(hashes, wanted[likely]), len(hashes) - 1)
+    return at, likely[hashes[at[likely]] == wanted[likely]]
