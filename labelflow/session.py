@@ -70,12 +70,29 @@ def write_json_report(spark: SparkSession, rows, *parts: str) -> str:
     return path
 
 
+_written: set[str] = set()
+
+
+def write_scratch(spark: SparkSession, df, name: str, **options: str) -> str:
+    """Write ``df`` as Parquet under the checkpoint root; returns its folder."""
+    path = scratch_path(spark, name)
+    df.write.options(**options).parquet(path)
+    _written.add(path)
+    return path
+
+
+def remove_scratch(spark: SparkSession, path: str) -> None:
+    """Delete a folder that `write_scratch` made in this run; others are left alone."""
+    if path in _written:
+        _written.remove(path)
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def materialize(spark: SparkSession, df, name: str):
     """Write ``df`` under the checkpoint root and read it back.
 
     Cuts lineage for tables that iterative fits read many times; a lost
     executor then re-reads the table instead of recomputing its plan.
     """
-    path = scratch_path(spark, name)
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.parquet(write_scratch(spark, df, name))
