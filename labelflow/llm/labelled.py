@@ -13,15 +13,16 @@ def fold(doc_id: str, folds: int) -> Column:
 
 
 def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, size: int) -> DataFrame:
-    """Up to ``size`` labelled documents: ``text``, ``label`` 0 or 1, and ``draw``.
+    """About ``size`` labelled documents, or all: ``text``, ``label`` 0 or 1, and ``draw``.
 
     ``draw`` is a random whole number that depends on the id only; the documents
-    with the lowest ones are taken.  Ids without a label, or with both labels,
-    are left out; so are null ids.
+    whose draw is in the right share of all numbers are taken.  Ids without a
+    label, or with both labels, are left out; so are null ids.
     """
     clear = (labels.where(F.col(label).isin(0, 1) & F.col("doc_id").isNotNull())
              .groupBy("doc_id").agg(F.min(label).alias("label"), F.max(label).alias("other"))
-             .where("label = other").select("doc_id", "label", F.xxhash64("doc_id").alias("draw"))
-             .orderBy("draw", "doc_id").limit(size))
-    # At most ``size`` rows of three numbers, so each task can hold them.
-    return documents.select("doc_id", "text").join(F.broadcast(clear), "doc_id").drop("doc_id")
+             .where("label = other").select("doc_id", "label", F.xxhash64("doc_id").alias("draw")))
+    share = size / max(clear.count(), size)
+    chosen = clear.where(F.col("draw") <= int((2 * share - 1) * (2 ** 63 - 1)))
+    # About ``size`` rows of three numbers, so each task can hold them.
+    return documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").drop("doc_id")

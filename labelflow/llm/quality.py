@@ -20,7 +20,7 @@ from labelflow.llm.logistic import fit_logistic
 from labelflow.llm.labelled import fold, labelled_sample
 from labelflow.llm.words import blocks
 
-#: Labelled documents that a classifier learns from, at most.
+#: Labelled documents that a classifier learns from, about.
 SAMPLE = 20_000
 #: Of each text of a dictionary, so many characters are used, from a random place.
 PIECE = 600
@@ -61,7 +61,7 @@ class CompressionClassifier:
     @classmethod
     def fit(cls, documents: DataFrame, labels: DataFrame,
             label: str = "quality") -> CompressionClassifier:
-        """Learns from at most ``SAMPLE`` documents whose ``label`` is 1 (good) or 0.
+        """Learns from about ``SAMPLE`` documents whose ``label`` is 1 (good) or 0.
 
         Half of them fill the dictionaries, the others calibrate.  Without texts
         of both labels every score is the share of good ones, or one half.

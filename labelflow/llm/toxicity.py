@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from labelflow.llm.labelled import fold, labelled_sample
 from labelflow.llm.words import NOT_ALPHANUMERIC, Block, blocks, look_up, mix, words_of
 
-#: Labelled documents that a classifier learns from, at most.
+#: Labelled documents that a classifier learns from, about.
 SAMPLE = 20_000
 #: Lengths in bytes of the word beginnings that are features, beside whole words.
 HEADS = (4, 5, 6)
@@ -61,7 +61,7 @@ class SentenceToxicity:
     @classmethod
     def fit(cls, documents: DataFrame, labels: DataFrame,
             label: str = "toxic") -> SentenceToxicity:
-        """Learns from at most ``SAMPLE`` documents whose ``label`` is 1 (toxic) or 0.
+        """Learns from about ``SAMPLE`` documents whose ``label`` is 1 (toxic) or 0.
 
         Without toxic documents no word counts and every sentence scores near 0.
         """

@@ -44,6 +44,8 @@ def _byte_values() -> np.ndarray:
 
 
 _BYTE_VALUES = _byte_values()
+#: The same with capitals told apart.
+EXACT_BYTES = np.random.default_rng(20240608).integers(1, 1 << 63, 256, np.uint64)
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -70,7 +72,8 @@ def _tables(size: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers(max(BLOCK_BYTES.bit_length(), size.bit_length()))
 
 
-def _hash_ranges(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def hash_ranges(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of byte ranges, from the prefix sums of their block."""
     _, inverses = _tables(len(sums))
     return mix((sums[ends] - sums[starts]) * inverses[starts])
 
@@ -118,7 +121,7 @@ class Words:
         """Hashes of the words' first ``length`` bytes; zero for words no longer than that."""
         ends = self.starts + length
         longer = ends < self.ends
-        return np.where(longer, _hash_ranges(self.sums, self.starts, np.where(longer, ends, 0)), 0)
+        return np.where(longer, hash_ranges(self.sums, self.starts, np.where(longer, ends, 0)), 0)
 
     @property
     def counts(self) -> np.ndarray:
@@ -129,7 +132,7 @@ class Words:
         return np.repeat(np.arange(len(self.bounds) - 1), self.counts)
 
 
-def words_of(block: Block, separators: np.ndarray) -> Words:
+def words_of(block: Block, separators: np.ndarray, values: np.ndarray = _BYTE_VALUES) -> Words:
     data, offsets = block.data, block.offsets
     if not len(data):
         none = np.empty(0, np.int64)
@@ -144,8 +147,8 @@ def words_of(block: Block, separators: np.ndarray) -> Words:
     starts, ends = np.flatnonzero(opens), np.flatnonzero(closes) + 1
     powers, _ = _tables(len(data))
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_VALUES[data] * powers[:len(data)], out=sums[1:])
-    return Words(_hash_ranges(sums, starts, ends), np.searchsorted(starts, offsets),
+    np.cumsum(values[data] * powers[:len(data)], out=sums[1:])
+    return Words(hash_ranges(sums, starts, ends), np.searchsorted(starts, offsets),
                  starts, ends, sums)
 
 
