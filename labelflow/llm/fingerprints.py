@@ -147,7 +147,8 @@ def fingerprint_edits(spark: SparkSession, documents: DataFrame) -> DataFrame:
     follows = firsts.select(
         F.coalesce(F.lag("range").over(by_range), F.max("range").over(Window.partitionBy()))
         .alias("before"), "first.doc_id", "first.tie")
-    guests = (rows.alias("r").join(follows.alias("f"), F.col("r.doc_id").eqNullSafe(F.col("f.doc_id"))
+    # One short row per range, and there are four ranges per shuffle partition.
+    guests = (rows.alias("r").join(F.broadcast(follows).alias("f"), F.col("r.doc_id").eqNullSafe(F.col("f.doc_id"))
                                    & (F.col("r.tie") == F.col("f.tie")))
               .select("r.doc_id", "r.text", "r.tie", F.col("before").alias("range"),
                       F.lit(True).alias("guest")))
