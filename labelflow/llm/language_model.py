@@ -139,7 +139,7 @@ def _token_counts(row: dict) -> tuple[np.ndarray, ...]:
 
 def _context(counts: np.ndarray) -> np.ndarray:
     """Bucket of a context's frequency: 0 for none, then one for each doubling."""
-    return np.frexp(counts.astype(float))[1]
+    return np.frexp(counts.astype(float))[1].astype(np.int64)
 
 
 def _ratios(batches: Iterator[pa.RecordBatch], total: int, types: int) -> Iterator[pa.RecordBatch]:
@@ -153,9 +153,11 @@ def _ratios(batches: Iterator[pa.RecordBatch], total: int, types: int) -> Iterat
             for p in (pair / np.maximum(before, 1), word / max(total - 1, 1)):
                 step = np.round(_STEPS * np.log2(np.maximum(p * (types + 1), 1e-12)))
                 steps.append(np.where(p > 0, np.clip(step, -500, 500), -999).astype(np.int64))
-            rows, counts = np.unique(np.column_stack([_context(before), *steps]), axis=0,
-                                     return_counts=True)
-            yield pa.record_batch([*(pa.array(c) for c in rows.T.copy()), pa.array(counts)],
+            codes, counts = np.unique((_context(before) << 22) + (steps[0] + 1000 << 11)
+                                      + steps[1] + 1000, return_counts=True)
+            yield pa.record_batch([
+                pa.array(codes >> 22), pa.array((codes >> 11 & 2047) - 1000),
+                pa.array((codes & 2047) - 1000), pa.array(counts)],
                                   ["context", "pair", "word", "number"])
 
 
