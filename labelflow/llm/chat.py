@@ -56,30 +56,30 @@ def best_paths(spark: SparkSession, messages: DataFrame, paths: int = 1) -> Data
     nodes = messages.select("tree", "id", "parent", F.coalesce("score", F.lit(0.0)).alias("score"))
     parents = nodes.select("tree", F.col("id").alias("parent"))
     known = nodes.join(parents.withColumn("known", F.lit(True)), ["tree", "parent"], "left")
-    steps = [materialize(spark, known.select(
+    first = materialize(spark, known.select(
         "tree", "id", F.when(F.col("known"), F.col("parent")).alias("up"), F.lit(1).alias("depth"),
-        F.col("score").cast("double").alias("total")), "replies")]
-    open_ = steps[0].where("up is not null").count()
-    while open_:
-        above = steps[-1].select("tree", F.col("id").alias("up"), F.col("up").alias("next"),
-                                 F.col("depth").alias("more"), F.col("total").alias("plus"))
-        steps.append(materialize(spark, steps[-1].join(above, ["tree", "up"], "left").select(
-            "tree", "id", F.col("next").alias("up"),
-            (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
-            (F.col("total") + F.coalesce("plus", F.lit(0.0))).alias("total")), "replies"))
-        left = steps[-1].where("up is not null").count()
-        if left == open_:  # only circles are left
+        F.col("score").cast("double").alias("total")), "replies")
+    whole, steps = first.where("up is null"), [first.where("up is not null")]
+    left = steps[0].count()
+    while left:
+        above = steps[-1].unionByName(whole).select(
+            "tree", F.col("id").alias("up"), F.col("up").alias("next"),
+            F.col("depth").alias("more"), F.col("total").alias("plus"))
+        joined = materialize(spark, steps[-1].join(above, ["tree", "up"]).select(
+            "tree", "id", F.col("next").alias("up"), (F.col("depth") + F.col("more")).alias("depth"),
+            (F.col("total") + F.col("plus")).alias("total")), "replies")
+        whole = whole.unionByName(joined.where("up is null"))
+        steps.append(joined.where("up is not null"))
+        before, left = left, steps[-1].count()
+        if left == before:  # only circles are left
             break
-        open_ = left
-    whole = steps[-1].where("up is null")
-    leaves = whole.join(steps[0].where("up is not null").select("tree", F.col("up").alias("id")),
-                        ["tree", "id"], "left_anti")
+    leaves = whole.join(steps[0].select("tree", F.col("up").alias("id")), ["tree", "id"],
+                        "left_anti")
     order = Window.partitionBy("tree").orderBy(F.desc(F.col("total") / F.col("depth")), "id")
     on_path = (leaves.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= paths)
                .select("tree", F.col("id").alias("leaf"), "rank", "id"))
     for step in steps[:-1]:
-        ups = step.where("up is not null").select("tree", "id", "up")
-        on_path = on_path.unionByName(on_path.join(ups, ["tree", "id"]).select(
+        on_path = on_path.unionByName(on_path.join(step, ["tree", "id"]).select(
             "tree", "leaf", "rank", F.col("up").alias("id")))
         on_path = materialize(spark, on_path, "paths")
     return on_path.join(whole.select("tree", "id", "depth"), ["tree", "id"])
