@@ -22,7 +22,7 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, size: i
     clear = (labels.where(F.col(label).isin(0, 1) & F.col("doc_id").isNotNull())
              .groupBy("doc_id").agg(F.min(label).alias("label"), F.max(label).alias("other"))
              .where("label = other").select("doc_id", "label", F.xxhash64("doc_id").alias("draw")))
-    share = size / max(clear.count(), size)
-    chosen = clear.where(F.col("draw") <= int((2 * share - 1) * (2 ** 63 - 1)))
+    last = (size << 64) // max(clear.count(), size) - (1 << 63) - 1
+    chosen = clear.where(F.col("draw") <= last)
     # About ``size`` rows of three numbers, so each task can hold them.
     return documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").drop("doc_id")
