@@ -31,6 +31,8 @@ _END = np.uint64(0x5BD1E9955BD1E995)
 _WIDTHS = (6, 4)
 #: Tokens per bucket, about.
 _BUCKET_TOKENS = 1 << 21
+#: Text of one block; larger ones repeat fewer keys.
+_BLOCK_BYTES = 1 << 21
 #: Steps per doubling in which probability ratios are counted for the mixture.
 _STEPS = 4
 
@@ -50,7 +52,7 @@ def _whole(planes: bytes, width: int) -> np.ndarray:
 def _tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     number = TaskContext.get().partitionId() << 32
     for batch in batches:
-        for block in blocks(batch.column("text")):
+        for block in blocks(batch.column("text"), _BLOCK_BYTES):
             words = words_of(block, WHITE_SPACE)
             hashes = np.insert(words.hashes, words.bounds[1:], _END)
             distinct, tokens, counts = np.unique(hashes, return_inverse=True, return_counts=True)

@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes of text that are hashed at once; a longer text makes a block of its own.
-BLOCK_BYTES = 1 << 21
+BLOCK_BYTES = 1 << 20
 #: Rows of one block; row numbers inside a block fit in 12 bits.
 BLOCK_ROWS = 1 << 12
 
