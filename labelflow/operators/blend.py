@@ -32,8 +32,8 @@ def side_by_side(scores: DataFrame, models: list[str], labels: list[str] = LABEL
             .groupBy("comment_id").pivot("model", models).agg(*aggs))
     renamed = [F.col("comment_id")]
     for m in models:
-        renamed += [F.col(f"{m}_{c}").alias(f"{m}__{c}") for c in labels]
-        renamed.append(F.coalesce(F.col(f"{m}__rows"), F.lit(0)).alias(f"{m}__rows"))
+        renamed += [F.col(f"`{m}_{c}`").alias(f"{m}__{c}") for c in labels]
+        renamed.append(F.coalesce(F.col(f"`{m}__rows`"), F.lit(0)).alias(f"{m}__rows"))
     return wide.select(*renamed)
 
 
@@ -43,7 +43,7 @@ def on_ids(wide: DataFrame, ids: DataFrame, id_col: str = "comment_id") -> DataF
 
 
 def score(m: str, label: str) -> Column:
-    return F.col(f"{m}__{label}")
+    return F.col(f"`{m}__{label}`")
 
 
 def clip(col: Column, eps: float = EPS) -> Column:

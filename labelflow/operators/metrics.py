@@ -95,11 +95,15 @@ def clipped(p: Column, eps: float = EPS) -> Column:
 
 def log_loss(df: DataFrame, group: list[str], score: str = "score", y: str = "y",
              eps: float = EPS) -> DataFrame:
-    """Mean binary cross-entropy per group, scores clipped to [eps, 1 - eps]."""
+    """Mean binary cross-entropy per group, scores clipped to [eps, 1 - eps].
+
+    Rows without a score or label do not count; a group of only such rows has a null loss.
+    """
     p = clipped(F.col(score), eps)
     yy = F.col(y).cast("double")
+    known = F.col(score).isNotNull() & F.col(y).isNotNull()
     loss = -(yy * F.log(p) + (F.lit(1.0) - yy) * F.log(F.lit(1.0) - p))
-    return df.groupBy(*group).agg(F.avg(loss).alias("log_loss"))
+    return df.groupBy(*group).agg(F.avg(F.when(known, loss)).alias("log_loss"))
 
 
 def correct(score: str = "score", y: str = "y", threshold: float = 0.5) -> Column:

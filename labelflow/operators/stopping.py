@@ -8,6 +8,8 @@ no improvement and keeps the best epoch's model, the earliest on ties.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,22 +23,31 @@ def validation_log_loss(model, valid: DataFrame, label: str) -> float:
 
 
 def fit_early_stopped(train: DataFrame, valid: DataFrame, label: str, layers: list[int],
-                      iters_per_epoch: int = 10, max_epochs: int = 30, patience: int = 5,
-                      seed: int = 42, features: str = "features"):
-    """Returns (best model, history [(epoch, validation log loss)])."""
+                      iters_per_epoch: int = 10, patience: int = 5,
+                      least_gain: float = 0.002, seed: int = 42, features: str = "features"):
+    """Returns (best model, history [(epoch, validation log loss)]).
+
+    Training goes on until ``patience`` epochs in a row have not lowered the
+    loss by a share of ``least_gain``; there is no other limit.
+    """
     train = train.withColumn(label, F.col(label).cast("double"))
     valid = valid.withColumn(label, F.col(label).cast("double"))
-    best_model, best_loss, best_epoch = None, None, 0
+    best_model, best_loss = None, None
+    last_gain, gained_loss = 0, float("inf")
     weights = None
     history = []
-    for epoch in range(1, max_epochs + 1):
+    for epoch in count(1):
         est = models.mlp(label, layers, iters_per_epoch, seed, weights, features)
         model = est.fit(train)
         weights = model.weights
         loss = validation_log_loss(model, valid, label)
         history.append((epoch, loss))
+        if loss is None:  # nothing to validate on, so nothing to wait for
+            return model, []
         if best_loss is None or loss < best_loss:
-            best_model, best_loss, best_epoch = model, loss, epoch
-        elif epoch - best_epoch >= patience:
+            best_model, best_loss = model, loss
+        if loss < gained_loss * (1 - least_gain):
+            last_gain, gained_loss = epoch, loss
+        elif epoch - last_gain >= patience:
             break
     return best_model, history

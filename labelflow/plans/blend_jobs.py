@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from labelflow import LABELS
 from labelflow.operators import blend
-from labelflow.session import output_path, write_json_report
+from labelflow.session import output_path, source_output, write_json_report
 from labelflow.sources.corpus import ID, write_csv
 from labelflow.sources.tables import read_table
 
@@ -167,8 +167,8 @@ def load_score_files(spark: SparkSession, data_dir: str) -> DataFrame:
     report = [{"model": r["model"], "out_of_range": int(r["count"])} for r in out_of_range]
     log.info("score files: out-of-range scores %s", report)
     write_json_report(spark, report, "load_score_files", "out_of_range")
-    stale.write.mode("overwrite").parquet(output_path(spark, "load_score_files", "quarantine"))
-    path = output_path(spark, "load_score_files", "scores")
+    stale.write.mode("overwrite").parquet(source_output(spark, "load_score_files", data_dir, "quarantine"))
+    path = source_output(spark, "load_score_files", data_dir, "scores")
     table.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path).select("model", ID, "label", "score")
 

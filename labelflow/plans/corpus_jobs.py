@@ -10,7 +10,7 @@ from labelflow.operators import labels as label_ops
 from labelflow.operators import splits
 from labelflow.plans import sql as _sql
 from labelflow.plans.common import train_clean
-from labelflow.session import output_path, write_json_report
+from labelflow.session import source_output
 from labelflow.sources.corpus import ID, TEXT, split_train_quarantine
 from labelflow.sources.tables import read_table
 
@@ -24,8 +24,8 @@ def load_train_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     raw = read_table(spark, data_dir, "train_comments")
     clean, quarantine = split_train_quarantine(raw)
-    clean_path = output_path(spark, "load_train_corpus", "clean")
-    quarantine_path = output_path(spark, "load_train_corpus", "quarantine")
+    clean_path = source_output(spark, "load_train_corpus", data_dir, "clean")
+    quarantine_path = source_output(spark, "load_train_corpus", data_dir, "quarantine")
     clean.write.mode("overwrite").parquet(clean_path)
     quarantine.write.mode("overwrite").parquet(quarantine_path)
     written = spark.read.parquet(clean_path)
@@ -123,10 +123,9 @@ r AS (SELECT label, comment_id, row_number() OVER (PARTITION BY label, value ORD
              count(*) OVER (PARTITION BY label, value) AS c FROM long)
 SELECT label, comment_id, CAST(floor(q * 3 / c) AS INTEGER) AS fold FROM r"""
 
-LOAD_TRAIN_CORPUS_SQL = f"""WITH good AS (SELECT * FROM train_comments
-                           WHERE {" AND ".join(f"{c} IN (0, 1)" for c in LABELS)}),
-clean AS (SELECT comment_id, any_value(comment_text) AS comment_text,
+LOAD_TRAIN_CORPUS_SQL = f"""WITH clean AS (SELECT comment_id, any_value(comment_text) AS comment_text,
                  {", ".join(f"any_value({c}) AS {c}" for c in LABELS)}
-          FROM (SELECT DISTINCT comment_id, comment_text, {_sql.LABEL_LIST} FROM good)
+          FROM (SELECT DISTINCT comment_id, comment_text, {_sql.LABEL_LIST} FROM train_comments)
           GROUP BY comment_id HAVING count(*) = 1)
-SELECT comment_id, comment_text, {_sql.LABEL_LIST} FROM clean"""
+SELECT comment_id, comment_text, {_sql.LABEL_LIST} FROM clean
+WHERE {" AND ".join(f"{c} IN (0, 1)" for c in LABELS)}"""

@@ -24,7 +24,7 @@ from labelflow.operators import vectors as vec
 from labelflow.operators import vocab
 from labelflow.plans.common import test_distinct, train_clean, with_doc_order, doc_bucket, doc_order
 from labelflow.plans.model_jobs import _long_scores, _report, _submission
-from labelflow.session import materialize, output_path
+from labelflow.session import materialize, source_output
 from labelflow.sources.corpus import ID, TEXT
 from labelflow.sources.tables import read_table
 
@@ -83,8 +83,7 @@ NETWORK_HIDDEN = 16
 
 
 def fold_ensemble_scoring(spark: SparkSession, data_dir: str, k: int = 10, maxlen: int = 500,
-                          exponent: float = 1.4, seed: int = 42, max_epochs: int = 8,
-                          patience: int = 2) -> DataFrame:
+                          exponent: float = 1.4, seed: int = 42, patience: int = 5) -> DataFrame:
     """Ten contiguous-fold networks per label on pooled vectors; geometric mean of folds ^ 1.4.
 
     Tokens are treebank tokens numbered by first appearance over train and
@@ -120,14 +119,15 @@ def fold_ensemble_scoring(spark: SparkSession, data_dir: str, k: int = 10, maxle
         label, f = task
         model, history = stopping.fit_early_stopped(
             train_feat.where(F.col("fold") != f), train_feat.where(F.col("fold") == f), label, layers,
-            max_epochs=max_epochs, patience=patience, seed=seed)
-        model.write().overwrite().save(output_path(spark, job, "models", f"fold={f}", f"label={label}"))
+            patience=patience, seed=seed)
+        model.write().overwrite().save(source_output(spark, job, data_dir, "models", f"fold={f}", f"label={label}"))
         return model, history
 
     fitted = models.per_label(tasks, fit)
     losses = [{"label": label, "fold": f, "epoch": e, "validation_log_loss": loss}
               for (label, f), (_, hist) in fitted.items() for e, loss in hist]
-    _report(spark, spark.createDataFrame(losses), job, "fold_validation_loss")
+    _report(spark, spark.createDataFrame(
+        losses, "label string, fold int, epoch int, validation_log_loss double"), job, "fold_validation_loss")
     per_fold = None
     for f in range(k):
         scored = test_feat
@@ -136,7 +136,7 @@ def fold_ensemble_scoring(spark: SparkSession, data_dir: str, k: int = 10, maxle
         part = scored.select(F.lit(f).alias("fold"), ID, *[
             models.positive_probability(f"_prob_{c}").alias(c) for c in LABELS])
         per_fold = part if per_fold is None else per_fold.unionByName(part)
-    path = output_path(spark, job, "fold_scores")
+    path = source_output(spark, job, data_dir, "fold_scores")
     per_fold.write.mode("overwrite").partitionBy("fold").parquet(path)
     saved = spark.read.parquet(path)
     combined = blend.side_by_side(saved.withColumn("model", F.concat(F.lit("f"), F.col("fold"))),
@@ -147,11 +147,11 @@ def fold_ensemble_scoring(spark: SparkSession, data_dir: str, k: int = 10, maxle
 
 
 def early_stopped_fit(spark: SparkSession, data_dir: str, num_words: int = 30_000, seed: int = 2018,
-                      max_epochs: int = 30, patience: int = 5) -> DataFrame:
+                      patience: int = 5) -> DataFrame:
     """Per label, a network trained epoch by epoch on pooled word vectors of clean train.
 
     Keeps the epoch with the lowest validation log loss (patience 5, the
-    earliest best wins ties).  One row per (label, epoch read) with its
+    earliest best wins ties) and saves its model.  One row per (label, epoch read) with its
     validation loss, the chosen epoch and whether this row is it.
     """
     train = train_clean(spark, data_dir).withColumn("_words", text.split_words(TEXT))
@@ -163,10 +163,12 @@ def early_stopped_fit(spark: SparkSession, data_dir: str, num_words: int = 30_00
     layers = [2 * DIM, NETWORK_HIDDEN, 2]
     fitted = models.per_label(LABELS, lambda label: stopping.fit_early_stopped(
         feat.where(~F.col("is_validation")), feat.where(F.col("is_validation")), label, layers,
-        max_epochs=max_epochs, patience=patience))
+        patience=patience))
     rows = []
-    for label, (_, history) in fitted.items():
-        best = min(history, key=lambda h: (h[1], h[0]))[0]
+    for label, (model, history) in fitted.items():
+        model.write().overwrite().save(
+            source_output(spark, "early_stopped_fit", data_dir, f"label={label}"))
+        best = min(history, key=lambda h: (h[1], h[0]), default=(None,))[0]
         rows += [(label, e, float(loss), best, e == best) for e, loss in history]
     return spark.createDataFrame(
         rows, "label string, epoch int, validation_log_loss double, best_epoch int, is_best boolean")

@@ -16,7 +16,7 @@ from labelflow.plans import sql as _sql
 from labelflow.plans.common import test_distinct, train_clean
 from labelflow.sources.corpus import ID, TEXT
 from labelflow.sources.tables import read_table
-from labelflow.session import output_path
+from labelflow.session import source_output
 
 
 def fill_missing_text(spark: SparkSession, data_dir: str, placeholder: str = "_NAN_") -> DataFrame:
@@ -126,7 +126,7 @@ def back_translation_augment(spark: SparkSession, data_dir: str, write: bool = T
     out = out.select(ID, "pivot", TEXT, "translated", *LABELS)
     if not write:
         return out
-    path = output_path(spark, "back_translation_augment")
+    path = source_output(spark, "back_translation_augment", data_dir)
     out.write.mode("overwrite").partitionBy("pivot").parquet(path)
     written = spark.read.parquet(path)
     return written.select(ID, "pivot", TEXT, "translated", *LABELS)

@@ -13,7 +13,7 @@ from labelflow.operators import vocab
 from labelflow.plans import sql as _sql
 from labelflow.plans.common import split_word_vocab, test_distinct
 from labelflow.plans.vocab_jobs import encoded_test, treebank_vocab
-from labelflow.session import output_path, write_json_report
+from labelflow.session import source_output, write_json_report
 from labelflow.sources.corpus import ID, TEXT
 from labelflow.sources.tables import read_table
 
@@ -32,7 +32,7 @@ def load_word_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     log.info("word vectors: %d rows dropped for a width other than %d", dropped, DIM)
     write_json_report(spark, [{"dropped_wrong_width": int(dropped), "dim": DIM}],
                       "load_word_vectors", "report")
-    path = output_path(spark, "load_word_vectors", "vectors")
+    path = source_output(spark, "load_word_vectors", data_dir, "vectors")
     vec.clean_vectors(raw, DIM).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path).select("word", "vector")
 

@@ -7,7 +7,7 @@ and Spark runs in local mode (tests, a laptop) do we pick a private folder.
 
 from __future__ import annotations
 
-import os
+import hashlib
 import tempfile
 import uuid
 
@@ -49,24 +49,20 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/labelflow-tmp/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str | None:
-    """The local file path behind ``path`` if it is one, else None."""
-    if path.startswith("file:"):
-        return path[5:]
-    if "://" in path:
-        return None
-    return path
+def source_output(spark: SparkSession, job: str, source_dir: str, *parts: str) -> str:
+    """Output folder of one job over one source, so that jobs on other sources leave it alone."""
+    key = hashlib.md5(source_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
+    return output_path(spark, f"{job}-{key}", *parts)
+
 
+def write_json_report(spark: SparkSession, rows, *parts: str, schema=None) -> str:
+    """Write a small report table (a list of dicts) as JSON lines, in place of an older one.
 
-def write_json_report(spark: SparkSession, rows, *parts: str) -> str:
-    """Write a small report table (a list of dicts) as JSON lines."""
+    Columns that may be null in every row need a ``schema``.
+    """
     path = output_path(spark, *parts)
-    if rows:
-        spark.createDataFrame(rows).coalesce(1).write.mode("overwrite").json(path)
-    else:
-        lp = local_path(path)
-        if lp is not None:
-            os.makedirs(lp, exist_ok=True)
+    report = spark.createDataFrame(rows, schema) if rows else spark.range(0)
+    report.coalesce(1).write.mode("overwrite").json(path)
     return path
 
 
@@ -81,6 +77,11 @@ def write_scratch(spark: SparkSession, df, name: str, **options: str) -> str:
     return path
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder)
+
+
 def remove_scratch(spark: SparkSession, path: str) -> None:
     """Delete a folder that `write_scratch` made in this run; others are left alone."""
     if path in _written:

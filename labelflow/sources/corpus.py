@@ -2,9 +2,8 @@
 
 Training files arrive dirty: exact repeated rows, and ids that come back with
 a flipped label or edited text.  The clean training table keeps one row per
-id whose rows all agree, and drops ids whose rows conflict.  Both checks run
-in one aggregation keyed by ``comment_id`` with a map-side combine, so the
-shuffle carries at most two rows per id and partition, whatever the skew.
+id whose rows all agree, and drops ids whose rows conflict.  Conflicts are
+found on row hashes, so only the rows that stay carry their text to a shuffle.
 """
 
 from __future__ import annotations
@@ -20,21 +19,24 @@ ID = "comment_id"
 TEXT = "comment_text"
 
 
-def _row_bounds(train: DataFrame, labels: list[str]) -> DataFrame:
-    row = F.struct(F.col(TEXT), *[F.col(c) for c in labels])
-    return train.groupBy(ID).agg(
-        F.min(row).alias("_lo"), F.max(row).alias("_hi"), F.count(F.lit(1)).alias("_rows"))
+def conflicting_ids(train: DataFrame, labels: list[str] = LABELS) -> DataFrame:
+    """Ids with more than one distinct row, found by two hashes per row."""
+    values = [F.coalesce(F.col(TEXT), F.lit("")), F.col(TEXT).isNull(),
+              *[F.coalesce(F.col(c).cast("string"), F.lit("null")) for c in labels]]
+    hashes = train.select(ID, F.xxhash64(*values).alias("_a"), F.hash(*values).alias("_b"))
+    return (hashes.groupBy(ID).agg(*[f(c).alias(f"{f.__name__}{c}") for f in (F.min, F.max)
+                                     for c in ("_a", "_b")])
+            .where("min_a <> max_a or min_b <> max_b").select(ID))
 
 
 def clean_train(train: DataFrame, labels: list[str] = LABELS) -> DataFrame:
     """Distinct rows of ``train`` minus every id that has more than one distinct row.
 
-    An id has exactly one distinct row when the smallest and the largest of
-    its rows (compared as structs, nulls included) are the same row.
+    Only hashes are compared to find the few conflicting ids; texts are
+    shuffled once, to drop repeated rows.
     """
-    bounds = _row_bounds(train, labels)
-    return (bounds.where(F.col("_lo").eqNullSafe(F.col("_hi")))
-            .select(ID, *[F.col(f"_lo.{c}").alias(c) for c in [TEXT, *labels]]))
+    rows = train.select(ID, TEXT, *labels)
+    return rows.join(conflicting_ids(train, labels), ID, "left_anti").distinct()
 
 
 def distinct_test(test: DataFrame) -> DataFrame:
@@ -46,8 +48,8 @@ def split_train_quarantine(train: DataFrame, labels: list[str] = LABELS):
     """Clean training rows and the quarantined rows with a reason.
 
     Returns ``(clean, quarantine)``.  A row is bad when a label is not 0 or 1;
-    an id is conflicting when its good rows are not all identical.  The
-    per-id bounds are written once (see ``session.materialize``).
+    an id is conflicting when its rows, bad ones included, are not all
+    identical.  The conflicting ids are written once (see ``session.materialize``).
     """
     bad_label = F.lit(False)
     for c in labels:
@@ -56,13 +58,9 @@ def split_train_quarantine(train: DataFrame, labels: list[str] = LABELS):
     bad_rows = (flagged.where("_bad").drop("_bad")
                 .withColumn("reason", F.lit("label outside {0, 1}")))
     good = flagged.where(~F.col("_bad")).drop("_bad")
-    # The per-id bounds are one shuffle of the whole table; both outputs read
-    # them, so they are written once under the checkpoint folder.
-    bounds = materialize(train.sparkSession, _row_bounds(good, labels), "row-bounds")
-    clean = (bounds.where(F.col("_lo").eqNullSafe(F.col("_hi")))
-             .select(ID, *[F.col(f"_lo.{c}").alias(c) for c in [TEXT, *labels]]))
-    conflicting_ids = bounds.where(~F.col("_lo").eqNullSafe(F.col("_hi"))).select(ID)
-    conflicting = (good.join(conflicting_ids, ID, "left_semi")
+    conflicts = materialize(train.sparkSession, conflicting_ids(train, labels), "conflicts")
+    clean = good.select(ID, TEXT, *labels).join(conflicts, ID, "left_anti").distinct()
+    conflicting = (good.join(conflicts, ID, "left_semi")
                    .withColumn("reason", F.lit("id has conflicting rows")))
     return clean, bad_rows.unionByName(conflicting)
 
@@ -110,7 +108,8 @@ def read_corpus_csv(spark: SparkSession, path: str, labels: list[str] | None = L
     for k, v in CSV_OPTIONS.items():
         if v is not None:
             reader = reader.option(k, v)
-    df = reader.csv(path)
+    # Stands for a field with nothing in it, so that a quoted empty text stays empty.
+    df = reader.option("nullValue", "\0").csv(path)
     return df.repartition(partitions) if partitions else df
 
 
@@ -120,4 +119,5 @@ def write_csv(df: DataFrame, path: str) -> None:
     for k, v in CSV_OPTIONS.items():
         if v is not None and k != "multiLine":
             writer = writer.option(k, v)
-    writer.option("quoteAll", "false").csv(path)
+    # An empty text is written as "" and a null as nothing, so both come back.
+    writer.option("emptyValue", '""').option("quoteAll", "false").csv(path)

@@ -15,15 +15,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def read_vector_text(spark: SparkSession, path: str) -> DataFrame:
+def read_vector_text(spark: SparkSession, path: str, dim: int | None = None) -> DataFrame:
     """(word, vector array<float>) per non-empty line of the text files at ``path``.
 
-    The word is everything before the first space, kept as written (case
-    matters); the values are the space-separated numbers after it, with
-    trailing spaces ignored.
+    The last ``dim`` fields of a line are its values and everything before them
+    is the word, kept as written (case and inner spaces matter).  Lines with
+    fewer fields, and all lines without a ``dim``, have one field as the word.
+    Trailing spaces are ignored; a field that is no number becomes null.
     """
     lines = spark.read.text(path).select(F.rtrim(F.col("value")).alias("_line"))
     parts = lines.where(F.length("_line") > 0).select(F.split("_line", " ").alias("_p"))
+    fields = F.greatest(F.lit(1), F.size("_p") - F.lit(dim)) if dim else F.lit(1)
     return parts.select(
-        F.col("_p")[0].alias("word"),
-        F.transform(F.slice("_p", 2, F.size("_p")), lambda v: v.cast("float")).alias("vector"))
+        F.array_join(F.slice("_p", F.lit(1), fields), " ").alias("word"),
+        F.transform(F.slice("_p", fields + 1, F.size("_p")), lambda v: v.try_cast("float"))
+        .alias("vector"))

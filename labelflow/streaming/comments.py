@@ -25,7 +25,7 @@ from labelflow import LABELS
 from labelflow.functions.stopwords import ENGLISH_STOP_WORDS
 from labelflow.functions.text import WORD_CHAR
 from labelflow.operators import models
-from labelflow.session import output_path
+from labelflow.session import output_path, path_exists
 from labelflow.sources.corpus import ID, TEXT, clean_train
 from labelflow.sources.tables import SCHEMAS, read_table
 
@@ -130,10 +130,13 @@ def run_scoring(spark: SparkSession, model: PipelineModel, source_dir: str, fold
 
 
 def stream_score_comments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Arriving test comments scored once each by a model fitted beforehand on clean train."""
+    """Arriving test comments scored once each by a model fitted on clean train in the first run."""
     folder = stream_folder(spark, "stream_score_comments", data_dir)
-    model = fit_scoring_model(spark, clean_train(read_table(spark, data_dir, "train_comments")),
-                              f"{folder}/model")
+    path = f"{folder}/model"
+    if path_exists(spark, path):
+        model = PipelineModel.load(path)
+    else:
+        model = fit_scoring_model(spark, clean_train(read_table(spark, data_dir, "train_comments")), path)
     table = run_scoring(spark, model, data_dir, folder)
     return spark.read.parquet(table).select(ID, *LABELS)
 
