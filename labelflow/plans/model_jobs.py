@@ -124,7 +124,7 @@ def fit_logistic_coefficients(spark: SparkSession, data_dir: str, terms: int = 2
     train = _texts(train_clean(spark, data_dir), " ")
     view = StackedTfidf(train.select("_text"), WordBlock(terms, 1, stop_words=False), None)
     train_vec = view.vectors(spark, train, [ID, *LABELS], "coef-train")
-    fitted = models.fit_logistic(train_vec, LABELS, c=1.0, tol=1e-10)
+    fitted = models.fit_logistic(train_vec, LABELS, c=1.0, max_iter=10_000, tol=1e-10)
     terms_by_index = view.word_terms.select("term", "term_index")
     rows = []
     for label, model in fitted.items():
