@@ -271,7 +271,7 @@ def _wanted_slots(spark: SparkSession, nodes: DataFrame) -> np.ndarray:
              .groupBy(F.bitmap_bucket_number("slot").alias("bucket"))
              .agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits")))
     wanted = np.zeros((SLOTS >> 15, 1 << 12), np.uint8)
-    for bucket, bits in parts.toLocalIterator():
+    for bucket, bits in parts.collect():  # at most 2,048 rows of 4 KB
         wanted[bucket - 1] = np.frombuffer(bits, np.uint8)
     return wanted.ravel()
 
