@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from labelflow import LABELS
 
 EPS = 1e-12
-MAX_MODELS = 1_000
 
 
 def model_means(scores: DataFrame, models: list[str] | None = None,
@@ -101,52 +100,42 @@ def unpivot_scores(scores: DataFrame, labels: list[str] = LABELS) -> DataFrame:
     return scores.unpivot(["model", "comment_id"], labels, "label", "score")
 
 
-def distinct_models(scores: DataFrame, limit: int = MAX_MODELS) -> list[str]:
-    """The model names present, behind a bound on their number (a registry, not data)."""
-    rows = scores.select("model").distinct().limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"more than {limit} models in one score table")
-    return sorted(r["model"] for r in rows)
+def _pairs(rows: DataFrame, members: str) -> DataFrame:
+    """Every two members ``a`` and ``b`` of each row's array, ``a`` the earlier one."""
+    firsts = rows.select(members, F.posexplode(members).alias("_i", "a"))
+    return firsts.select("a", F.explode(
+        F.slice(members, F.col("_i") + 2, F.size(members))).alias("b"))
 
 
 def score_correlation(scores: DataFrame, labels: list[str] = LABELS) -> DataFrame:
     """Pearson correlation of every model pair per label over comments both scored.
 
-    The models are pivoted side by side per comment (one shuffle), each
-    comment's row is split into one row per label with a column per model,
-    and every pair's moments are plain aggregates grouped by label: one pass,
-    no row pairs formed.  Null when fewer than two comments or either side
-    is constant.
+    Each comment lists its models' scores; every two of them count towards their
+    pair's moments, which are added up before the shuffle.  Null when fewer than
+    two comments have both or either side is constant.
     """
-    models = distinct_models(scores)
-    if len(models) < 2:
-        return scores.sparkSession.createDataFrame(
-            [], "label string, model_a string, model_b string, correlation double, rows bigint")
-    wide = side_by_side(scores, models, labels)
-    cols = [f"_m{i}" for i in range(len(models))]
-    per_label = F.array(*[F.struct(F.lit(label).alias("label"), *[
-        F.col(f"`{m}__{label}`").alias(c) for m, c in zip(models, cols)]) for label in labels])
-    by_label = wide.select(F.explode(per_label).alias("_r")).select("_r.*")
-    aggs, rows = [], []
-    for i, a in enumerate(models):
-        for j in range(i + 1, len(models)):
-            x, y = cols[i], cols[j]
-            both = f"({x} IS NOT NULL AND {y} IS NOT NULL)"
-            k = len(rows)
-            aggs += [f"covar_pop(CASE WHEN {both} THEN {x} END, CASE WHEN {both} THEN {y} END) AS c{k}",
-                     f"stddev_pop(CASE WHEN {both} THEN {x} END) AS sx{k}",
-                     f"stddev_pop(CASE WHEN {both} THEN {y} END) AS sy{k}",
-                     f"count(CASE WHEN {both} THEN 1 END) AS n{k}"]
-            rows.append(
-                f"named_struct('label', label, 'model_a', {_sql_str(a)}, 'model_b', {_sql_str(models[j])}, "
-                f"'correlation', CASE WHEN n{k} >= 2 THEN try_divide(c{k}, sx{k} * sy{k}) END, "
-                f"'rows', CAST(n{k} AS BIGINT))")
-    moments = by_label.groupBy("label").agg(*[F.expr(a) for a in aggs])
-    return moments.selectExpr(f"inline(array({', '.join(rows)}))")
-
-
-def _sql_str(value: str) -> str:
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    listed = model_means(scores, labels=labels).groupBy("comment_id").agg(
+        F.array_sort(F.collect_list(F.struct("model", *labels))).alias("_models"))
+    aggs = []
+    for i, c in enumerate(labels):
+        x, y = F.col(f"a.{c}"), F.col(f"b.{c}")
+        both = x.isNotNull() & y.isNotNull()
+        x, y = F.when(both, x), F.when(both, y)
+        aggs += [F.covar_pop(x, y).alias(f"c{i}"), F.stddev_pop(x).alias(f"x{i}"),
+                 F.stddev_pop(y).alias(f"y{i}"), F.count(x).alias(f"n{i}")]
+    moments = _pairs(listed, "_models").groupBy(
+        F.col("a.model").alias("model_a"), F.col("b.model").alias("model_b")).agg(*aggs)
+    models = scores.select("model").distinct().agg(
+        F.array_sort(F.collect_list("model")).alias("_models"))
+    every = _pairs(models, "_models").select(F.col("a").alias("model_a"), F.col("b").alias("model_b"))
+    per_label = F.array(*[F.struct(
+        F.lit(c).alias("label"),
+        F.when(F.col(f"n{i}") >= 2, F.try_divide(F.col(f"c{i}"), F.col(f"x{i}") * F.col(f"y{i}")))
+        .alias("correlation"), F.coalesce(f"n{i}", F.lit(0)).cast("bigint").alias("rows"))
+        for i, c in enumerate(labels)])
+    return (every.join(moments, ["model_a", "model_b"], "left")
+            .select("model_a", "model_b", F.inline(per_label))
+            .select("label", "model_a", "model_b", "correlation", "rows"))
 
 
 def score_file_audit(scores: DataFrame, test_ids: DataFrame, labels: list[str] = LABELS) -> DataFrame:

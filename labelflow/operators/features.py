@@ -21,7 +21,8 @@ from pyspark.sql import types as T
 from pyspark.ml.linalg import VectorUDT
 
 from labelflow.operators.partitioning import spread_by
-from labelflow.session import scratch_path
+from labelflow.operators.ranking import most_frequent
+from labelflow.session import materialize, scratch_path
 
 
 def _c(col) -> Column:
@@ -31,13 +32,14 @@ def _c(col) -> Column:
 def term_stats(docs: DataFrame, tokens) -> DataFrame:
     """(term, total, df): corpus count and document frequency of every term.
 
-    Every row of ``docs`` is one document.  Rows get a key at the scan
-    (stable on recompute, as file splits are) and are hashed on it before
-    tokenizing, so the expansion runs on every core; the per-document count
-    then needs no shuffle, and only (term, partial sums) rows cross the
+    Every row of ``docs`` is one document.  Rows get a key, which is written
+    with them so that a retried task sees the same one, and are hashed on it
+    before tokenizing, so the expansion runs on every core; the per-document
+    count then needs no shuffle, and only (term, partial sums) rows cross the
     network.
     """
-    keyed = spread_by(docs.withColumn("_doc", F.monotonically_increasing_id()), "_doc")
+    keyed = spread_by(materialize(docs.sparkSession, docs.withColumn(
+        "_doc", F.monotonically_increasing_id()), "keyed-texts"), "_doc")
     exploded = keyed.select("_doc", F.explode(_c(tokens)).alias("term"))
     per_doc = exploded.groupBy("_doc", "term").agg(F.count(F.lit(1)).alias("_n"))
     return per_doc.groupBy("term").agg(F.sum("_n").cast("bigint").alias("total"),
@@ -56,8 +58,8 @@ def fit_terms(docs: DataFrame, tokens, max_features: int) -> DataFrame:
     term order.  Every row of ``docs`` is a document, empty ones included.
     """
     n_docs = docs.count()
-    stats = term_stats(docs, tokens)
-    top = stats.orderBy(F.desc("total"), F.asc("term")).limit(max_features)
+    stats = materialize(docs.sparkSession, term_stats(docs, tokens), "term-counts")
+    top = most_frequent(stats, max_features, ["term"], "total")
     return top.select(
         "term",
         (F.row_number().over(Window.orderBy("term")) - 1).cast("int").alias("term_index"),

@@ -56,6 +56,23 @@ def with_positions(df: DataFrame, order_by: list[Column], bucket: Column,
     return out.drop("_bucket", "_bucket_rows", "_offset", "_group_rows")
 
 
+def most_frequent(counts: DataFrame, k: int, ties: list[str], count: str = "count") -> DataFrame:
+    """The ``k`` rows of largest ``count``; rows of the last count that fits are taken by ``ties``.
+
+    The number of rows per count, a short table, tells which counts fit.  So only
+    rows that tie at the last one are sorted, however many partitions there are.
+    ``counts`` is read several times and should be a written table.
+    """
+    larger = Window.orderBy(F.desc(count)).rowsBetween(Window.unboundedPreceding, -1)
+    last = (counts.groupBy(count).agg(F.count(F.lit(1)).alias("_rows"))
+            .withColumn("_larger", F.coalesce(F.sum("_rows").over(larger), F.lit(0)))
+            .where(F.col("_larger") < k).orderBy(count).first())
+    if last is None:
+        return counts.limit(0)
+    tied = counts.where(F.col(count) == last[count]).orderBy(*ties).limit(k - last["_larger"])
+    return counts.where(F.col(count) > last[count]).unionByName(tied)
+
+
 def range_positions(df: DataFrame, order_by: list[str], partition_by: list[str] | None = None,
                     position: str = "position", group_size: str | None = None,
                     partitions: int | None = None) -> DataFrame:

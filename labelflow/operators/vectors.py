@@ -140,14 +140,9 @@ def pool_vectors(seqs: DataFrame, id_col: str, ids: str, matrix: DataFrame, dim:
     keep = F.col("_vec").isNotNull()
     if skip_ids:
         keep = keep & ~F.col("_id").isin(*skip_ids)
-    grouped = joined.groupBy(id_col).agg(F.collect_list(F.when(keep, F.col("_vec"))).alias("_vs"))
-    n = F.size("_vs")
-    idx = F.sequence(F.lit(1), F.lit(dim))
-    means = F.transform(idx, lambda i: F.aggregate(
-        "_vs", F.lit(0.0), lambda acc, v: acc + F.element_at(v, i).cast("double")) / n)
-    maxes = F.transform(idx, lambda i: F.aggregate(
-        "_vs", F.lit(None).cast("double"),
-        lambda acc, v: F.greatest(acc, F.element_at(v, i).cast("double"))))
-    pooled = F.when(n > 0, F.concat(means, maxes)).otherwise(
-        F.array_repeat(F.lit(0.0), 2 * dim))
-    return grouped.select(id_col, pooled.alias(out))
+    values = [F.when(keep, F.get("_vec", F.lit(i)).cast("double")) for i in range(dim)]
+    grouped = joined.groupBy(id_col).agg(
+        *[F.avg(v).alias(f"_mean{i}") for i, v in enumerate(values)],
+        *[F.max(v).alias(f"_max{i}") for i, v in enumerate(values)])
+    return grouped.select(id_col, F.array(*[
+        F.coalesce(f"_{kind}{i}", F.lit(0.0)) for kind in ("mean", "max") for i in range(dim)]).alias(out))

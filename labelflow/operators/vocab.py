@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from labelflow.operators.ranking import with_positions
+from labelflow.operators.ranking import most_frequent, with_positions
+from labelflow.session import materialize
 
 
 def _c(col) -> Column:
@@ -57,15 +58,21 @@ def frequency_vocab(docs: DataFrame, tokens, doc_order: Column, num_words: int)
     """Ids from 1 by falling count; ties go to the word seen first.
 
     ``doc_order`` orders the documents (any orderable Column); within a
-    document, token position breaks ties.  Only ids 1..num_words are kept:
-    the cap is a top-k, planned as a per-partition top-k and one merge.
+    document, token position breaks ties.  Only ids 1..num_words are kept.
+    Words are counted first; first appearances are looked up only for words
+    that share their count with another one, which leaves out the frequent ones.
     """
-    exploded = docs.select(doc_order.alias("_doc"), F.posexplode(_c(tokens)).alias("_pos", "word"))
-    stats = exploded.groupBy("word").agg(
-        F.count(F.lit(1)).alias("count"), F.min(F.struct("_doc", "_pos")).alias("_first"))
+    spark = docs.sparkSession
+    counts = materialize(spark, docs.select(F.explode(_c(tokens)).alias("word")).groupBy("word").agg(
+        F.count(F.lit(1)).alias("count")), "word-counts")
+    shared = counts.groupBy("count").agg(F.count(F.lit(1)).alias("_words")).where("_words > 1")
+    tied = counts.join(shared, "count", "left_semi").select("word")
+    firsts = (docs.select(doc_order.alias("_doc"), F.posexplode(_c(tokens)).alias("_pos", "word"))
+              .join(tied, "word", "left_semi")
+              .groupBy("word").agg(F.min(F.struct("_doc", "_pos")).alias("_first")))
+    stats = materialize(spark, counts.join(firsts, "word", "left"), "word-ranks")
     order = [F.desc("count"), F.asc("_first")]
-    top = stats.orderBy(*order).limit(num_words)
-    return top.select(
+    return most_frequent(stats, num_words, ["_first"]).select(
         F.row_number().over(Window.orderBy(*order)).cast("int").alias("token_id"),
         "word", F.col("count").cast("bigint").alias("count"))
 

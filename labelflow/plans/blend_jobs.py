@@ -159,9 +159,8 @@ def load_score_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     long = blend.unpivot_scores(_scores(spark, data_dir))
     test_ids = _test_ids(spark, data_dir)
-    kept = long.join(test_ids, ID, "left_semi")
     stale = long.join(test_ids, ID, "left_anti").withColumn("reason", F.lit("id not in test set"))
-    table = kept.groupBy("model", ID, "label").agg(F.avg("score").alias("score"))
+    table = blend.unpivot_scores(blend.model_means(_scores(spark, data_dir).join(test_ids, ID, "left_semi")))
     out_of_range = (long.where((F.col("score") < 0) | (F.col("score") > 1))
                     .groupBy("model").count().collect())
     report = [{"model": r["model"], "out_of_range": int(r["count"])} for r in out_of_range]

@@ -41,20 +41,22 @@ def with_doc_order(docs: DataFrame) -> DataFrame:
     """Adds ``_text_rank``: the rank of a text among the distinct texts sharing (part, id).
 
     Document order is (part, id, text with null first); carrying this small
-    rank instead of the text keeps the order key cheap to shuffle.  Copies
-    are collapsed before ranking by a map-side aggregation keyed by a digest
-    of the text, so an id delivered a great many times ranks its few
-    distinct texts, not every copy.  The rank returns to the rows through a
-    join on (part, id, digest), which adaptive execution splits when one id
-    holds a large share of the rows.
+    rank instead of the text keeps the order key cheap to shuffle.  Hashes
+    find the few ids that have several texts; only those texts are ranked,
+    each distinct one once.
     """
     digest = F.when(F.col(TEXT).isNull(), F.lit("")).otherwise(
         F.md5(F.concat(F.lit("t"), F.col(TEXT))))
     keyed = docs.withColumn("_digest", digest)
-    texts = keyed.groupBy("part", ID, "_digest").agg(F.first(TEXT).alias("_t"))
+    several = (docs.select("part", ID, F.xxhash64(TEXT, F.col(TEXT).isNull()).alias("_hash"))
+               .groupBy("part", ID).agg(F.min("_hash").alias("_a"), F.max("_hash").alias("_b"))
+               .where("_a <> _b"))
+    texts = (keyed.join(several, ["part", ID], "left_semi")
+             .groupBy("part", ID, "_digest").agg(F.first(TEXT).alias("_t")))
     w = Window.partitionBy("part", ID).orderBy(F.col("_t").asc_nulls_first())
     ranks = texts.select("part", ID, "_digest", F.dense_rank().over(w).alias("_text_rank"))
-    return keyed.join(ranks, ["part", ID, "_digest"]).drop("_digest")
+    return (keyed.join(ranks, ["part", ID, "_digest"], "left").drop("_digest")
+            .withColumn("_text_rank", F.coalesce("_text_rank", F.lit(1))))
 
 
 def doc_order() -> Column:

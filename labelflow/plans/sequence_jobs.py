@@ -42,8 +42,9 @@ def _docs(train: DataFrame, test: DataFrame | None) -> DataFrame:
 def _pooled(df: DataFrame, words: DataFrame, matrix: DataFrame, maxlen: int | None) -> DataFrame:
     seqs = vocab.encode_tokens(df, ID, "_words", words, max_id=words.count() + 1)
     if maxlen:
-        seqs = seqs.select(ID, vocab.pad_left("ids", maxlen).alias("ids"))
-    return vec.pool_vectors(seqs, ID, "ids", matrix, DIM, skip_ids=[0]).select(
+        first = F.greatest(F.size("ids") - maxlen, F.lit(0)) + 1
+        seqs = seqs.select(ID, F.slice("ids", first, F.lit(maxlen)).alias("ids"))
+    return vec.pool_vectors(seqs, ID, "ids", matrix, DIM).select(
         ID, array_to_vector("features").alias("features"))
 
 
@@ -88,7 +89,7 @@ def fold_ensemble_scoring(spark: SparkSession, data_dir: str, k: int = 10, maxle
 
     Tokens are treebank tokens numbered by first appearance over train and
     test; vectors are pruned to corpus words plus an unknown (zeros) and an
-    end (-1) row; sequences keep the first 500 ids, padded with the end id.
+    end (-1) row; sequences keep the first 500 ids.
     Each fold's network stops early on its held-out fold; every fold's
     model and test scores are saved, partitioned by fold.
     """
@@ -105,9 +106,8 @@ def fold_ensemble_scoring(spark: SparkSession, data_dir: str, k: int = 10, maxle
     def pooled(df):
         seqs = vocab.encode_tokens(df, ID, "_words", pruned, word="token", token_id="row_id",
                                    unknown_id=F.lit(m).cast("bigint"), bounded_vocab=False)
-        seqs = seqs.select(ID, vocab.pad_right(F.col("ids").cast("array<bigint>"), maxlen, m + 1).alias("ids"))
-        return vec.pool_vectors(seqs, ID, "ids", matrix, DIM, key="row_id", skip_ids=[m + 1],
-                                bounded=False).select(ID, array_to_vector("features").alias("features"))
+        seqs = seqs.select(ID, F.slice(F.col("ids").cast("array<bigint>"), 1, maxlen).alias("ids"))
+        return vec.pool_vectors(seqs, ID, "ids", matrix, DIM, key="row_id", bounded=False).select(ID, array_to_vector("features").alias("features"))
 
     folds = splits.contiguous_folds(train.select(ID), ID, k)
     train_feat = materialize(spark, pooled(train).join(train.select(ID, *LABELS), ID).join(folds, ID), "fold-train")
@@ -202,12 +202,10 @@ def score_sequences_batch(spark: SparkSession, data_dir: str, num_words: int = 3
         w, b = weights, bias
 
         def predict(ids: np.ndarray) -> np.ndarray:
-            ids = ids.astype(np.int64)
-            present = np.zeros((ids.shape[0], w.shape[0]), dtype=np.float64)
-            rows = np.repeat(np.arange(ids.shape[0]), ids.shape[1])
-            present[rows, ids.ravel()] = 1.0
-            present[:, 0] = 0.0
-            logits = present @ w + b
+            ids = np.sort(ids.astype(np.int64), axis=1)
+            counts = ids != 0  # padding and repeats of a word do not count
+            counts[:, 1:] &= np.diff(ids) != 0
+            logits = np.einsum("rik,ri->rk", w[ids], counts.astype(float)) + b
             return 1.0 / (1.0 + np.exp(-logits))
         return predict
 
