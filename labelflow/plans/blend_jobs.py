@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labelflow import LABELS
@@ -33,6 +33,43 @@ RESCALED_WEIGHTS = {"boosted_tfidf": 0.15, "gru_pool_a": 0.4, "linear_tfidf": 0.
 FOLD_LIKE_MEMBERS = ["gru_pool_a", "gru_pool_b", "gru_pool_slang"]
 
 
+#: Models of the plain and of the two-stage blend, and the latter's weight of its base.
+GEOMETRIC_MODELS = ["gru_pool_a", "cnn_lstm_a"]
+TWO_STAGE_MODELS, TWO_STAGE_WEIGHT = ["gru_folds", "linear_tfidf"], 0.8
+
+
+def rescaled(weights: dict[str, float], label: str) -> Column:
+    """Weighted sum of scores that are rescaled by each model's bounds, columns ``lo_``, ``hi_``."""
+    return sum((F.lit(float(w)) * blend.rescale(
+        blend.score(m, label), F.col(f"lo_{m}_{label}"), F.col(f"hi_{m}_{label}"))
+        for m, w in weights.items()), F.lit(0.0))
+
+
+def with_bounds(wide: DataFrame, models: list[str]) -> DataFrame:
+    """Adds the lowest and highest score of each model and label over all rows of ``wide``."""
+    bounds = wide.agg(*[f(blend.score(m, c)).alias(f"{name}_{m}_{c}") for m in models for c in LABELS
+                        for f, name in ((F.min, "lo"), (F.max, "hi"))]).first()
+    return wide.select("*", *[F.lit(v).cast("double").alias(k) for k, v in bounds.asDict().items()])
+
+
+def anchored(label: str) -> Column:
+    a = blend.clip(blend.weighted_mean(NINE_TERM_WEIGHTS, label))
+    return F.sqrt(a * blend.clip(blend.score(ANCHOR_MODEL, label)))
+
+
+def geometric(a: str, b: str, label: str) -> Column:
+    return F.sqrt(blend.score(a, label) * blend.score(b, label))
+
+
+def fold_like(exponent: float, label: str) -> Column:
+    return F.pow(blend.geometric_mean(FOLD_LIKE_MEMBERS, label), F.lit(exponent))
+
+
+def two_stage(base: str, other: str, w: float, label: str) -> Column:
+    a, b = (blend.clip(blend.score(m, label)) for m in (base, other))
+    return blend.clip(F.sqrt(a * blend.clip(F.lit(w) * a + F.lit(1.0 - w) * b)))
+
+
 def _scores(spark, data_dir):
     return read_table(spark, data_dir, "model_scores")
 
@@ -56,41 +93,27 @@ def weighted_blend(spark: SparkSession, data_dir: str, weights: dict | None = No
 def rescaled_blend(spark: SparkSession, data_dir: str, weights: dict | None = None) -> DataFrame:
     """Each model rescaled to [0, 1] over its test scores, then a fixed-weight sum."""
     weights = weights or RESCALED_WEIGHTS
-    wide = _on_test(spark, data_dir, list(weights))
-    bound_aggs = []
-    for m in weights:
-        for c in LABELS:
-            bound_aggs += [F.min(blend.score(m, c)).alias(f"lo_{m}_{c}"), F.max(blend.score(m, c)).alias(f"hi_{m}_{c}")]
-    bounds = wide.agg(*bound_aggs).first()
-    rescaled = wide.select(ID, *[
-        blend.rescale(blend.score(m, c), F.lit(bounds[f"lo_{m}_{c}"]).cast("double"),
-                      F.lit(bounds[f"hi_{m}_{c}"]).cast("double")).alias(f"{m}__{c}")
-        for m in weights for c in LABELS])
-    return rescaled.select(ID, *[blend.weighted_mean(weights, c, normalise=False).alias(c) for c in LABELS])
+    wide = with_bounds(_on_test(spark, data_dir, list(weights)), list(weights))
+    return wide.select(ID, *[rescaled(weights, c).alias(c) for c in LABELS])
 
 
 def anchored_geometric_blend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nine-term weighted mean, then the geometric mean with the anchor model, clipped."""
     wide = _on_test(spark, data_dir, [*NINE_TERM_WEIGHTS, ANCHOR_MODEL])
-    out = []
-    for c in LABELS:
-        a = blend.clip(blend.weighted_mean(NINE_TERM_WEIGHTS, c))
-        b = blend.clip(blend.score(ANCHOR_MODEL, c))
-        out.append(F.sqrt(a * b).alias(c))
-    return wide.select(ID, *out)
+    return wide.select(ID, *[anchored(c).alias(c) for c in LABELS])
 
 
-def geometric_blend(spark: SparkSession, data_dir: str, a: str = "gru_pool_a", b: str = "cnn_lstm_a") -> DataFrame:
+def geometric_blend(spark: SparkSession, data_dir: str, a: str = GEOMETRIC_MODELS[0],
+                    b: str = GEOMETRIC_MODELS[1]) -> DataFrame:
     """sqrt(a * b) per test comment and label."""
     wide = _on_test(spark, data_dir, [a, b])
-    return wide.select(ID, *[F.sqrt(blend.score(a, c) * blend.score(b, c)).alias(c) for c in LABELS])
+    return wide.select(ID, *[geometric(a, b, c).alias(c) for c in LABELS])
 
 
 def fold_geometric_power(spark: SparkSession, data_dir: str, exponent: float = 1.4) -> DataFrame:
     """Geometric mean of the members, raised to 1.4."""
     wide = _on_test(spark, data_dir, FOLD_LIKE_MEMBERS)
-    return wide.select(ID, *[F.pow(blend.geometric_mean(FOLD_LIKE_MEMBERS, c), F.lit(exponent)).alias(c)
-                             for c in LABELS])
+    return wide.select(ID, *[fold_like(exponent, c).alias(c) for c in LABELS])
 
 
 def _base_rows(spark, data_dir, models):
@@ -105,17 +128,11 @@ def join_scores(spark: SparkSession, data_dir: str, base: str = "gru_folds", oth
                        *[blend.score(other, c).alias(c + "_") for c in LABELS])
 
 
-def two_stage_blend(spark: SparkSession, data_dir: str, base: str = "gru_folds",
-                    other: str = "linear_tfidf", w: float = 0.8) -> DataFrame:
+def two_stage_blend(spark: SparkSession, data_dir: str, base: str = TWO_STAGE_MODELS[0],
+                    other: str = TWO_STAGE_MODELS[1], w: float = TWO_STAGE_WEIGHT) -> DataFrame:
     """sqrt(a * clip(w a + (1 - w) b)), every input and step clipped."""
     wide = _base_rows(spark, data_dir, [base, other])
-    out = []
-    for c in LABELS:
-        a = blend.clip(blend.score(base, c))
-        b = blend.clip(blend.score(other, c))
-        m = blend.clip(F.lit(w) * a + F.lit(1.0 - w) * b)
-        out.append(blend.clip(F.sqrt(a * m)).alias(c))
-    return wide.select(ID, *out)
+    return wide.select(ID, *[two_stage(base, other, w, c).alias(c) for c in LABELS])
 
 
 def power_scores(spark: SparkSession, data_dir: str, model: str = "gru_folds", exponent: float = 1.4) -> DataFrame:

@@ -27,6 +27,9 @@ SCHEMAS: dict[str, T.StructType] = {
     "model_scores": T.StructType(
         [T.StructField("model", T.StringType(), True),
          T.StructField("comment_id", T.StringType(), True), *_labels(T.DoubleType())]),
+    "train_scores": T.StructType(
+        [T.StructField("model", T.StringType(), True),
+         T.StructField("comment_id", T.StringType(), True), *_labels(T.DoubleType())]),
     "word_vectors": T.StructType(
         [T.StructField("word", T.StringType(), True),
          T.StructField("vector", T.ArrayType(T.FloatType(), True), True)]),
