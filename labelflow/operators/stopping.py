@@ -23,17 +23,16 @@ def validation_log_loss(model, valid: DataFrame, label: str) -> float:
 
 
 def fit_early_stopped(train: DataFrame, valid: DataFrame, label: str, layers: list[int],
-                      iters_per_epoch: int = 10, patience: int = 5,
-                      least_gain: float = 0.002, seed: int = 42, features: str = "features"):
+                      iters_per_epoch: int = 10, patience: int = 5, seed: int = 42,
+                      features: str = "features"):
     """Returns (best model, history [(epoch, validation log loss)]).
 
-    Training goes on until ``patience`` epochs in a row have not lowered the
-    loss by a share of ``least_gain``; there is no other limit.
+    Training goes on until ``patience`` epochs in a row have had no loss below
+    the lowest so far, however small the gain; there is no other limit.
     """
     train = train.withColumn(label, F.col(label).cast("double"))
     valid = valid.withColumn(label, F.col(label).cast("double"))
-    best_model, best_loss = None, None
-    last_gain, gained_loss = 0, float("inf")
+    best_model, best_epoch, best_loss = None, 0, None
     weights = None
     history = []
     for epoch in count(1):
@@ -45,9 +44,7 @@ def fit_early_stopped(train: DataFrame, valid: DataFrame, label: str, layers: li
         if loss is None:  # nothing to validate on, so nothing to wait for
             return model, []
         if best_loss is None or loss < best_loss:
-            best_model, best_loss = model, loss
-        if loss < gained_loss * (1 - least_gain):
-            last_gain, gained_loss = epoch, loss
-        elif epoch - last_gain >= patience:
+            best_model, best_epoch, best_loss = model, epoch, loss
+        elif epoch - best_epoch >= patience:
             break
     return best_model, history
