@@ -82,7 +82,7 @@ class _Blocks(HTMLParser):
         names = {f"in {tag}"} if tag not in _INLINE else set()
         for key, value in attrs:
             if key in ("class", "id", "role") and value and tag not in _INLINE:
-                names.update(f"named {name}" for name in _NAME.findall(value.lower()[:200]))
+                names.update(f"named {name}" for name in _NAME.findall(value.lower()))
         features = above.features if names <= above.features else above.features | names
         self.links += tag == "a"
         self.stack.append(_Open(tag, features, above.unseen or tag in _UNSEEN))

@@ -79,6 +79,11 @@ def test_fingerprints_add_up_and_follow_edits(spark):
     assert len({r.fingerprint for r in found.values()}) == len({t or "" for t in texts})
 
 
+def test_names_late_in_a_class_list_count():
+    (_, around, _), = page_blocks(f'<div class="{"wide " * 60}sidebar">Text</div>')
+    assert "named sidebar" in around
+
+
 def test_text_probability(spark):
     draw = random.Random(6)
     texts = [" ".join(draw.choices("the cat sat on a mat".split(), k=30)) for _ in range(60)]
