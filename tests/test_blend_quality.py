@@ -22,6 +22,25 @@ def test_score_folder(spark, tmp_path):
                      ("c", " 007 ", 1e-5, 1.0), ("c", " 007 ", 1e-5, 1.0)]
 
 
+def test_large_score_files_are_read_by_many_tasks(spark, tmp_path):
+    # Made-up scores; the second folder has an id with a line break.
+    lines = "".join(f"{i:016x},0.5\n" for i in range(20_000))
+    for name, more in (("plain", ""), ("broken", '"a\nb",0.25\n')):
+        (tmp_path / name).mkdir()
+        (tmp_path / name / "m.csv").write_text("id,toxic\n" + lines + more)
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    try:
+        plain = read_score_folder(spark, str(tmp_path / "plain"), ["toxic"])
+        assert plain.rdd.getNumPartitions() > 1
+        assert plain.distinct().count() == 20_000
+        broken = read_score_folder(spark, str(tmp_path / "broken"), ["toxic"])
+        assert broken.count() == 20_001
+        assert [r.comment_id for r in broken.where("toxic = 0.25").collect()] == ["a\nb"]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+
+
 def _means(folder, table, models):
     values = {}
     for r in brute.rows(folder, table):
