@@ -28,7 +28,7 @@ from labelflow.session import materialize, remove_scratch, write_scratch
 #: Hash of the end of a text, which is a token and also what precedes a first word.
 _END = np.uint64(0x5BD1E9955BD1E995)
 #: Bytes of a key inside its bucket: words, word pairs.
-_WIDTHS = (6, 4)
+_WIDTHS = (6, 6)
 #: Tokens per bucket, about.
 _BUCKET_TOKENS = 1 << 21
 #: Text of one block; larger ones repeat fewer keys.

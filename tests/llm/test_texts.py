@@ -13,6 +13,7 @@ from labelflow.llm import chat, fingerprints
 from labelflow.llm.language_model import score_texts
 from labelflow.llm.main_text import extract_main_text, fit_field, page_blocks
 from labelflow.llm.page_layouts import example_pages
+from labelflow.llm.words import WHITE_SPACE, blocks, mix, words_of
 
 
 def test_chat_paths_and_round_trip(spark):
@@ -84,6 +85,27 @@ def test_names_late_in_a_class_list_count():
     assert "named sidebar" in around
 
 
+def test_unseen_word_pairs_do_not_take_the_counts_of_others(spark):
+    words = [f"w{i}" for i in range(3000)]
+    text = " ".join(words)
+    block, = blocks(pa.array([text]))
+    hashes = words_of(block, WHITE_SPACE).hashes
+    # Two pairs of words whose hashes agree in their first 38 bits.
+    pairs = mix((hashes[:, None] * np.uint64(0x9E3779B97F4A7C15) + hashes).ravel())
+    order = np.argsort(pairs)
+    near = np.flatnonzero(np.diff(pairs[order] >> np.uint64(26)) == 0)
+    (a, b), (c, d) = next(
+        pair for pair in ([divmod(int(order[n + k]), len(words)) for k in (0, 1)] for n in near)
+        if len({*pair[0], *pair[1]}) == 4)
+    other = next(i for i in range(len(words)) if i not in (a, b, c, d))
+    learnt = [f"{words[a]} {words[b]}"] * 50 + [words[i] for i in (c, d, other)] * 5
+    rows = [(i, t, True) for i, t in enumerate(learnt)]
+    rows += [(-1, f"{words[c]} {words[d]}", False), (-2, f"{words[c]} {words[other]}", False)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, learnt boolean")
+    found = {r.row.doc_id: r.score for r in score_texts(spark, table, F.col("learnt")).collect()}
+    assert np.isclose(found[-1], found[-2])
+
+
 def test_text_probability(spark):
     draw = random.Random(6)
     texts = [" ".join(draw.choices("the cat sat on a mat".split(), k=30)) for _ in range(60)]
