@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 from labelflow.llm.packing import best_fit, pack_documents, packed_sequences
 from labelflow.llm.sharding import assign_shards, difference
 
-TEXTS = [None, "", "Hello world", "<|endoftext|> it's 12!", "é\n\n  ü", "word " * 3000, "word " * 3000]
+TEXTS = [None, "", "Hello world", "<|endoftext|> it's 12!", "one<|endoftext|>two", "é\n\n  ü", "word " * 3000, "word " * 3000]
 
 
 def documents(spark):
@@ -20,7 +20,6 @@ def documents(spark):
 
 def token_ids(text):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     return [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2]
 
 
