@@ -5,10 +5,11 @@ cut into groups of tokens that cover the same bytes.  How often a pair of tokens
 linked in the whole corpus tells which token of one vocabulary stands for which of the
 other, for example to carry embeddings over.
 
-The first pass over the texts finds the distinct pairs.  A minimal perfect hash gives
-each pair its own index, so counts are dense vectors that tasks add up; the pairs
-themselves stand beside the counts, to tell unknown pairs from known ones.  The second
-pass aligns the texts again and looks the counts up.
+Texts are encoded once, and their token ids written.  The first pass over these finds
+the distinct pairs.  A minimal perfect hash gives each pair its own index, so counts are
+dense vectors that tasks add up; the pairs themselves stand beside the counts, to tell
+unknown pairs from known ones.  The second pass aligns the texts again and looks the
+counts up.
 
 Of two linked tokens, one is the end of the other.  So there are at most as many pairs
 as the vocabularies' tokens have bytes, about half a million here, however large the corpus is.
@@ -19,7 +20,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from hashlib import sha256
 
 import numpy as np
@@ -29,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labelflow.llm.encoders import byte_encoder
-from labelflow.llm.words import mix
+from labelflow.llm.words import blocks, mix
 from labelflow.operators.sums import vector_sum
 from labelflow.session import materialize
 
@@ -74,43 +75,61 @@ class PerfectHash:
 
 
 class Vocabularies:
-    """Both tokenizers, and the bytes of each of their tokens."""
+    """Both tokenizers, and how many bytes each of their tokens stands for."""
 
     def __init__(self, byte_path: str, piece_path: str) -> None:
         self.encoder = byte_encoder(byte_path)
         self.pieces = sentencepiece.SentencePieceProcessor(model_file=piece_path)
-        ranks = self.encoder.ranks
-        self.first = [b""] * (max([*ranks.values(), *self.encoder.added.values()]) + 1)
-        for token, rank in ranks.items():
-            self.first[rank] = token
         self.second = []
         for i in range(self.pieces.get_piece_size()):
             piece = self.pieces.id_to_piece(i)
             self.second.append(bytes([int(piece[1:-1], 16)]) if self.pieces.is_byte(i)
                                else piece.replace("▁", " ").encode())
-        self.sizes = [np.array([*map(len, tokens)]) for tokens in (self.first, self.second)]
-
-    def align(self, text: str | None) -> tuple[np.ndarray, ...] | None:
-        """Both id lists, and which of their tokens end where one of the other list ends.
-
-        None if there is no text or a tokenizer changes it.
-        """
+        first = np.zeros(max(self.encoder.ranks.values()) + 1, np.int64)
+        for token, rank in self.encoder.ranks.items():
+            first[rank] = len(token)
+        self.sizes = first, np.array([*map(len, self.second)])
+
+    def encode(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of both; none if there is no text or the second tokenizer changes it."""
+        none = np.empty(0, np.int32)
         if not text:
-            return None
+            return none, none
+        # The second tokenizer puts a space before the text itself.
         whole = " " + text
-        raw = whole.encode()
-        a = self.encoder.plain(whole).astype(np.int64)
-        b = np.array(self.pieces.encode(text), np.int64)
-        for ids, tokens in ((a, self.first), (b, self.second)):
-            if b"".join(map(tokens.__getitem__, ids.tolist())) != raw:
-                return None
+        ids = self.pieces.encode(text)
+        if b"".join(map(self.second.__getitem__, ids)) != whole.encode():
+            return none, none
+        return self.encoder.plain(whole).astype(np.int32), np.array(ids, np.int32)
+
+    def ends(self, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which tokens end where one of the other list ends."""
         ends = [np.cumsum(sizes[ids]) for sizes, ids in zip(self.sizes, (a, b))]
-        marks = np.zeros((2, len(raw) + 1), bool)
+        marks = np.zeros((2, max((int(e[-1]) for e in ends if len(e)), default=0) + 1), bool)
         marks[0, ends[0]] = marks[1, ends[1]] = True
-        return a, b, marks[1, ends[0]], marks[0, ends[1]]
-
-    def pairs(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        return a * len(self.second) + b
+        return marks[1, ends[0]], marks[0, ends[1]]
+
+    def links(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """The linked pairs, in order, as one number each."""
+        a_ends, b_ends = self.ends(a, b)
+        return a[a_ends].astype(np.int64) * len(self.second) + b[b_ends]
+
+    @cached_property
+    def written(self) -> np.ndarray:
+        """Each id as text with what follows it: inside a group, then at its end."""
+        return np.array([f"{i}{mark}" for sizes, marks in zip(self.sizes, (",|", ",;"))
+                         for mark in marks for i in range(len(sizes))], object)
+
+    def written_groups(self, a: np.ndarray, b: np.ndarray) -> str:
+        """The ids of each group, as in ``1,2|3;4|5,6``."""
+        a_ends, b_ends = self.ends(a, b)
+        a_group, b_group = np.cumsum(a_ends) - a_ends, np.cumsum(b_ends) - b_ends
+        first, second = map(len, self.sizes)
+        which = np.empty(len(a) + len(b), np.int64)
+        which[np.arange(len(a)) + np.searchsorted(b_group, a_group)] = a + first * a_ends
+        which[np.arange(len(b)) + np.searchsorted(a_group, b_group, "right")] = (
+            2 * first + b + second * b_ends)
+        return "".join(self.written[which].tolist())[:-1]
 
 
 @lru_cache(maxsize=1)
@@ -123,6 +142,47 @@ def _paths(tokenizer_dir: str | None) -> tuple[str, str]:
     return os.path.join(folder, "byte_bpe_50k"), os.path.join(folder, "piece_bpe_32k.model")
 
 
+def _ids(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Both id lists of each row."""
+    sides = []
+    for side in ("a", "b"):
+        lists = batch.column(side)
+        sides.append((lists.values.to_numpy(), lists.offsets.to_numpy()))
+    (a, a_at), (b, b_at) = sides
+    for row in range(batch.num_rows):
+        yield a[a_at[row]:a_at[row + 1]], b[b_at[row]:b_at[row + 1]]
+
+
+def encode_documents(spark: SparkSession, documents: DataFrame,
+                     tokenizer_dir: str | None = None) -> DataFrame:
+    """``row`` (all columns but ``text``) and the token ids ``a`` and ``b`` of each document.
+
+    Both tokenizers read the text with a space before it; strings of special tokens are
+    ordinary text.  A text that is null or empty, or that a tokenizer changes (by
+    normalising it), has no tokens.  Repeated rows are kept.
+    """
+    paths = _paths(tokenizer_dir)
+    rows = documents.select(F.struct(*[F.col(f"`{c}`") for c in documents.columns
+                                       if c != "text"]).alias("row"), "text")
+
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vocabularies = _vocabularies(*paths)
+        for batch in batches:
+            for block in blocks(batch.column("text")):
+                texts = [block.data[start:end].tobytes().decode("utf-8", "replace")
+                         for start, end in zip(block.offsets[:-1], block.offsets[1:])]
+                columns = [batch.column("row").slice(block.first_row, block.rows)]
+                for lists in zip(*map(vocabularies.encode, texts)):
+                    at = np.cumsum([0, *map(len, lists)])
+                    columns.append(pa.ListArray.from_arrays(
+                        pa.array(at, pa.int32()), pa.array(np.concatenate(lists))))
+                yield pa.record_batch(columns, ["row", "a", "b"])
+
+    return materialize(spark, rows.mapInArrow(
+        encoded, f"row {rows.schema['row'].dataType.simpleString()}, a array<int>, b array<int>"),
+        "token-ids")
+
+
 @dataclass(frozen=True)
 class LinkCounts:
     """How often each pair of tokens is linked; pairs are sorted as the hash numbers them."""
@@ -141,23 +201,18 @@ class LinkCounts:
         return np.where(known, self.counts[at], 0), known & self.best[at]
 
 
-def count_links(spark: SparkSession, texts: DataFrame, tokenizer_dir: str | None = None) -> LinkCounts:
-    """Counts the links of all rows of the column ``text``; repeated rows count each time."""
+def count_links(spark: SparkSession, encoded: DataFrame, tokenizer_dir: str | None = None) -> LinkCounts:
+    """Counts the links in all rows of `encode_documents`; repeated rows count each time."""
     paths = _paths(tokenizer_dir)
 
     def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabularies = _vocabularies(*paths)
         for batch in batches:
-            found = [np.empty(0, np.int64)]
-            for text in batch.column("text"):
-                aligned = vocabularies.align(text.as_py())
-                if aligned:
-                    a, b, a_ends, b_ends = aligned
-                    found.append(vocabularies.pairs(a[a_ends], b[b_ends]))
-            pairs, counts = np.unique(np.concatenate(found), return_counts=True)
+            links = [np.empty(0, np.int64), *(vocabularies.links(a, b) for a, b in _ids(batch))]
+            pairs, counts = np.unique(np.concatenate(links), return_counts=True)
             yield pa.record_batch([pa.array(pairs), pa.array(counts)], ["pair", "count"])
 
-    counted = materialize(spark, texts.select("text").mapInArrow(
+    counted = materialize(spark, encoded.select("a", "b").mapInArrow(
         linked, "pair long, count long"), "token-pairs")
     pairs = np.sort(counted.select("pair").distinct().toArrow()["pair"].to_numpy())
     number = PerfectHash(pairs)
@@ -179,56 +234,40 @@ def count_links(spark: SparkSession, texts: DataFrame, tokenizer_dir: str | None
     return LinkCounts(number, keys, counts, counts == highest[second])
 
 
-def _written_groups(a: np.ndarray, b: np.ndarray, a_ends: np.ndarray, b_ends: np.ndarray) -> str:
-    """The ids of each group, as in ``1,2|3;4|5,6``."""
-    a_group, b_group = np.cumsum(a_ends) - a_ends, np.cumsum(b_ends) - b_ends
-    words = np.empty(len(a) + len(b), object)
-    words[np.arange(len(a)) + np.searchsorted(b_group, a_group)] = [
-        f"{i}|" if end else f"{i}," for i, end in zip(a.tolist(), a_ends.tolist())]
-    words[np.arange(len(b)) + np.searchsorted(a_group, b_group, "right")] = [
-        f"{i};" if end else f"{i}," for i, end in zip(b.tolist(), b_ends.tolist())]
-    return "".join(words)[:-1]
-
-
-def align_documents(spark: SparkSession, documents: DataFrame, counts: LinkCounts,
+def align_documents(spark: SparkSession, encoded: DataFrame, counts: LinkCounts,
                     tokenizer_dir: str | None = None) -> DataFrame:
-    """Both tokenizations of each document, group by group, with what ``counts`` says of them.
+    """How the tokens of each row of `encode_documents` line up, with what ``counts`` says of them.
 
-    Columns: ``row`` (all columns but ``text``), ``n_a`` and ``n_b`` (tokens), ``n_groups``,
-    ``n_links``, ``n_best`` (links that are the most frequent of their second token),
-    ``count_sum`` (the links' counts) and ``groups`` (ids of each group, as in
-    ``1,2|3;4|5,6``).  A text that is null or empty, or that a tokenizer changes (by
-    normalising it), has no tokens: zeros and no groups.  Repeated rows are kept.
+    Columns: ``row``, ``n_a`` and ``n_b`` (tokens), ``n_groups``, ``n_links``, ``n_best``
+    (links that are the most frequent of their second token), ``count_sum`` (the
+    links' counts) and ``groups`` (ids of each group, as in ``1,2|3;4|5,6``).  Without
+    tokens these are zeros and an empty text.
     """
     paths = _paths(tokenizer_dir)
     known = spark.sparkContext.broadcast(counts)
-    rows = documents.select(F.struct(*[F.col(f"`{c}`") for c in documents.columns
-                                       if c != "text"]).alias("row"), "text")
 
     def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabularies = _vocabularies(*paths)
         for batch in batches:
-            numbers, groups = np.zeros((batch.num_rows, 6), np.int64), []
-            for i, text in enumerate(batch.column("text")):
-                found = vocabularies.align(text.as_py())
-                groups.append(_written_groups(*found) if found else "")
-                if found:
-                    a, b, a_ends, b_ends = found
-                    count, best = known.value.look_up(vocabularies.pairs(a[a_ends], b[b_ends]))
-                    numbers[i] = len(a), len(b), len(count), len(count), best.sum(), count.sum()
-            yield pa.record_batch([batch.column("row"), *map(pa.array, numbers.T.copy()),
+            numbers, groups = np.zeros((6, batch.num_rows), np.int64), []
+            for i, (a, b) in enumerate(_ids(batch)):
+                count, best = known.value.look_up(vocabularies.links(a, b))
+                numbers[:, i] = len(a), len(b), len(count), len(count), best.sum(), count.sum()
+                groups.append(vocabularies.written_groups(a, b))
+            yield pa.record_batch([batch.column("row"), *map(pa.array, numbers),
                                    pa.array(groups, pa.string())], [
                 "row", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups"])
 
-    return rows.mapInArrow(aligned, (
-        f"row {rows.schema['row'].dataType.simpleString()}, n_a long, n_b long, n_groups long, "
+    return encoded.mapInArrow(aligned, (
+        f"row {encoded.schema['row'].dataType.simpleString()}, n_a long, n_b long, n_groups long, "
         "n_links long, n_best long, count_sum long, groups string"))
 
 
 def document_token_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the two tokenizations of each document line up, by the link counts of all documents."""
     documents = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
-    aligned = align_documents(spark, documents, count_links(spark, documents))
+    encoded = encode_documents(spark, documents)
+    aligned = align_documents(spark, encoded, count_links(spark, encoded))
     digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
     return aligned.select("row.doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum",
                           digest.alias("groups_sha256"))

@@ -8,7 +8,8 @@ import sentencepiece
 from tokenizers import Tokenizer
 
 from labelflow.llm.encoders import byte_encoder
-from labelflow.llm.token_links import PerfectHash, align_documents, count_links
+from labelflow.llm.token_links import (PerfectHash, align_documents, count_links,
+                                        encode_documents)
 
 #: Made-up texts: control strings, characters that a tokenizer changes, long white space.
 TEXTS = ["Hello wonderful world", "Hello wonderful world", "Über naïve cafés, 12!", None, "",
@@ -63,7 +64,8 @@ def plain_links(texts):
 def test_links_equal_plain_version(spark):
     rows = [(i, t, "clash") for i, t in enumerate(TEXTS)]
     table = spark.createDataFrame(rows, "doc_id long, text string, n_a string").repartition(3)
-    found = align_documents(spark, table, count_links(spark, table)).collect()
+    encoded = encode_documents(spark, table)
+    found = align_documents(spark, encoded, count_links(spark, encoded)).collect()
     expected = plain_links(TEXTS)
     assert {r.row.doc_id: tuple(r)[1:] for r in found} == dict(enumerate(expected))
     assert all(r.row.n_a == "clash" for r in found)
@@ -71,10 +73,11 @@ def test_links_equal_plain_version(spark):
 
 def test_counts_of_other_texts_and_empty_tables(spark):
     table = spark.createDataFrame([(1, "Hello")], "doc_id long, text string")
-    none = count_links(spark, table.limit(0))
-    row = align_documents(spark, table, none).first()
+    encoded = encode_documents(spark, table)
+    none = count_links(spark, encoded.limit(0))
+    row = align_documents(spark, encoded, none).first()
     assert row.n_links > 0 and row.n_best == row.count_sum == 0
-    assert align_documents(spark, table.limit(0), none).count() == 0
+    assert align_documents(spark, encode_documents(spark, table.limit(0)), none).count() == 0
 
 
 def test_perfect_hash_has_no_gaps():
