@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from labelflow import LABELS
 from labelflow.operators import blend
-from labelflow.session import output_path, source_output, write_json_report
+from labelflow.session import source_output, write_json_report
 from labelflow.sources.corpus import ID, write_csv
 from labelflow.sources.tables import read_table
 
@@ -163,7 +163,7 @@ def write_submission(spark: SparkSession, data_dir: str, model: str = "gru_pool_
     """One model's scores on the test ids, written as a headed CSV (id, then labels)."""
     means = blend.model_means(_scores(spark, data_dir), [model]).drop("model")
     wide = blend.on_ids(means, _test_ids(spark, data_dir)).select(ID, *LABELS)
-    path = output_path(spark, "write_submission", model)
+    path = source_output(spark, "write_submission", data_dir, model)
     write_csv(wide, path)
     return wide
 

@@ -11,17 +11,19 @@ from __future__ import annotations
 
 import logging
 
+import numpy as np
 from pyspark.ml.feature import VectorSlicer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labelflow import LABELS
 from labelflow.functions import text
 from labelflow.operators import blend, enrich, metrics, models, splits
 from labelflow.operators import labels as label_ops
+from labelflow.operators.logistic import LogisticModels, fit_logistic
 from labelflow.plans.common import test_distinct, train_clean
 from labelflow.plans.tfidf_views import CharBlock, StackedTfidf, WordBlock
-from labelflow.session import materialize, output_path, write_json_report
+from labelflow.session import materialize, source_output, write_json_report
 from labelflow.sources.corpus import ID, TEXT, write_csv
 from labelflow.sources.tables import read_table
 
@@ -32,8 +34,8 @@ def _texts(df: DataFrame, placeholder: str) -> DataFrame:
     return df.withColumn("_text", text.fill_missing(TEXT, placeholder))
 
 
-def _submission(spark, scores: DataFrame, job: str) -> DataFrame:
-    write_csv(scores.select(ID, *LABELS), output_path(spark, job, "submission"))
+def _submission(spark, data_dir: str, scores: DataFrame, job: str) -> DataFrame:
+    write_csv(scores.select(ID, *LABELS), source_output(spark, job, data_dir, "submission"))
     return scores.select(ID, *LABELS)
 
 
@@ -46,46 +48,42 @@ def _long_scores(scored: DataFrame, truth: DataFrame | None = None) -> DataFrame
     return long.join(y, [ID, "label"])
 
 
-def cross_validated_auc_of(spark: SparkSession, train_vec: DataFrame, k: int = 3,
-                           labels: list[str] = LABELS) -> DataFrame:
-    """Mean over k stratified folds of the held-out exact AUC per label, plus a 'mean' row.
+def with_label_folds(spark: SparkSession, train_vec: DataFrame, k: int = 3) -> DataFrame:
+    """Adds a column ``_fold_<label>`` per label: its k stratified folds."""
+    long = label_ops.unpivot_labels(train_vec.select(ID, *LABELS), [ID])
+    folds = splits.stratified_folds(long, ID, k).select("label", ID, "fold")
+    wide = folds.groupBy(ID).pivot("label", LABELS).agg(F.first("fold"))
+    wide = wide.select(ID, *[F.col(label).alias(f"_fold_{label}") for label in LABELS])
+    return materialize(spark, train_vec.join(wide, ID), "cv-folds")
+
+
+def fold_targets(k: int = 3) -> dict[str, Column]:
+    """Per label and fold, the label of all rows outside the fold."""
+    return {f"{label}-{f}": F.when(F.col(f"_fold_{label}") != f, F.col(label))
+            for label in LABELS for f in range(k)}
+
 
-    One C = 1 logistic model per label and fold; a fold whose held-out rows
-    lack a class gives no AUC.
+def fold_auc(spark: SparkSession, fitted: LogisticModels, folded: DataFrame, k: int = 3) -> DataFrame:
+    """Mean over folds of the exact AUC of the rows left out, per label, plus a 'mean' row.
+
+    A fold whose left-out rows lack a class gives no AUC.
     """
-    long = label_ops.unpivot_labels(train_vec.select(ID, *labels), [ID])
-    folds = splits.stratified_folds(long, ID, k).select("label", ID, "fold")
-    # One column of fold numbers per label, joined to the feature table once
-    # and written: every (label, fold) fit then filters that table instead
-    # of shuffling the feature rows again.
-    wide = folds.groupBy(ID).pivot("label", labels).agg(F.first("fold"))
-    wide = wide.select(ID, *[F.col(label).alias(f"_fold_{label}") for label in labels])
-    assigned = materialize(spark, train_vec.join(wide, ID), "cv-folds")
-    tasks = [(label, f) for label in labels for f in range(k)]
-
-    def fit(task):
-        label, f = task
-        fold = F.col(f"_fold_{label}")
-        fitted = models.fit_logistic(assigned.where(fold != f), [label])
-        held = assigned.where(fold == f)
-        return models.score(held, fitted, [ID, F.col(label).alias("y")]).select(
-            F.lit(label).alias("label"), F.lit(f).alias("fold"), F.col(label).alias("score"), "y")
-
-    parts = models.per_label(tasks, fit)
-    scored = None
-    for part in parts.values():
-        scored = part if scored is None else scored.unionByName(part)
-    per_fold = metrics.roc_auc(scored, ["label", "fold"])
-    per_label = per_fold.groupBy("label").agg(F.avg("auc").alias("fold_auc_mean"))
-    full = spark.createDataFrame([(c,) for c in labels], "label string").join(per_label, "label", "left")
+    scored = fitted.scores(folded, [ID, *LABELS, *[f"_fold_{c}" for c in LABELS]])
+    cells = [F.struct(F.lit(c).alias("label"), F.col(f"_fold_{c}").alias("fold"), F.col(c).alias("y"),
+                      F.coalesce(*[F.when(F.col(f"_fold_{c}") == f, F.col(f"{c}-{f}"))
+                                   for f in range(k)]).alias("score")) for c in LABELS]
+    long = scored.select(F.explode(F.array(*cells)).alias("cell")).select("cell.*")
+    per_label = (metrics.roc_auc(long, ["label", "fold"]).groupBy("label")
+                 .agg(F.avg("auc").alias("fold_auc_mean")))
+    full = spark.createDataFrame([(c,) for c in LABELS], "label string").join(per_label, "label", "left")
     return metrics.with_mean_row(full.withColumn("_all", F.lit(1)), ["_all"], "label", "fold_auc_mean").select(
         "label", "fold_auc_mean")
 
 
-def _report(spark, df: DataFrame, job: str, name: str) -> list[dict]:
+def _report(spark, data_dir: str, df: DataFrame, job: str, name: str) -> list[dict]:
     rows = [r.asDict() for r in df.collect()]
     log.info("%s %s: %s", job, name, rows)
-    write_json_report(spark, rows, job, name, schema=df.schema)
+    write_json_report(spark, rows, job, name, schema=df.schema, source_dir=data_dir)
     return rows
 
 
@@ -95,44 +93,47 @@ LINEAR_CHAR = CharBlock(50_000, 2, 6)
 
 
 def linear_tfidf_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Logistic regression per label on word + character TF-IDF fitted on train and test text."""
+    """Logistic regression per label on word + character TF-IDF fitted on train and test text.
+
+    The final models and those of the cross-validation are fitted together.
+    """
     job = "linear_tfidf_scoring"
-    train = _texts(train_clean(spark, data_dir), " ")
-    test = _texts(test_distinct(spark, data_dir), " ")
+    train = materialize(spark, _texts(train_clean(spark, data_dir), " "), "linear-texts")
+    test = materialize(spark, _texts(test_distinct(spark, data_dir), " "), "linear-texts")
     view = StackedTfidf(train.select("_text").unionByName(test.select("_text")), LINEAR_WORD, LINEAR_CHAR)
-    train_vec = view.vectors(spark, train, [ID, "_text", *LABELS], "linear-train")
+    train_vec = with_label_folds(spark, view.vectors(spark, train, [ID, "_text", *LABELS], "linear-train"))
+    fitted = fit_logistic(train_vec, {**fold_targets(), **{c: c for c in LABELS}}, view.size)
+    _report(spark, data_dir, fold_auc(spark, fitted.pick(list(fold_targets())), train_vec), job, "cv_auc")
     test_vec = view.vectors(spark, test, [ID, "_text"], "linear-test")
-    _report(spark, cross_validated_auc_of(spark, train_vec), job, "cv_auc")
-    fitted = models.fit_logistic(train_vec, LABELS)
-    return _submission(spark, models.score(test_vec, fitted, [ID]), job)
+    return _submission(spark, data_dir, fitted.pick(LABELS).scores(test_vec, [ID]), job)
 
 
 def cross_validated_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """3-fold cross-validated AUC per label of the linear job's model, fitted on clean train."""
-    train = _texts(train_clean(spark, data_dir), " ")
+    train = materialize(spark, _texts(train_clean(spark, data_dir), " "), "cv-texts")
     view = StackedTfidf(train.select("_text"), LINEAR_WORD, LINEAR_CHAR)
-    train_vec = view.vectors(spark, train, [ID, "_text", *LABELS], "cv-train")
-    return cross_validated_auc_of(spark, train_vec)
+    train_vec = with_label_folds(spark, view.vectors(spark, train, [ID, "_text", *LABELS], "cv-train"))
+    return fold_auc(spark, fit_logistic(train_vec, fold_targets(), view.size), train_vec)
 
 
-def fit_logistic_coefficients(spark: SparkSession, data_dir: str, terms: int = 2_000) -> DataFrame:
+#: Word terms of the coefficient job and of the models behind `training_sets`.
+COEFFICIENT_WORD = WordBlock(2_000, 1, stop_words=False)
+
+
+def fit_logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per label, the optimal L2 logistic coefficients (C = 1) over 2,000 word terms.
 
     The objective is sum of log losses + ||w||^2 / 2 with a free intercept;
     the solver runs to a tight tolerance.  Term '' holds the intercept.
     """
-    train = _texts(train_clean(spark, data_dir), " ")
-    view = StackedTfidf(train.select("_text"), WordBlock(terms, 1, stop_words=False), None)
+    train = materialize(spark, _texts(train_clean(spark, data_dir), " "), "coef-texts")
+    view = StackedTfidf(train.select("_text"), COEFFICIENT_WORD, None)
     train_vec = view.vectors(spark, train, [ID, *LABELS], "coef-train")
-    fitted = models.fit_logistic(train_vec, LABELS, c=1.0, max_iter=10_000, tol=1e-10)
-    terms_by_index = view.word_terms.select("term", "term_index")
-    rows = []
-    for label, model in fitted.items():
-        rows += [(label, int(i), float(w)) for i, w in enumerate(model.coefficients.toArray())]
-        rows.append((label, -1, float(model.intercept)))
-    coef = spark.createDataFrame(rows, "label string, term_index int, coefficient double")
-    named = coef.join(F.broadcast(terms_by_index), "term_index", "left")
-    return named.select("label", F.coalesce("term", F.lit("")).alias("term"), "coefficient")
+    fitted = fit_logistic(train_vec, {c: c for c in LABELS}, view.size, tolerance=1e-6)
+    names = [r.term for r in view.word_terms.orderBy("term_index").collect()]
+    rows = [(label, term, float(w)) for k, label in enumerate(LABELS)
+            for term, w in zip([*names, ""], [*fitted.weights[k], fitted.intercepts[k]])]
+    return spark.createDataFrame(rows, "label string, term string, coefficient double")
 
 
 # Boosted job: word 1-2-grams with stop words kept (50,000), character 2-6-grams (50,000).
@@ -160,11 +161,10 @@ def boosted_tfidf_scoring(spark: SparkSession, data_dir: str, seed: int = 2018,
     test_vec = view.vectors(spark, test, [ID], "boost-test")
     fit_part = train_vec.where(~F.col("is_validation"))
     valid_part = train_vec.where(F.col("is_validation"))
-    selectors = models.fit_logistic(fit_part, LABELS)
+    selectors = fit_logistic(fit_part, {c: c for c in LABELS}, view.size)
 
     def fit(label):
-        weights = selectors[label].coefficients.toArray()
-        chosen = [int(i) for i, w in enumerate(weights) if abs(w) >= threshold] or [0]
+        chosen = np.flatnonzero(abs(selectors.coefficients(label)) >= threshold).tolist() or [0]
         slicer = VectorSlicer(inputCol="features", outputCol=f"_sel_{label}", indices=chosen)
         model = models.fit_boosted(slicer.transform(fit_part), [label], {label: BOOSTED_ROUNDS[label]},
                                    features=f"_sel_{label}")[label]
@@ -179,8 +179,8 @@ def boosted_tfidf_scoring(spark: SparkSession, data_dir: str, seed: int = 2018,
     prob = [models.positive_probability(f"_prob_{c}").alias(c) for c in LABELS]
     valid_scores = scored_valid.select(ID, *prob)
     auc = metrics.roc_auc(_long_scores(valid_scores, valid_part), ["label"])
-    _report(spark, auc, job, "validation_auc")
-    return _submission(spark, scored_test.select(ID, *prob), job)
+    _report(spark, data_dir, auc, job, "validation_auc")
+    return _submission(spark, data_dir, scored_test.select(ID, *prob), job)
 
 
 # Forest job: raw-count word 1-2-grams of 2+ characters, stop words removed.
@@ -212,7 +212,7 @@ def sentiment_forest_blend(spark: SparkSession, data_dir: str, trees: int = 300,
     train_scores = models.score(train_vec, fitted, [ID])
     error = metrics.subset_error(_long_scores(train_scores, train_vec).withColumn("_all", F.lit(1)),
                                  ["_all"], ID)
-    _report(spark, error.select("error"), job, "train_subset_error")
+    _report(spark, data_dir, error.select("error"), job, "train_subset_error")
     forest = models.score(test_vec, fitted, [ID])
     base = blend.model_means(read_table(spark, data_dir, "model_scores"), [base_model]).drop("model")
     joined = forest.join(base.select(ID, *[F.col(c).alias(f"_a_{c}") for c in LABELS]), ID, "left")
@@ -222,4 +222,4 @@ def sentiment_forest_blend(spark: SparkSession, data_dir: str, trees: int = 300,
         f = blend.clip(F.col(c))
         mixed = blend.clip(F.sqrt(a * blend.clip(F.lit(w) * a + F.lit(1.0 - w) * f)))
         out.append(F.coalesce(mixed, F.col(c)).alias(c))
-    return _submission(spark, joined.select(ID, *out), job)
+    return _submission(spark, data_dir, joined.select(ID, *out), job)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from labelflow.functions import text
 from labelflow.operators import features as feats
-from labelflow.operators import models
+from labelflow.operators.logistic import fit_logistic
 from labelflow.plans.common import WORD_TERMS, test_distinct, train_clean, word_terms
 from labelflow.sources.corpus import ID, TEXT
 
@@ -27,8 +27,8 @@ def most_likely_toxic(spark: SparkSession, data_dir: str, top: int = 100) -> Dat
     terms = word_terms(spark, data_dir, WORD_TERMS).cache()
     train = word_vectors_for(spark, train_clean(spark, data_dir), terms, [ID, *labels], "mlt-train")
     test = word_vectors_for(spark, test_distinct(spark, data_dir), terms, [ID], "mlt-test")
-    fitted = models.fit_logistic(train, labels)
-    scored = models.score(test, fitted, [ID])
+    fitted = fit_logistic(train, {c: c for c in labels}, WORD_TERMS)
+    scored = fitted.scores(test, [ID])
     best = scored.orderBy(F.desc("toxic"), F.asc(ID)).limit(top)
     return best.select(
         F.row_number().over(Window.orderBy(F.desc("toxic"), F.asc(ID))).cast("int").alias("rank"),

@@ -21,6 +21,7 @@ from labelflow import LABELS
 from labelflow.functions import text
 from labelflow.operators import blend, enrich, metrics, models, splits, stopping
 from labelflow.operators import vectors as vec
+from labelflow.operators.logistic import fit_logistic
 from labelflow.operators import vocab
 from labelflow.plans.common import test_distinct, train_clean, with_doc_order, doc_bucket, doc_order
 from labelflow.plans.model_jobs import _long_scores, _report, _submission
@@ -74,10 +75,10 @@ def sequence_vector_scoring(spark: SparkSession, data_dir: str, num_words: int =
     test_feat = materialize(spark, _pooled(test, words, matrix, maxlen), "seq-test")
     fit_part = train_feat.where(~F.col("is_validation"))
     valid_part = train_feat.where(F.col("is_validation"))
-    fitted = models.fit_logistic(fit_part, LABELS)
-    valid_scores = models.score(valid_part, fitted, [ID])
-    _report(spark, metrics.roc_auc(_long_scores(valid_scores, valid_part), ["label"]), job, "validation_auc")
-    return _submission(spark, models.score(test_feat, fitted, [ID]), job)
+    fitted = fit_logistic(fit_part, {c: c for c in LABELS}, 2 * DIM)
+    valid_scores = fitted.scores(valid_part, [ID])
+    _report(spark, data_dir, metrics.roc_auc(_long_scores(valid_scores, valid_part), ["label"]), job, "validation_auc")
+    return _submission(spark, data_dir, fitted.scores(test_feat, [ID]), job)
 
 
 NETWORK_HIDDEN = 16
@@ -126,7 +127,7 @@ def fold_ensemble_scoring(spark: SparkSession, data_dir: str, k: int = 10, maxle
     fitted = models.per_label(tasks, fit)
     losses = [{"label": label, "fold": f, "epoch": e, "validation_log_loss": loss}
               for (label, f), (_, hist) in fitted.items() for e, loss in hist]
-    _report(spark, spark.createDataFrame(
+    _report(spark, data_dir, spark.createDataFrame(
         losses, "label string, fold int, epoch int, validation_log_loss double"), job, "fold_validation_loss")
     per_fold = None
     for f in range(k):
@@ -143,7 +144,7 @@ def fold_ensemble_scoring(spark: SparkSession, data_dir: str, k: int = 10, maxle
                                   [f"f{f}" for f in range(k)])
     out = combined.select(ID, *[F.pow(blend.geometric_mean([f"f{f}" for f in range(k)], c),
                                       F.lit(exponent)).alias(c) for c in LABELS])
-    return _submission(spark, out, job)
+    return _submission(spark, data_dir, out, job)
 
 
 def early_stopped_fit(spark: SparkSession, data_dir: str, num_words: int = 30_000, seed: int = 2018,
@@ -194,9 +195,8 @@ def score_sequences_batch(spark: SparkSession, data_dir: str, num_words: int = 3
                                                           F.lit(1.0).alias("weight"))
     from labelflow.operators import features as feats
     train_vec = feats.assemble_vectors(spark, train.select(ID, *LABELS), ID, bag, size, name="bag-train")
-    fitted = models.fit_logistic(train_vec, LABELS)
-    weights = np.stack([fitted[c].coefficients.toArray() for c in LABELS], axis=1)
-    bias = np.array([fitted[c].intercept for c in LABELS])
+    fitted = fit_logistic(train_vec, {c: c for c in LABELS}, size)
+    weights, bias = fitted.weights.T, fitted.intercepts
 
     def make_predict_fn():
         w, b = weights, bias

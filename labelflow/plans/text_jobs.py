@@ -121,7 +121,7 @@ def back_translation_augment(spark: SparkSession, data_dir: str, write: bool = T
     """Clean training corpus round-tripped through es, de and fr, one corpus per pivot."""
     from labelflow import LABELS
     translations = read_table(spark, data_dir, "word_translations")
-    train = train_clean(spark, data_dir).withColumn(TEXT, text.fill_missing(TEXT, "unknown"))
+    train = train_clean(spark, data_dir).withColumn(TEXT, text.fill_missing(TEXT, "_NAN_"))
     out = enrich.back_translate(train, ID, text.split_words(TEXT), translations, PIVOTS, "en", TEXT)
     out = out.select(ID, "pivot", TEXT, "translated", *LABELS)
     if not write:

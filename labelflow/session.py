@@ -55,12 +55,14 @@ def source_output(spark: SparkSession, job: str, source_dir: str, *parts: str) -
     return output_path(spark, f"{job}-{key}", *parts)
 
 
-def write_json_report(spark: SparkSession, rows, *parts: str, schema=None) -> str:
+def write_json_report(spark: SparkSession, rows, *parts: str, schema=None,
+                      source_dir: str | None = None) -> str:
     """Write a small report table (a list of dicts) as JSON lines, in place of an older one.
 
-    Columns that may be null in every row need a ``schema``.
+    Columns that may be null in every row need a ``schema``.  With ``source_dir``, reports
+    on other sources stay.
     """
-    path = output_path(spark, *parts)
+    path = source_output(spark, parts[0], source_dir, *parts[1:]) if source_dir else output_path(spark, *parts)
     report = spark.createDataFrame(rows, schema) if rows else spark.range(0)
     report.coalesce(1).write.mode("overwrite").json(path)
     return path

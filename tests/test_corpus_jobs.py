@@ -59,7 +59,7 @@ def test_back_translation(spark, folder):
     train = brute.clean_train(folder)
     assert len(got) == 3 * len(train)
     for r in train:
-        text = r["comment_text"] if r["comment_text"] is not None else "unknown"
+        text = r["comment_text"] if r["comment_text"] is not None else "_NAN_"
         for p in ["es", "de", "fr"]:
             tokens = brute.split_words(text)
             forward = [table.get(("en", p, t)) for t in tokens]
