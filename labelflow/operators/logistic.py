@@ -22,9 +22,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labelflow.operators.sums import vector_sum
+from labelflow.session import materialize
 
-#: Stored feature values that a task expands at once.
-_CHUNK = 1 << 20
+#: Stored feature values, and rows, that a task expands at once.
+_CHUNK_VALUES, _CHUNK_ROWS = 1 << 16, 1 << 8
 #: Past steps from which L-BFGS estimates the curvature.
 _MEMORY = 8
 
@@ -39,35 +40,38 @@ def sparse_columns(features: str) -> list[Column]:
 
 @dataclass(frozen=True)
 class Rows:
-    """Rows of a sparse matrix: for each stored value its row, place and value."""
+    """A few rows of a sparse matrix, as a dense one of the ``columns`` that occur in them."""
 
-    row: np.ndarray
-    place: np.ndarray
-    value: np.ndarray
-    size: int
+    matrix: np.ndarray
+    columns: np.ndarray
 
     @classmethod
-    def chunks(cls, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Rows, pa.RecordBatch]]:
+    def chunks(cls, batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[Rows, pa.RecordBatch]]:
+        """Rows of ``size`` columns, with the part of the batch that they come from."""
         for batch in batches:
             at = batch.column("places").offsets.to_numpy()
-            part = (at[1:] - at[0]) // _CHUNK
-            cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
-            for start, end in zip(cuts, cuts[1:]):
+            start = 0
+            while start < batch.num_rows:
+                end = int(np.searchsorted(at, at[start] + _CHUNK_VALUES, "right")) - 1
+                end = min(max(end, start + 1), start + _CHUNK_ROWS, batch.num_rows)
                 rows = batch.slice(start, end - start)
                 places, values = (rows.column(c).flatten().to_numpy() for c in ("places", "values"))
-                lengths = np.diff(at[start:end + 1])
-                yield cls(np.repeat(np.arange(end - start), lengths), places, values, end - start), rows
+                seen = np.zeros(size, bool)
+                seen[places] = True
+                columns = np.flatnonzero(seen)
+                matrix = np.zeros((end - start, len(columns)))
+                row = np.repeat(np.arange(end - start), np.diff(at[start:end + 1]))
+                matrix[row, (np.cumsum(seen) - 1)[places]] = values
+                yield cls(matrix, columns), rows
+                start = end
 
     def scaled(self, factors: np.ndarray | None) -> np.ndarray:
-        """The values times their places' factors, each row scaled to length 1."""
+        """The matrix times its columns' factors, each row scaled to length 1."""
         if factors is None:
-            return self.value
-        values = self.value * factors[self.place]
-        length = np.sqrt(np.bincount(self.row, values * values, self.size))
-        return values / np.where(length > 0, length, 1)[self.row]
-
-    def times(self, values: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        return np.bincount(self.row, values * weights[self.place], self.size)
+            return self.matrix
+        matrix = self.matrix * factors[self.columns]
+        length = np.linalg.norm(matrix, axis=1, keepdims=True)
+        return matrix / np.where(length > 0, length, 1)
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -143,12 +147,11 @@ class LogisticModels:
             models = shared.value
             batch = pa.record_batch([places, values], ["places", "values"])
             parts = [np.empty((0, len(models.names)))]
-            for chunk, _ in Rows.chunks(iter([batch])):
-                odds = np.empty((chunk.size, len(models.names)))
+            for chunk, _ in Rows.chunks(iter([batch]), models.weights.shape[1]):
+                odds = np.empty((len(chunk.matrix), len(models.names)))
                 for factors, members in _by_factors(models.factors):
-                    scaled = chunk.scaled(factors)
-                    for k in members:
-                        odds[:, k] = chunk.times(scaled, models.weights[k]) + models.intercepts[k]
+                    weights = models.weights[np.ix_(members, chunk.columns)]
+                    odds[:, members] = chunk.scaled(factors) @ weights.T + models.intercepts[members]
                 parts.append(_sigmoid(odds))
             found = np.concatenate(parts)
             return pa.FixedSizeListArray.from_arrays(pa.array(found.ravel()), found.shape[1]).cast(
@@ -172,7 +175,7 @@ def fit_logistic(table: DataFrame, targets: dict[str, Column | str], size: int,
                  features: str = "features") -> LogisticModels:
     """For each target, the minimum of sum(log loss) + ||w||^2 / (2 c), the intercept free.
 
-    ``table`` is a written table with vectors of ``size`` values.  A target is a column of
+    ``table`` has vectors of ``size`` values.  A target is a column of
     1 and 0; rows where it is null do not train that model.  The fitted weights lie
     within ``tolerance`` of the optimum, as far as numbers of 64 bits allow.  A model
     that sees one class only gives 0 or 1 for every row, one without rows gives 1/2.
@@ -185,15 +188,17 @@ def fit_logistic(table: DataFrame, targets: dict[str, Column | str], size: int,
     with np.errstate(divide="ignore", invalid="ignore"):
         starts = np.where(rows > 0, np.log(ones) - np.log(rows - ones), 0.0)
     through = [factors[name] if factors else None for name in names]
-    data = table.select(*sparse_columns(features), F.array(*[t.cast("double") for t in columns])
-                        .alias("targets"))
+    # Every pass reads this table, so its rows are dealt evenly over all cores.
+    spark = table.sparkSession
+    data = materialize(spark, table.select(
+        *sparse_columns(features), F.array(*[t.cast("double") for t in columns]).alias("targets"))
+        .repartition(spark.sparkContext.defaultParallelism), "logistic-rows")
     descents = {k: _Descent(np.append(np.zeros(size), starts[k]), tolerance / c)
                 for k in range(len(names)) if 0 < ones[k] < rows[k]}
     while active := [k for k, descent in descents.items() if not descent.done]:
         trials = np.stack([descents[k].trial for k in active])
-        groups = [(own, [active.index(k) for k in members if k in active])
-                  for own, members in _by_factors(through)]
-        shared = table.sparkSession.sparkContext.broadcast((trials, groups, active))
+        groups = _by_factors([through[k] for k in active])
+        shared = spark.sparkContext.broadcast((trials, groups, active))
         totals = vector_sum(data, lambda batches: _losses(batches, *shared.value),
                             len(active) * (size + 2)).reshape(len(active), size + 2)
         shared.destroy()
@@ -211,17 +216,15 @@ def _losses(batches: Iterator[pa.RecordBatch], trials: np.ndarray,
             groups: list[tuple[np.ndarray | None, list[int]]], active: list[int]) -> np.ndarray:
     """Per model its loss on these rows and the gradient, weights first, then the intercept."""
     totals = np.zeros((len(trials), trials.shape[1] + 1))
-    for chunk, rows in Rows.chunks(batches):
+    for chunk, rows in Rows.chunks(batches, trials.shape[1] - 1):
         targets = rows.column("targets").flatten().to_numpy(zero_copy_only=False)
-        targets = targets.reshape(chunk.size, -1)[:, active]
+        targets = targets.reshape(len(chunk.matrix), -1)[:, active]
         for factors, members in groups:
-            scaled = chunk.scaled(factors) if members else None
-            for k in members:
-                target, total = targets[:, k], totals[k]
-                known = ~np.isnan(target)
-                odds = chunk.times(scaled, trials[k, :-1]) + trials[k, -1]
-                total[0] += (np.logaddexp(0, odds) - target * odds)[known].sum()
-                slope = np.where(known, _sigmoid(odds) - target, 0)
-                total[1:-1] += np.bincount(chunk.place, scaled * slope[chunk.row], len(total) - 2)
-                total[-1] += slope.sum()
+            target, scaled = targets[:, members], chunk.scaled(factors)
+            known = ~np.isnan(target)
+            odds = scaled @ trials[np.ix_(members, chunk.columns)].T + trials[members, -1]
+            totals[members, 0] += np.where(known, np.logaddexp(0, odds) - target * odds, 0).sum(0)
+            slope = np.where(known, _sigmoid(odds) - target, 0)
+            totals[np.ix_(members, chunk.columns + 1)] += slope.T @ scaled
+            totals[members, -1] += slope.sum(0)
     return totals.ravel()
