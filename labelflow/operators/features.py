@@ -29,8 +29,8 @@ def _c(col) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
-def term_stats(docs: DataFrame, tokens) -> DataFrame:
-    """(term, total, df): corpus count and document frequency of every term.
+def term_stats(docs: DataFrame, tokens, by: tuple[str, ...] = ()) -> DataFrame:
+    """(term, total, df): corpus count and document frequency of every term, per group of ``by``.
 
     Every row of ``docs`` is one document.  Rows get a key, which is written
     with them so that a retried task sees the same one, and are hashed on it
@@ -40,9 +40,9 @@ def term_stats(docs: DataFrame, tokens) -> DataFrame:
     """
     keyed = spread_by(materialize(docs.sparkSession, docs.withColumn(
         "_doc", F.monotonically_increasing_id()), "keyed-texts"), "_doc")
-    exploded = keyed.select("_doc", F.explode(_c(tokens)).alias("term"))
-    per_doc = exploded.groupBy("_doc", "term").agg(F.count(F.lit(1)).alias("_n"))
-    return per_doc.groupBy("term").agg(F.sum("_n").cast("bigint").alias("total"),
+    exploded = keyed.select("_doc", *by, F.explode(_c(tokens)).alias("term"))
+    per_doc = exploded.groupBy("_doc", *by, "term").agg(F.count(F.lit(1)).alias("_n"))
+    return per_doc.groupBy(*by, "term").agg(F.sum("_n").cast("bigint").alias("total"),
                                        F.count(F.lit(1)).cast("bigint").alias("df"))
 
 
