@@ -38,6 +38,11 @@ def sparse_columns(features: str) -> list[Column]:
     return [places.alias("places"), vector["values"].alias("values")]
 
 
+def with_sparse(table: DataFrame, features: str = "features") -> DataFrame:
+    """The table with ``places`` and ``values`` in place of its vector column."""
+    return table.select("*", *sparse_columns(features)).drop(features)
+
+
 @dataclass(frozen=True)
 class Rows:
     """A few rows of a sparse matrix, as a dense one of the ``columns`` that occur in them."""
@@ -46,14 +51,15 @@ class Rows:
     columns: np.ndarray
 
     @classmethod
-    def chunks(cls, batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[Rows, pa.RecordBatch]]:
-        """Rows of ``size`` columns, with the part of the batch that they come from."""
+    def chunks(cls, batches: Iterator[pa.RecordBatch], size: int,
+               most: int = _CHUNK_ROWS) -> Iterator[tuple[Rows, pa.RecordBatch]]:
+        """At most ``most`` rows of ``size`` columns, with the part of the batch that they come from."""
         for batch in batches:
             at = batch.column("places").offsets.to_numpy()
             start = 0
             while start < batch.num_rows:
                 end = int(np.searchsorted(at, at[start] + _CHUNK_VALUES, "right")) - 1
-                end = min(max(end, start + 1), start + _CHUNK_ROWS, batch.num_rows)
+                end = min(max(end, start + 1), start + most, batch.num_rows)
                 rows = batch.slice(start, end - start)
                 places, values = (rows.column(c).flatten().to_numpy() for c in ("places", "values"))
                 seen = np.zeros(size, bool)
@@ -74,7 +80,7 @@ class Rows:
         return matrix / np.where(length > 0, length, 1)
 
 
-def _sigmoid(x: np.ndarray) -> np.ndarray:
+def sigmoid(x: np.ndarray) -> np.ndarray:
     return 0.5 * (1 + np.tanh(x / 2))
 
 
@@ -152,7 +158,7 @@ class LogisticModels:
                 for factors, members in _by_factors(models.factors):
                     weights = models.weights[np.ix_(members, chunk.columns)]
                     odds[:, members] = chunk.scaled(factors) @ weights.T + models.intercepts[members]
-                parts.append(_sigmoid(odds))
+                parts.append(sigmoid(odds))
             found = np.concatenate(parts)
             return pa.FixedSizeListArray.from_arrays(pa.array(found.ravel()), found.shape[1]).cast(
                 pa.list_(pa.float64()))
@@ -224,7 +230,7 @@ def _losses(batches: Iterator[pa.RecordBatch], trials: np.ndarray,
             known = ~np.isnan(target)
             odds = scaled @ trials[np.ix_(members, chunk.columns)].T + trials[members, -1]
             totals[members, 0] += np.where(known, np.logaddexp(0, odds) - target * odds, 0).sum(0)
-            slope = np.where(known, _sigmoid(odds) - target, 0)
+            slope = np.where(known, sigmoid(odds) - target, 0)
             totals[np.ix_(members, chunk.columns + 1)] += slope.T @ scaled
             totals[members, -1] += slope.sum(0)
     return totals.ravel()

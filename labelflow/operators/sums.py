@@ -19,11 +19,17 @@ from pyspark.sql import DataFrame
 PIECE = 1 << 15
 
 
-def vector_sum(rows: DataFrame, of: Callable[[Iterator[pa.RecordBatch]], np.ndarray],
+def vector_sum(rows: DataFrame, of: Callable[[Iterator[pa.RecordBatch]], np.ndarray | None],
                size: int) -> np.ndarray:
-    """The sum of the vectors of ``size`` values that ``of`` makes of each task's batches."""
+    """The sum of the vectors of ``size`` values that ``of`` makes of each task's batches.
+
+    A task for which ``of`` returns None adds nothing.
+    """
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vector = np.asarray(of(batches), np.float64)
+        vector = of(batches)
+        if vector is None:
+            return
+        vector = np.asarray(vector, np.float64)
         for first in range(0, size, PIECE):
             part = vector[first:first + PIECE]
             values = pa.ListArray.from_arrays(pa.array([0, len(part)], pa.int32()), pa.array(part))

@@ -19,9 +19,11 @@ from pyspark.sql import types as T
 
 from labelflow import LABELS
 from labelflow.functions import text
-from labelflow.operators import blend, enrich, metrics, models, splits, stopping
+from labelflow.operators import blend, enrich, metrics, splits
 from labelflow.operators import vectors as vec
-from labelflow.operators.logistic import fit_logistic
+from labelflow.operators.logistic import fit_logistic, with_sparse
+from labelflow.operators.networks import (Network, network_rows, network_scores, save_networks,
+                                          train_best)
 from labelflow.operators import vocab
 from labelflow.plans.common import test_distinct, train_clean, with_doc_order, doc_bucket, doc_order
 from labelflow.plans.model_jobs import _long_scores, _report, _submission
@@ -81,12 +83,13 @@ def sequence_vector_scoring(spark: SparkSession, data_dir: str, num_words: int =
     return _submission(spark, data_dir, fitted.scores(test_feat, [ID]), job)
 
 
-NETWORK_HIDDEN = 16
+#: Hidden units of the small networks, and the size of their steps.
+NETWORK_HIDDEN, NETWORK_RATE = 16, 0.01
 
 
 def fold_ensemble_scoring(spark: SparkSession, data_dir: str, k: int = 10, maxlen: int = 500,
                           exponent: float = 1.4, seed: int = 42, patience: int = 5) -> DataFrame:
-    """Ten contiguous-fold networks per label on pooled vectors; geometric mean of folds ^ 1.4.
+    """Ten contiguous-fold networks on pooled vectors; geometric mean of their scores ^ 1.4.
 
     Tokens are treebank tokens numbered by first appearance over train and
     test; vectors are pruned to corpus words plus an unknown (zeros) and an
@@ -113,30 +116,30 @@ def fold_ensemble_scoring(spark: SparkSession, data_dir: str, k: int = 10, maxle
     folds = splits.contiguous_folds(train.select(ID), ID, k)
     train_feat = materialize(spark, pooled(train).join(train.select(ID, *LABELS), ID).join(folds, ID), "fold-train")
     test_feat = materialize(spark, pooled(test), "fold-test")
-    layers = [2 * DIM, NETWORK_HIDDEN, 2]
-    tasks = [(label, f) for label in LABELS for f in range(k)]
-
-    def fit(task):
-        label, f = task
-        model, history = stopping.fit_early_stopped(
-            train_feat.where(F.col("fold") != f), train_feat.where(F.col("fold") == f), label, layers,
-            patience=patience, seed=seed)
-        model.write().overwrite().save(source_output(spark, job, data_dir, "models", f"fold={f}", f"label={label}"))
-        return model, history
-
-    fitted = models.per_label(tasks, fit)
-    losses = [{"label": label, "fold": f, "epoch": e, "validation_log_loss": loss}
-              for (label, f), (_, hist) in fitted.items() for e, loss in hist]
+    rows = with_sparse(train_feat)
+    names = [f"{f}-{c}" for f in range(k) for c in LABELS]
+
+    def judge(networks):
+        """Minus each fold's mean log loss over its own comments and all labels."""
+        scored = network_scores(rows, networks, names, ["fold", *LABELS])
+        cells = [F.struct(F.coalesce(*[F.when(F.col("fold") == f, F.col(f"{f}-{c}")) for f in range(k)])
+                          .alias("score"), F.col(c).alias("y")) for c in LABELS]
+        long = scored.select("fold", F.explode(F.array(*cells)).alias("c")).select("fold", "c.*")
+        found = {r.fold: -r.log_loss for r in metrics.log_loss(long, ["fold"]).collect()}
+        return [found.get(f) for f in range(k)]
+
+    data = network_rows(rows, [F.when(F.col("fold") != f, F.col(c)) for f in range(k) for c in LABELS], ID)
+    start = [Network.fresh([2 * DIM, NETWORK_HIDDEN, len(LABELS)], seed + f) for f in range(k)]
+    fitted, history = train_best(data, start, judge, patience, rate=NETWORK_RATE)
+    save_networks(spark, {f"fold {f}": n for f, n in enumerate(fitted)},
+                  source_output(spark, job, data_dir, "models"))
     _report(spark, data_dir, spark.createDataFrame(
-        losses, "label string, fold int, epoch int, validation_log_loss double"), job, "fold_validation_loss")
-    per_fold = None
-    for f in range(k):
-        scored = test_feat
-        for label in LABELS:
-            scored = fitted[(label, f)][0].transform(scored)
-        part = scored.select(F.lit(f).alias("fold"), ID, *[
-            models.positive_probability(f"_prob_{c}").alias(c) for c in LABELS])
-        per_fold = part if per_fold is None else per_fold.unionByName(part)
+        [(f, e, -mark) for f, marks in enumerate(history) for e, mark in enumerate(marks, 1) if mark is not None],
+        "fold int, epoch int, validation_log_loss double"), job, "fold_validation_loss")
+    scored = network_scores(with_sparse(test_feat), fitted, names, [ID])
+    per_fold = scored.select(ID, F.explode(F.array(*[
+        F.struct(F.lit(f).alias("fold"), *[F.col(f"{f}-{c}").alias(c) for c in LABELS])
+        for f in range(k)])).alias("s")).select("s.fold", ID, *[f"s.{c}" for c in LABELS])
     path = source_output(spark, job, data_dir, "fold_scores")
     per_fold.write.mode("overwrite").partitionBy("fold").parquet(path)
     saved = spark.read.parquet(path)
@@ -159,18 +162,27 @@ def early_stopped_fit(spark: SparkSession, data_dir: str, num_words: int = 30_00
     words = vocab.frequency_vocab(_docs(train, None), "_words", doc_order(), num_words).cache()
     matrix = vec.align_vectors_zero(words, vec.clean_vectors(read_table(spark, data_dir, "word_vectors"), DIM), DIM)
     split = splits.holdout_split(train.select(ID), ID, 0.05, seed)
-    feat = materialize(spark, _pooled(train, words, matrix, None).join(
-        train.select(ID, *LABELS), ID).join(split, ID), "early-train")
-    layers = [2 * DIM, NETWORK_HIDDEN, 2]
-    fitted = models.per_label(LABELS, lambda label: stopping.fit_early_stopped(
-        feat.where(~F.col("is_validation")), feat.where(F.col("is_validation")), label, layers,
-        patience=patience))
+    feat = with_sparse(materialize(spark, _pooled(train, words, matrix, None).join(
+        train.select(ID, *LABELS), ID).join(split, ID), "early-train"))
+    valid = feat.where(F.col("is_validation"))
+
+    def judge(networks):
+        names = [f"p_{c}" for c in LABELS]
+        cells = [F.struct(F.lit(c).alias("label"), F.col(f"p_{c}").alias("score"), F.col(c).alias("y"))
+                 for c in LABELS]
+        long = network_scores(valid, networks, names, LABELS).select(F.explode(F.array(*cells)).alias("c"))
+        found = {r.label: -r.log_loss for r in metrics.log_loss(long.select("c.*"), ["label"]).collect()}
+        return [found.get(c) for c in LABELS]
+
+    data = network_rows(feat.where(~F.col("is_validation")), [F.col(c) for c in LABELS], ID)
+    start = [Network.fresh([2 * DIM, NETWORK_HIDDEN, 1], seed + k) for k in range(len(LABELS))]
+    fitted, history = train_best(data, start, judge, patience, rate=NETWORK_RATE)
+    save_networks(spark, dict(zip(LABELS, fitted)), source_output(spark, "early_stopped_fit", data_dir))
     rows = []
-    for label, (model, history) in fitted.items():
-        model.write().overwrite().save(
-            source_output(spark, "early_stopped_fit", data_dir, f"label={label}"))
-        best = min(history, key=lambda h: (h[1], h[0]), default=(None,))[0]
-        rows += [(label, e, float(loss), best, e == best) for e, loss in history]
+    for label, marks in zip(LABELS, history):
+        losses = [(e, -mark) for e, mark in enumerate(marks, 1) if mark is not None]
+        best = min(losses, key=lambda h: (h[1], h[0]), default=(None,))[0]
+        rows += [(label, e, loss, best, e == best) for e, loss in losses]
     return spark.createDataFrame(
         rows, "label string, epoch int, validation_log_loss double, best_epoch int, is_best boolean")
 

@@ -1,43 +1,15 @@
 """Model jobs find made-up marker words; character features agree with plain Python."""
 
 import math
-import random
 from collections import Counter
 
 import pytest
 
 from labelflow import LABELS
 from labelflow.plans import feature_jobs, model_jobs, sequence_jobs
-from labelflow.sources.tables import SCHEMAS
 from tests import brute
 
 
-@pytest.fixture(scope="module")
-def marked(spark, tmp_path_factory):
-    """Made-up comments in which one word per label tells whether the label is set."""
-    folder = str(tmp_path_factory.mktemp("marked"))
-    draw = random.Random(4)
-    words = ["".join(draw.choices("bdgklmnprst", k=3)) + draw.choice("aeiou") for _ in range(60)]
-    markers = [f"mark{c.replace('_', '')}" for c in LABELS]
-
-    def comment(number):
-        flags = [int(draw.random() < 0.3) for _ in LABELS]
-        text = draw.choices(words, k=8) + [m for m, flag in zip(markers, flags) if flag]
-        draw.shuffle(text)
-        return f"{number:016x}", " ".join(text), flags
-
-    train, test = ([comment(i) for i in ids] for ids in (range(400), range(1000, 1150)))
-    tables = {
-        "train_comments": [(i, t, *flags) for i, t, flags in train],
-        "test_comments": [(i, t, None) for i, t, _ in test],
-        "word_vectors": [(w, [draw.gauss(0, 1) for _ in range(50)]) for w in words + markers],
-        "slang_rules": [(1, "token", "u", "you")], "polarity_lexicon": [(words[0], 0.5)],
-        "model_scores": []}
-    for name, rows in tables.items():
-        spark.createDataFrame(rows, SCHEMAS[name]).write.parquet(f"{folder}/{name}.parquet")
-    return folder, {i: flags for i, _, flags in test}
-
-
 def _auc(rows):
     above = [(s > t) + (s == t) / 2 for s, y in rows if y for t, z in rows if not z]
     return sum(above) / len(above)

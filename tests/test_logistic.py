@@ -6,22 +6,7 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from labelflow.operators.logistic import fit_logistic
-
-
-def newton(x, y, c=1.0):
-    """Loss function and its minimum, by damped Newton steps."""
-    ones = np.column_stack([x, np.ones(len(x))])
-    ridge = np.diag(np.append(np.full(x.shape[1], 1 / c), 0))
-
-    def loss(w):
-        return np.logaddexp(0, ones @ w).sum() - y @ (ones @ w) + w @ ridge @ w / 2
-
-    best = np.zeros(ones.shape[1])
-    for _ in range(100):
-        p = 1 / (1 + np.exp(-np.clip(ones @ best, -500, 500)))
-        step = np.linalg.solve((ones.T * (p * (1 - p))) @ ones + ridge, ones.T @ (p - y) + ridge @ best)
-        best = min((best - step / 2 ** k for k in range(30)), key=loss)
-    return loss, best
+from tests.brute import newton
 
 
 @pytest.fixture(scope="module")
