@@ -23,8 +23,17 @@ from labelflow.session import materialize
 #: Benchmark text that is searched for in one pass, in characters.
 PASS_CHARACTERS = 20_000_000
 
-_MATCH = "array<struct<start int, words int, item_id long, item_start int>>"
-_FOUND = f"struct<n_words long, n_hit long, matches {_MATCH}>"
+#: Pairs of a place and an item that a task follows at once.
+FOLLOWED_PAIRS = 1 << 21
+
+_FOUND = pa.struct([
+    ("n_words", pa.int64()), ("n_hit", pa.int64()),
+    ("spans", pa.list_(pa.struct([("start", pa.int32()), ("words", pa.int32())]))),
+    ("item_ids", pa.list_(pa.int64())),
+    ("longest", pa.struct([("words", pa.int32()), ("start", pa.int32()), ("item_id", pa.int64()),
+                           ("item_start", pa.int32())]))])
+_FOUND_SQL = ("struct<n_words long, n_hit long, spans array<struct<start int, words int>>, item_ids array<long>, "
+              "longest struct<words int, start int, item_id long, item_start int>>")
 
 
 def _pack(flow: np.ndarray, at: np.ndarray, length: int, bits: int) -> list[np.ndarray]:
@@ -60,7 +69,10 @@ def _ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class TestSuffixes:
-    """Distinct windows of benchmark items, and the items that hold them."""
+    """Distinct windows of benchmark items, and the items that hold them.
+
+    Items with the same words count as one here, which keeps all their ids.
+    """
 
     vocabulary: np.ndarray
     bits: int
@@ -71,7 +83,8 @@ class TestSuffixes:
     bounds: np.ndarray
     item: np.ndarray
     item_start: np.ndarray
-    item_ids: np.ndarray
+    item_ids: list[list[int]]
+    holders: np.ndarray  # windows held by the same items have the same number here
 
     @classmethod
     def of(cls, item_ids: list[int], texts: list[str], window: int) -> TestSuffixes | None:
@@ -83,6 +96,13 @@ class TestSuffixes:
         hashes, sizes = np.concatenate(hashes), np.array(lengths, np.int64)
         if not len(hashes):
             return None
+        ids: dict[bytes, list[int]] = {}
+        ends = np.cumsum(sizes)
+        for item_id, end, size in zip(item_ids, ends, sizes):
+            ids.setdefault(hashes[end - size:end].tobytes(), []).extend(
+                [] if item_id is None else [item_id])
+        hashes = np.frombuffer(b"".join(ids), np.uint64)
+        sizes = np.array([len(words) // 8 for words in ids])
         vocabulary, numbers = np.unique(hashes, return_inverse=True)
         flow = np.append(numbers.ravel() + 1, np.zeros(window, np.int64))
         counts = np.where(sizes > 0, np.maximum(sizes - window + 1, 1), 0)
@@ -97,14 +117,17 @@ class TestSuffixes:
         which, item, at = which.ravel()[first], item[first], at[first]
         bits = int(len(vocabulary) + 1).bit_length()
         flat, places = distinct.ravel(), np.arange(len(distinct)) * window
+        bounds = np.searchsorted(which, np.arange(len(distinct) + 1))
+        sets: dict[bytes, int] = {}
+        holders = [sets.setdefault(item[a:b].tobytes(), len(sets)) for a, b in zip(bounds, bounds[1:])]
         full = np.where(distinct == 0, (1 << bits) - 1, distinct).ravel()
         return cls(vocabulary, bits, window, (distinct > 0).sum(1),
                    _pack(flat, places, window, bits), _pack(full, places, window, bits),
-                   np.searchsorted(which, np.arange(len(distinct) + 1)), item,
-                   at - (np.cumsum(sizes) - sizes)[item], np.array(item_ids, object))
+                   bounds, item, at - (np.cumsum(sizes) - sizes)[item], list(ids.values()),
+                   np.array(holders))
 
-    def occurrences(self, numbers: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Verbatim matches in a shard: row, first word, words, item, first word there."""
+    def search(self, numbers: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, dict, dict]:
+        """Which words of a shard lie in a window, and each row's item ids and longest match."""
         rows = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
         flow = np.zeros(len(numbers) + len(bounds) + self.window, np.int64)
         place = np.arange(len(numbers)) + rows  # an unknown word ends each document
@@ -119,45 +142,78 @@ class TestSuffixes:
         counts = _search(keys, self.highest, after=True) - low
         window = np.repeat(np.arange(len(counts)), counts)
         at = suffixes[_ranges(low, counts)]
-        holders = np.diff(self.bounds)[window]
-        holder = _ranges(self.bounds[:-1][window], holders)
-        at, length = np.repeat(at, holders), np.repeat(self.lengths[window], holders)
-        item, there = self.item[holder], self.item_start[holder]
-        order = np.lexsort((at, at - there, item))
-        at, length, item, there = at[order], length[order], item[order], there[order]
-        new = np.ones(len(at), bool)
-        new[1:] = (np.diff(item) != 0) | (np.diff(at) != 1) | (np.diff(there) != 1)
-        first = np.flatnonzero(new)
-        last = np.append(first[1:], len(at))[:len(first)] - 1
-        row = np.searchsorted(bounds[1:] + np.arange(1, len(bounds)), at[first], "right")
-        return (row, at[first] - row - bounds[row], at[last] - at[first] + length[last],
-                self.item_ids[item[first]], there[first])
+        row = np.searchsorted(bounds[1:] + np.arange(1, len(bounds)), at, "right")
+        marks = np.bincount(at - row, minlength=len(numbers) + 1)
+        marks -= np.bincount(at - row + self.lengths[window], minlength=len(numbers) + 1)
+        items: dict[int, set[int]] = {}
+        pairs = np.unique(row * len(self.holders) + self.holders[window], return_index=True)[1]
+        for r, w in zip(row[pairs].tolist(), window[pairs].tolist()):
+            for item in self.item[self.bounds[w]:self.bounds[w + 1]].tolist():
+                items.setdefault(r, set()).update(self.item_ids[item])
+        longest: dict[int, tuple] = {}
+        for match in self._longest(at, window, row, bounds):
+            longest[match[0]] = max(longest.get(match[0], match[1:]), match[1:],
+                                    key=lambda m: (m[0], -m[1]))
+        return np.cumsum(marks[:-1]) > 0, items, longest
+
+    def _longest(self, at: np.ndarray, window: np.ndarray, row: np.ndarray,
+                 bounds: np.ndarray) -> Iterator[tuple]:
+        """Rows with their longest verbatim matches: words, first word, item id, first word there.
+
+        Places are followed along a few items at a time, so that many items with
+        the same passage don't fill the memory.
+        """
+        held = np.repeat(np.arange(len(self.lengths)), np.diff(self.bounds))
+        places = np.bincount(window, minlength=len(self.lengths))
+        group = np.cumsum(np.bincount(self.item, places[held], len(self.item_ids))) // FOLLOWED_PAIRS
+        for g in np.unique(group[self.item[places[held] > 0]]):
+            chosen = np.flatnonzero(group[self.item] == g)
+            first = np.searchsorted(held[chosen], np.arange(len(self.lengths) + 1))
+            number = np.diff(first)[window]
+            holder = chosen[_ranges(first[:-1][window], number)]
+            place, length = np.repeat(at, number), np.repeat(self.lengths[window], number)
+            of, item, there = np.repeat(row, number), self.item[holder], self.item_start[holder]
+            order = np.lexsort((place, place - there, item))
+            place, length, of, item, there = (x[order] for x in (place, length, of, item, there))
+            new = np.ones(len(place), bool)
+            new[1:] = (np.diff(item) != 0) | (np.diff(place) != 1) | (np.diff(there) != 1)
+            start = np.flatnonzero(new)
+            last = np.append(start[1:], len(place))[:len(start)] - 1
+            words = place[last] - place[start] + length[last]
+            best = np.lexsort((place[start], -words, of[start]))
+            best = best[np.unique(of[start][best], return_index=True)[1]]
+            for k, size in zip(start[best], words[best].tolist()):
+                r = int(of[k])
+                yield (r, size, int(place[k] - r - bounds[r]),
+                       min(self.item_ids[item[k]], default=None), int(there[k]))
 
 
 def _find(texts: pa.Array, earlier: pa.Array | None, suffixes: TestSuffixes | None) -> pa.Array:
     results = []
     for block in blocks(texts):
         words = words_of(block, NOT_ALPHANUMERIC)
-        matches: list[list[dict]] = [[] for _ in range(block.rows)]
-        if earlier is not None:
-            matches = [list(x["matches"]) for x in
-                       earlier.slice(block.first_row, block.rows).to_pylist()]
+        hit, items, longest = np.zeros(len(words.hashes), bool), {}, {}
         if suffixes is not None and len(words.hashes):
             at, known = look_up(suffixes.vocabulary, words.hashes)
             numbers = np.zeros(len(words.hashes), np.int64)
             numbers[known] = at[known] + 1
-            for row, start, size, item, there in zip(*suffixes.occurrences(numbers, words.bounds)):
-                matches[row].append({"start": start, "words": size, "item_id": item,
-                                     "item_start": there})
-        for found, n_words in zip(matches, words.counts):
-            hit = np.zeros(n_words if found else 0, bool)
-            for match in found:
-                hit[match["start"]:match["start"] + match["words"]] = True
-            results.append({"n_words": n_words, "n_hit": int(hit.sum()), "matches": found})
-    match = pa.struct([("start", pa.int32()), ("words", pa.int32()), ("item_id", pa.int64()),
-                       ("item_start", pa.int32())])
-    return pa.array(results, pa.struct([("n_words", pa.int64()), ("n_hit", pa.int64()),
-                                        ("matches", pa.list_(match))]))
+            hit, items, longest = suffixes.search(numbers, words.bounds)
+        before = (earlier.slice(block.first_row, block.rows).to_pylist() if earlier is not None
+                  else [None] * block.rows)
+        for row, old in enumerate(before):
+            here = hit[words.bounds[row]:words.bounds[row + 1]]
+            found, match = items.get(row, set()), longest.get(row)
+            match = match and dict(zip(("words", "start", "item_id", "item_start"), match))
+            if old:
+                for span in old["spans"]:
+                    here[span["start"]:span["start"] + span["words"]] = True
+                found = found.union(old["item_ids"])
+                match = max(filter(None, (old["longest"], match)), key=lambda m: m["words"], default=None)
+            edges = np.flatnonzero(np.diff(np.concatenate([[False], here, [False]]).astype(np.int8)))
+            results.append({
+                "n_words": len(here), "n_hit": int(here.sum()), "item_ids": sorted(found), "longest": match,
+                "spans": [{"start": a, "words": b - a} for a, b in edges.reshape(-1, 2).tolist()]})
+    return pa.array(results, _FOUND)
 
 
 def _passes(items: DataFrame, window: int) -> Iterator[TestSuffixes | None]:
@@ -178,10 +234,11 @@ def find_benchmark_passages(spark: SparkSession, documents: DataFrame, items: Da
     """``documents`` with a struct ``column`` of what each text shares with ``items``.
 
     ``n_words`` counts the text's words, ``n_hit`` those inside any run of
-    ``window`` words (or a whole shorter item) that an item has too.  ``matches``
-    lists the longest verbatim matches: first word and number of words, the item,
-    and the first word there.  Where an item repeats itself, a match is followed
-    from the first place.  Words are runs of letters, digits and characters
+    ``window`` words (or a whole shorter item) that an item has too, and ``spans``
+    tells where these are.  ``item_ids`` are the items with such runs, in order, and
+    ``longest`` is the longest verbatim match: number of words, first word, item, and
+    first word there.  Where an item repeats itself, a match is followed from the
+    first place.  Words are runs of letters, digits and characters
     beyond ASCII; capitals A-Z count as small letters.  A null or empty text has
     no words; items without words match nothing.
     """
@@ -197,16 +254,19 @@ def find_benchmark_passages(spark: SparkSession, documents: DataFrame, items: Da
 
 def _search_column(shared, earlier: str | None) -> Column:
     if earlier is None:
-        return F.arrow_udf(lambda texts: _find(texts, None, shared.value), _FOUND)("text")
-    return F.arrow_udf(lambda texts, found: _find(texts, found, shared.value), _FOUND)(
+        return F.arrow_udf(lambda texts: _find(texts, None, shared.value), _FOUND_SQL)("text")
+    return F.arrow_udf(lambda texts, found: _find(texts, found, shared.value), _FOUND_SQL)(
         "text", F.col(earlier))
 
 
 def drop_contaminated(spark: SparkSession, documents: DataFrame, items: DataFrame,
                       window: int = 10) -> DataFrame:
-    """The documents that share no run of ``window`` words with any item."""
-    found = find_benchmark_passages(spark, documents, items, window, "passages_found")
-    return found.where("passages_found.n_hit = 0").select(*documents.columns)
+    """The documents that share no run of ``window`` words with any item; all their columns stay."""
+    column = "found"
+    while column in documents.columns:
+        column += "_"
+    found = find_benchmark_passages(spark, documents, items, window, column)
+    return found.where(F.col(column)["n_hit"] == 0).drop(column)
 
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -214,12 +274,8 @@ def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
     items = spark.read.parquet(f"{data_dir}/benchmark.parquet")
     found = find_benchmark_passages(spark, documents, items)
-    ids = F.array_distinct(F.filter("found.matches.item_id", lambda x: x.isNotNull()))
-    names = F.array_sort(F.transform(ids, lambda x: x.cast("string")))
-    longest = F.array_max(F.transform("found.matches", lambda m: F.struct(
-        m["words"].alias("words"), m["start"].alias("start"), m["item_id"].alias("item_id"),
-        m["item_start"].alias("item_start"))))
+    names = F.array_sort(F.transform("found.item_ids", lambda x: x.cast("string")))
     return found.select(
-        "doc_id", "found.n_words", "found.n_hit", F.size(ids).cast("long").alias("n_items"),
+        "doc_id", "found.n_words", "found.n_hit", F.size("found.item_ids").cast("long").alias("n_items"),
         F.sha2(F.concat_ws(",", names).cast("binary"), 256).alias("items_sha256"),
-        (F.col("found.n_hit") > 0).alias("contaminated"), longest.alias("longest_match"))
+        (F.col("found.n_hit") > 0).alias("contaminated"), F.col("found.longest").alias("longest_match"))

@@ -3,6 +3,8 @@
 import random
 import re
 
+import pyarrow as pa
+
 from labelflow.llm import contamination
 
 
@@ -43,8 +45,9 @@ def test_matches_equal_brute_force(spark, monkeypatch):
     for size in (contamination.PASS_CHARACTERS, 30):  # in one pass, then in several
         monkeypatch.setattr(contamination, "PASS_CHARACTERS", size)
         found = contamination.find_benchmark_passages(spark, documents, benchmark).collect()
-        assert sorted((r.doc_id, r.found.n_words, r.found.n_hit, sorted(
-            {m.item_id for m in r.found.matches} - {None})) for r in found) == expected
+        assert sorted((r.doc_id, r.found.n_words, r.found.n_hit, r.found.item_ids)
+                      for r in found) == expected
+        assert all(sum(s.words for s in r.found.spans) == r.found.n_hit for r in found)
 
 
 def test_longest_match_and_clean_documents(spark):
@@ -53,8 +56,23 @@ def test_longest_match_and_clean_documents(spark):
     documents = spark.createDataFrame(rows, "doc_id long, text string")
     items = spark.createDataFrame([(5, "start " + passage)], "item_id long, text string")
     found = contamination.find_benchmark_passages(spark, documents, items).where("doc_id = 1").first()
-    assert [tuple(m) for m in found.found.matches] == [(2, 30, 5, 1)]
+    assert tuple(found.found.longest) == (30, 2, 5, 1)
+    assert [tuple(s) for s in found.found.spans] == [(2, 30)]
     kept = contamination.drop_contaminated(spark, documents, items)
     assert kept.columns == documents.columns
     assert sorted(r.doc_id for r in kept.collect()) == [2, 3]
     assert contamination.drop_contaminated(spark, documents, items.limit(0)).count() == 3
+
+
+def test_many_items_with_the_same_words(monkeypatch):
+    # Made-up worst cases: every word of a text is an item, and many items share one passage.
+    ids = list(range(3_000))
+    alike = contamination.TestSuffixes.of(ids, ["Yes"] * 3_000, 10)
+    found = contamination._find(pa.array(["yes " * 4_000]), None, alike)[0].as_py()
+    assert (found["n_hit"], found["item_ids"], found["longest"]["item_id"]) == (4_000, ids, 0)
+    monkeypatch.setattr(contamination, "FOLLOWED_PAIRS", 1_000)
+    passage = " ".join(f"p{i}" for i in range(12))
+    shared = contamination.TestSuffixes.of(ids, [f"{passage} q{i} r s" for i in ids], 10)
+    found = contamination._find(pa.array([f"{passage} no {passage} q7 r x"]), None, shared)[0].as_py()
+    assert (found["n_hit"], found["item_ids"]) == (26, ids)
+    assert found["longest"] == {"words": 14, "start": 13, "item_id": 7, "item_start": 0}
