@@ -22,9 +22,9 @@ from labelflow.llm.words import blocks
 
 #: Labelled documents that a classifier learns from, about.
 SAMPLE = 20_000
-#: Of each text of a dictionary, so many characters are used, from a random place.
+#: Texts for the dictionaries are cut into pieces of so many characters.
 PIECE = 600
-#: Texts per dictionary, at most, and its size in bytes.
+#: Pieces per dictionary, about, drawn from all pieces of all texts; its size in bytes.
 PIECES, DICTIONARY = 3_000, 112_000
 
 
@@ -67,11 +67,15 @@ class CompressionClassifier:
         of both labels every score is the share of good ones, or one half.
         """
         sample = labelled_sample(documents, labels, label, SAMPLE)
-        start = F.pmod("draw", F.greatest(F.lit(1), F.length("text") - PIECE)).cast("int") + 1
-        pieces = [[bytes(r.piece) for r in sample.where(F.col("label") == value).where("draw % 2 = 0")
-                   .where("length(text) > 0").orderBy("draw", "text")
-                   .select(F.substring("text", start, F.lit(PIECE)).cast("binary").alias("piece"))
-                   .limit(PIECES).collect()] for value in (1, 0)]
+        cut = F.transform(F.sequence(F.lit(1), F.length("text"), F.lit(PIECE)),
+                          lambda i: F.substring("text", i, F.lit(PIECE)))
+        cut = sample.where("draw % 2 = 0 and length(text) > 0").select(
+            "label", "draw", F.posexplode(cut).alias("number", "piece"))
+        counts = {r.label: r["count"] for r in cut.groupBy("label").count().collect()}
+        pieces = [sorted(bytes(r.piece) for r in cut.where(F.col("label") == value)
+                         .where(F.pmod(F.xxhash64("draw", "number"), F.lit(counts.get(value, 1))) < PIECES)
+                         .select(F.col("piece").cast("binary").alias("piece")).collect())
+                  for value in (1, 0)]
         dictionaries = (_dictionary(pieces[0]), _dictionary(pieces[1]))
         sizes = F.arrow_udf(lambda texts: pa.array(list(_features(texts, dictionaries))),
                             "array<double>")
@@ -93,7 +97,10 @@ class CompressionClassifier:
 
 def drop_low_quality(documents: DataFrame, classifier: CompressionClassifier,
                      least: float = 0.5) -> DataFrame:
-    """The documents whose quality score is at least ``least``, columns unchanged."""
+    """The documents whose quality score is at least ``least``, columns unchanged.
+
+    A null text is scored like an empty one.
+    """
     return documents.where(classifier.score("text") >= least)
 
 

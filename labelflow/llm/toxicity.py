@@ -183,7 +183,10 @@ def _fit_noisy_or(size: int, labels: np.ndarray, sentences: np.ndarray, at: list
 
 
 def drop_toxic(documents: DataFrame, model: SentenceToxicity, least: float = 0.3) -> DataFrame:
-    """The documents whose toxicity score is below ``least``, columns unchanged."""
+    """The documents whose toxicity score is below ``least``, columns unchanged.
+
+    Null and empty texts have no sentences, score 0 and stay.
+    """
     return documents.where(model.judge("text")["score"] < least)
 
 
