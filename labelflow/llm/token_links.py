@@ -21,10 +21,11 @@ import os
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property, lru_cache
-from hashlib import sha256
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +36,10 @@ from labelflow.operators.sums import vector_sum
 from labelflow.session import materialize
 
 
+#: Written token ids; both vocabularies have fewer than 65,536 tokens.
+_ID = np.dtype("<u2")
+
+
 class PerfectHash:
     """Numbers distinct keys from 0 without gaps, in about five bits a key.
 
@@ -92,7 +97,7 @@ class Vocabularies:
 
     def encode(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """The ids of both; none if there is no text or the second tokenizer changes it."""
-        none = np.empty(0, np.int32)
+        none = np.empty(0, _ID)
         if not text:
             return none, none
         # The second tokenizer puts a space before the text itself.
@@ -100,7 +105,7 @@ class Vocabularies:
         ids = self.pieces.encode(text)
         if b"".join(map(self.second.__getitem__, ids)) != whole.encode():
             return none, none
-        return self.encoder.plain(whole).astype(np.int32), np.array(ids, np.int32)
+        return self.encoder.plain(whole), np.array(ids)
 
     def ends(self, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Which tokens end where one of the other list ends."""
@@ -112,7 +117,7 @@ class Vocabularies:
     def links(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """The linked pairs, in order, as one number each."""
         a_ends, b_ends = self.ends(a, b)
-        return a[a_ends].astype(np.int64) * len(self.second) + b[b_ends]
+        return a[a_ends] * len(self.second) + b[b_ends]
 
     @cached_property
     def written(self) -> np.ndarray:
@@ -142,22 +147,24 @@ def _paths(tokenizer_dir: str | None) -> tuple[str, str]:
     return os.path.join(folder, "byte_bpe_50k"), os.path.join(folder, "piece_bpe_32k.model")
 
 
+def _parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Slices of a batch with about a million tokens each."""
+    part = np.cumsum(pc.binary_length(batch.column("a")).to_numpy()) >> 21
+    cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
+    return (batch.slice(start, end - start) for start, end in zip(cuts, cuts[1:]))
+
+
 def _ids(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Both id lists of each row."""
-    sides = []
-    for side in ("a", "b"):
-        lists = batch.column(side)
-        sides.append((lists.values.to_numpy(), lists.offsets.to_numpy()))
-    (a, a_at), (b, b_at) = sides
-    for row in range(batch.num_rows):
-        yield a[a_at[row]:a_at[row + 1]], b[b_at[row]:b_at[row + 1]]
+    for a, b in zip(batch.column("a"), batch.column("b")):
+        yield tuple(np.frombuffer(ids.as_buffer(), _ID).astype(np.int64) for ids in (a, b))
 
 
 def encode_documents(spark: SparkSession, documents: DataFrame,
                      tokenizer_dir: str | None = None) -> DataFrame:
     """``row`` (all columns but ``text``) and the token ids ``a`` and ``b`` of each document.
 
-    Both tokenizers read the text with a space before it; strings of special tokens are
+    The ids are binary, two bytes each.  Both tokenizers read the text with a space before it; strings of special tokens are
     ordinary text.  A text that is null or empty, or that a tokenizer changes (by
     normalising it), has no tokens.  Repeated rows are kept.
     """
@@ -172,14 +179,12 @@ def encode_documents(spark: SparkSession, documents: DataFrame,
                 texts = [block.data[start:end].tobytes().decode("utf-8", "replace")
                          for start, end in zip(block.offsets[:-1], block.offsets[1:])]
                 columns = [batch.column("row").slice(block.first_row, block.rows)]
-                for lists in zip(*map(vocabularies.encode, texts)):
-                    at = np.cumsum([0, *map(len, lists)])
-                    columns.append(pa.ListArray.from_arrays(
-                        pa.array(at, pa.int32()), pa.array(np.concatenate(lists))))
+                columns += [pa.array([ids.astype(_ID).tobytes() for ids in lists], pa.binary())
+                            for lists in zip(*map(vocabularies.encode, texts))]
                 yield pa.record_batch(columns, ["row", "a", "b"])
 
     return materialize(spark, rows.mapInArrow(
-        encoded, f"row {rows.schema['row'].dataType.simpleString()}, a array<int>, b array<int>"),
+        encoded, f"row {rows.schema['row'].dataType.simpleString()}, a binary, b binary"),
         "token-ids")
 
 
@@ -207,7 +212,7 @@ def count_links(spark: SparkSession, encoded: DataFrame, tokenizer_dir: str | No
 
     def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabularies = _vocabularies(*paths)
-        for batch in batches:
+        for batch in chain.from_iterable(map(_parts, batches)):
             links = [np.empty(0, np.int64), *(vocabularies.links(a, b) for a, b in _ids(batch))]
             pairs, counts = np.unique(np.concatenate(links), return_counts=True)
             yield pa.record_batch([pa.array(pairs), pa.array(counts)], ["pair", "count"])
@@ -248,7 +253,7 @@ def align_documents(spark: SparkSession, encoded: DataFrame, counts: LinkCounts,
 
     def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabularies = _vocabularies(*paths)
-        for batch in batches:
+        for batch in chain.from_iterable(map(_parts, batches)):
             numbers, groups = np.zeros((6, batch.num_rows), np.int64), []
             for i, (a, b) in enumerate(_ids(batch)):
                 count, best = known.value.look_up(vocabularies.links(a, b))
