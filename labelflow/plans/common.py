@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from labelflow import LABELS
 from labelflow.functions import text
 from labelflow.operators import features as feats
 from labelflow.operators import vocab
@@ -86,5 +85,7 @@ def char_terms(spark: SparkSession, data_dir: str, max_features: int = CHAR_TERM
     return feats.fit_terms(docs, text.char_ngrams("_chars"), max_features)
 
 
-def label_columns(labels=LABELS) -> list[str]:
-    return list(labels)
+def select_labels(table: DataFrame, labels: list[str] | None = None) -> DataFrame:
+    """The id and the labels; by default these are all columns but the id and the text."""
+    chosen = labels if labels is not None else [c for c in table.columns if c not in (ID, TEXT)]
+    return table.select(ID, *[F.col(f"`{c}`") for c in chosen])

@@ -10,8 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from labelflow import LABELS
 from labelflow.functions import text
 from labelflow.operators import enrich
+from labelflow.operators.translate import Translator, round_trips
 from labelflow.plans import sql as _sql
 from labelflow.plans.common import test_distinct, train_clean
 from labelflow.sources.corpus import ID, TEXT
@@ -119,7 +121,6 @@ PIVOTS = ["es", "de", "fr"]
 
 def back_translation_augment(spark: SparkSession, data_dir: str, write: bool = True) -> DataFrame:
     """Clean training corpus round-tripped through es, de and fr, one corpus per pivot."""
-    from labelflow import LABELS
     translations = read_table(spark, data_dir, "word_translations")
     train = train_clean(spark, data_dir).withColumn(TEXT, text.fill_missing(TEXT, "_NAN_"))
     out = enrich.back_translate(train, ID, text.split_words(TEXT), translations, PIVOTS, "en", TEXT)
@@ -132,6 +133,18 @@ def back_translation_augment(spark: SparkSession, data_dir: str, write: bool = T
     return written.select(ID, "pivot", TEXT, "translated", *LABELS)
 
 
+def augment_with_translator(spark: SparkSession, data_dir: str, translator: Translator) -> DataFrame:
+    """Clean training corpus through ``translator`` to es, de and fr and back, one corpus per pivot.
+
+    A comment whose translation fails keeps its original text, with ``translated`` false.
+    """
+    train = train_clean(spark, data_dir).withColumn(TEXT, text.fill_missing(TEXT, "_NAN_"))
+    out = round_trips(train, TEXT, PIVOTS, translator)
+    path = source_output(spark, "augment_with_translator", data_dir)
+    out.write.mode("overwrite").partitionBy("pivot").parquet(path)
+    return spark.read.parquet(path).select(ID, "pivot", TEXT, "translated", *LABELS)
+
+
 # SQL statements of the same results, for checks.
 
 FILL_MISSING_TEXT_SQL = "SELECT DISTINCT comment_id, coalesce(comment_text, '_NAN_') AS text FROM test_comments"

@@ -84,6 +84,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder)
 
 
+def rename_path(spark: SparkSession, source: str, target: str) -> None:
+    """Gives a finished folder its final name, so that readers never see half of it."""
+    old, new = (spark._jvm.org.apache.hadoop.fs.Path(p) for p in (source, target))
+    if not old.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).rename(old, new):
+        raise OSError(f"can't rename {source} to {target}")
+
+
 def remove_scratch(spark: SparkSession, path: str) -> None:
     """Delete a folder that `write_scratch` made in this run; others are left alone."""
     if path in _written:

@@ -14,6 +14,7 @@ number of distinct ids; on a cluster, run it on the RocksDB state store
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import (CountVectorizer, IDF, RegexTokenizer, SQLTransformer,
@@ -25,7 +26,7 @@ from labelflow import LABELS
 from labelflow.functions.stopwords import ENGLISH_STOP_WORDS
 from labelflow.functions.text import WORD_CHAR
 from labelflow.operators import models
-from labelflow.session import output_path, path_exists
+from labelflow.session import output_path, path_exists, rename_path
 from labelflow.sources.corpus import ID, TEXT, clean_train
 from labelflow.sources.tables import SCHEMAS, read_table
 
@@ -136,7 +137,11 @@ def stream_score_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     if path_exists(spark, path):
         model = PipelineModel.load(path)
     else:
-        model = fit_scoring_model(spark, clean_train(read_table(spark, data_dir, "train_comments")), path)
+        # A run that ends while saving leaves only an unused folder behind.
+        unfinished = f"{path}-{uuid.uuid4().hex[:12]}"
+        fit_scoring_model(spark, clean_train(read_table(spark, data_dir, "train_comments")), unfinished)
+        rename_path(spark, unfinished, path)
+        model = PipelineModel.load(path)
     table = run_scoring(spark, model, data_dir, folder)
     return spark.read.parquet(table).select(ID, *LABELS)
 
