@@ -44,9 +44,11 @@ def align_vectors_zero(vocab: DataFrame, vectors: DataFrame, dim: int, word: str
                        token_id: str = "token_id") -> DataFrame:
     """(token_id, vector, found): one row per id from 0 to the largest; misses and 0 are zeros.
 
-    ``vocab`` is a capped vocabulary (ids 1..cap), so it is the broadcast side.
+    ``vocab`` is a capped vocabulary (ids 1..cap), so it is the broadcast side; words without
+    a vector come back by a second join, which meets no more rows than the vocabulary has.
     """
-    joined = vectors.join(F.broadcast(vocab.select(word, token_id)), word, "right")
+    hits = vectors.join(F.broadcast(vocab.select(word, token_id)), word).select(token_id, "vector")
+    joined = vocab.select(token_id).join(hits, token_id, "left")
     rows = joined.select(
         F.col(token_id).cast("int").alias("token_id"),
         F.coalesce(F.col("vector"), zeros(dim)).alias("vector"),

@@ -3,10 +3,13 @@
 import math
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 
 from labelflow import LABELS
 from labelflow.plans import feature_jobs, model_jobs, sequence_jobs
+from labelflow.session import source_output
+from labelflow.streaming import comments
 from tests import brute
 
 
@@ -52,3 +55,39 @@ def test_char_tfidf(spark, small_dir):
     got = dict(zip(zip(rows["comment_id"], rows["gram"]), rows["weight"]))
     assert got.keys() == want.keys()
     assert max(abs(got[k] - want[k]) for k in want) < 1e-9
+
+
+def test_stacked_features_are_both_blocks_side_by_side(spark, small_dir):
+    stacked = {(r.comment_id, r.feature): r.weight
+               for r in feature_jobs.stack_features_job(spark, small_dir).collect()}
+    words = sorted(r.weight for r in feature_jobs.word_tfidf_job(spark, small_dir).collect())
+    grams = sorted(r.weight for r in feature_jobs.char_tfidf_job(spark, small_dir).collect())
+    for block, weights in ((0, words), (1, grams)):
+        assert sorted(w for (_, f), w in stacked.items() if (f >= 10_000) == block) == pytest.approx(weights)
+    binary = feature_jobs.binarize_features_job(spark, small_dir).collect()
+    assert {(r.comment_id, r.feature) for r in binary} == stacked.keys()
+    assert {r.value for r in binary} == {1.0}
+
+
+def test_stream_scores_find_the_marker_words(spark, marked, tmp_path):
+    folder, truth = str(tmp_path), marked[1]
+    for name in ("train_comments", "test_comments"):  # arriving comments come as single files
+        table = spark.read.parquet(f"{marked[0]}/{name}.parquet").toArrow()
+        pq.write_table(table, f"{folder}/{name}.parquet")
+    found = comments.stream_score_comments(spark, folder).collect()
+    assert sorted(r["comment_id"] for r in found) == sorted(truth)
+    for k, c in enumerate(LABELS):
+        assert _auc([(r[c], truth[r["comment_id"]][k]) for r in found]) > 0.9, c
+    again = comments.stream_score_comments(spark, folder).collect()
+    assert sorted(again) == sorted(found)
+
+
+def test_linear_job_finds_the_marker_words_and_reports_auc(spark, marked):
+    folder, truth = marked
+    found = model_jobs.linear_tfidf_scoring(spark, folder).collect()
+    reported = {r.label: r.fold_auc_mean for r in spark.read.json(
+        source_output(spark, "linear_tfidf_scoring", folder, "cv_auc")).collect()}
+    for k, c in enumerate(LABELS):
+        assert _auc([(r[c], truth[r["comment_id"]][k]) for r in found]) > 0.9, c
+        assert reported[c] > 0.9
+    assert reported["mean"] == pytest.approx(sum(reported[c] for c in LABELS) / 6)
