@@ -59,6 +59,14 @@ def weighted_mean(weights: dict[str, float], label: str, normalise: bool = True)
     return total / F.lit(float(sum(weights.values()))) if normalise else total
 
 
+def known_mean(weights: dict[str, float], label: str) -> Column:
+    """Weighted mean over the models that have a score, to 12 decimals; null when none has."""
+    known = [(F.lit(float(w)), score(m, label)) for m, w in weights.items()]
+    total = sum((F.coalesce(w * p, F.lit(0.0)) for w, p in known), F.lit(0.0))
+    return F.round(F.try_divide(total, sum((F.when(p.isNotNull(), w).otherwise(0.0) for w, p in known),
+                                           F.lit(0.0))), 12)
+
+
 def geometric_mean(models: list[str], label: str) -> Column:
     """exp(mean(ln p)); 0 when any score is 0; null when any is missing."""
     cols = [score(m, label) for m in models]

@@ -26,6 +26,51 @@ def _with_bounds(df: DataFrame, group: list[str], score: str) -> DataFrame:
     return df.join(F.broadcast(bounds), group)
 
 
+def tally(rows: DataFrame, group: list[str], score: str = "score", y: str = "y") -> DataFrame:
+    """Per distinct score of a group, its rows with label 1 (``_pos``) and with label 0 (``_neg``)."""
+    return rows.groupBy(*group, score).agg(
+        F.sum(F.when(F.col(y) == 1, 1).otherwise(0)).cast("double").alias("_pos"),
+        F.sum(F.when(F.col(y) == 1, 0).otherwise(1)).cast("double").alias("_neg"))
+
+
+def with_counts_below(tallies: DataFrame, group: list[str], score: str = "score",
+                      few_groups: bool = True) -> DataFrame:
+    """Adds ``_pos_below`` and ``_neg_below``: a group's rows per label with a lower score.
+
+    ``_b`` numbers buckets that never decrease as the score rises: counting runs inside a
+    bucket, and the sums of the buckets before it are added.  These sums are broadcast
+    only for ``few_groups``.
+    """
+    before = Window.partitionBy(*group).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    inside = Window.partitionBy(*group, "_b").orderBy(score).rowsBetween(Window.unboundedPreceding, -1)
+    counts = ("_pos", "_neg")
+    sizes = tallies.groupBy(*group, "_b").agg(*[F.sum(c).alias(c) for c in counts])
+    offsets = sizes.select(*group, "_b", *[
+        F.coalesce(F.sum(c).over(before), F.lit(0.0)).alias(f"_off{c}") for c in counts])
+    joined = tallies.join(F.broadcast(offsets) if few_groups else offsets, [*group, "_b"])
+    return joined.select(*tallies.columns, *[
+        (F.col(f"_off{c}") + F.coalesce(F.sum(c).over(inside), F.lit(0.0))).alias(f"{c}_below")
+        for c in counts])
+
+
+def ordered_pairs() -> Column:
+    """Twice the pairs of a label 1 above a label 0 in a table of `with_counts_below`, ties once."""
+    return F.sum(F.col("_pos") * (F.lit(2.0) * F.col("_neg_below") + F.col("_neg")))
+
+
+def score_counts(df: DataFrame, group: list[str], score: str = "score", y: str = "y",
+                 buckets: int = 4096) -> DataFrame:
+    """`with_counts_below` of every group; rows with a null score or label are ignored.
+
+    Log-odds bounds keep scores crowded near 0 or 1 from piling into one bucket (one task).
+    """
+    rows = df.where(F.col(score).isNotNull() & F.col(y).isNotNull())
+    odds = tally(rows, group, score, y).withColumn("_lo_odds", log_odds(F.col(score)))
+    tagged = _with_bounds(odds, group, "_lo_odds").withColumn(
+        "_b", _bucket(F.col("_lo_odds"), F.col("_lo"), F.col("_hi"), buckets))
+    return with_counts_below(tagged, group, score)
+
+
 def roc_auc(df: DataFrame, group: list[str], score: str = "score", y: str = "y",
             buckets: int = 4096) -> DataFrame:
     """Exact ROC AUC per group: P(positive > negative) with ties counting one half.
@@ -33,30 +78,33 @@ def roc_auc(df: DataFrame, group: list[str], score: str = "score", y: str = "y",
     Null when a group has only one class.  Rows with a null score or label
     are ignored.
     """
-    rows = df.where(F.col(score).isNotNull() & F.col(y).isNotNull())
-    per_score = rows.groupBy(*group, score).agg(
-        F.sum(F.when(F.col(y) == 1, 1).otherwise(0)).cast("double").alias("_pos"),
-        F.sum(F.when(F.col(y) == 1, 0).otherwise(1)).cast("double").alias("_neg"))
-    # Buckets are a non-decreasing function of the score, so counting inside
-    # buckets and adding bucket offsets stays exact; log-odds bounds keep
-    # scores crowded near 0 or 1 from piling into one bucket (one task).
-    odds = per_score.withColumn("_lo_odds", log_odds(F.col(score)))
-    tagged = _with_bounds(odds, group, "_lo_odds").withColumn(
-        "_b", _bucket(F.col("_lo_odds"), F.col("_lo"), F.col("_hi"), buckets))
-    sizes = tagged.groupBy(*group, "_b").agg(F.sum("_neg").alias("_bneg"))
-    offsets = sizes.select(*group, "_b", F.coalesce(F.sum("_bneg").over(
-        Window.partitionBy(*group).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)),
-        F.lit(0.0)).alias("_off"))
-    inside = Window.partitionBy(*group, "_b").orderBy(score).rowsBetween(Window.unboundedPreceding, -1)
-    below = tagged.join(F.broadcast(offsets), [*group, "_b"]).withColumn(
-        "_below", F.col("_off") + F.coalesce(F.sum("_neg").over(inside), F.lit(0.0)))
-    sums = below.groupBy(*group).agg(
-        F.sum(F.col("_pos") * (F.lit(2.0) * F.col("_below") + F.col("_neg"))).alias("_num"),
-        F.sum("_pos").alias("_p"), F.sum("_neg").alias("_n"))
+    sums = score_counts(df, group, score, y, buckets).groupBy(*group).agg(
+        ordered_pairs().alias("_num"), F.sum("_pos").alias("_p"), F.sum("_neg").alias("_n"))
     return sums.select(*group, F.when((F.col("_p") > 0) & (F.col("_n") > 0),
                                       F.col("_num") / (F.lit(2.0) * F.col("_p") * F.col("_n"))).alias("auc"))
 
 
+def best_cutoffs(df: DataFrame, group: list[str], score: str = "score", y: str = "y") -> DataFrame:
+    """Per group, the score from which on a row should be flagged for the highest F1, and that F1.
+
+    Of equally good scores the highest counts.  Groups without a label 1 have no row.
+    """
+    counts = score_counts(df, group, score, y)
+    totals = counts.groupBy(*group).agg(F.sum("_pos").alias("_p"), F.sum("_neg").alias("_n"))
+    hits = F.col("_p") - F.col("_pos_below")
+    flagged = hits + F.col("_n") - F.col("_neg_below")
+    rated = counts.join(F.broadcast(totals.where("_p > 0")), group).select(*group, F.struct(
+        (F.lit(2.0) * hits / (flagged + F.col("_p"))).alias("f1"), F.col(score).alias("cutoff")).alias("_r"))
+    return rated.groupBy(*group).agg(F.max("_r").alias("_r")).select(*group, "_r.cutoff", "_r.f1")
+
+
+def score_bucket(df: DataFrame, score: str = "score", buckets: int = 4096) -> Column:
+    """Buckets for `with_counts_below` over all scores of ``df``, the same ones for every group."""
+    odds = log_odds(F.col(score))
+    lo, hi = df.agg(F.min(odds), F.max(odds)).first()
+    return _bucket(odds, F.lit(lo).cast("double"), F.lit(hi).cast("double"), buckets)
+
+
 def log_odds(p: Column, eps: float = 1e-15) -> Column:
     """log(p / (1 - p)) of a probability clipped to [eps, 1 - eps]: monotone, spreads both tails."""
     q = clipped(p, eps)

@@ -105,6 +105,28 @@ def missing_words(vocab: DataFrame, vectors: DataFrame, word: str = "word") -> D
     return vocab.join(vectors.select(word), word, "left_anti")
 
 
+def infer_vectors(docs: DataFrame, tokens: str, vectors: DataFrame, dim: int, reach: int = 5,
+                  word: str = "word") -> DataFrame:
+    """(word, neighbours, vector): for words without a vector, the mean of those around them.
+
+    Neighbours are the words with a vector among the ``reach`` before and after each
+    occurrence.  They are counted per pair of words before any vector is joined, so frequent
+    words cost one row per neighbour.  Without neighbours the vector is null.
+    """
+    around = F.transform(tokens, lambda w, i: F.struct(w.alias(word), F.concat(
+        F.slice(tokens, F.greatest(i + 1 - reach, F.lit(1)), F.least(i, F.lit(reach))),
+        F.slice(tokens, i + 2, F.lit(reach))).alias("_near")))
+    places = docs.select(F.explode(around).alias("p")).select("p.*")
+    pairs = (missing_words(places, vectors, word).select(word, F.explode_outer("_near").alias("_near"))
+             .groupBy(word, "_near").agg(F.count(F.lit(1)).alias("_n")))
+    found = pairs.join(vectors.select(F.col(word).alias("_near"), "vector"), "_near", "left")
+    sums = found.groupBy(word).agg(
+        F.coalesce(F.sum(F.when(F.col("vector").isNotNull(), F.col("_n"))), F.lit(0)).alias("neighbours"),
+        *[F.sum(F.col("_n") * F.get("vector", F.lit(i)).cast("double")).alias(f"_s{i}") for i in range(dim)])
+    return sums.select(word, "neighbours", F.when(F.col("neighbours") > 0, F.array(
+        *[F.col(f"_s{i}") / F.col("neighbours") for i in range(dim)])).alias("vector"))
+
+
 def zero_sum_rows(matrix: DataFrame, vector: str = "vector") -> DataFrame:
     """A one-row count of matrix rows whose components sum to 0."""
     total = F.aggregate(F.col(vector), F.lit(0.0), lambda acc, x: acc + x.cast("double"))

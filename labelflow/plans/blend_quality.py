@@ -73,6 +73,36 @@ def per_model_label_auc_delta(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("blend_auc") + F.col("best.less")).alias("gain"))
 
 
+def choose_blend_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The models of the best plain mean, in the order in which they join it.
+
+    Each step adds the model that raises the mean ROC AUC over labels most; the job ends when
+    none raises it.  Per label, only comments count that every model scored.  One pass per
+    step judges all models that are left.
+    """
+    found = read_table(spark, data_dir, "train_scores").select("model").distinct().collect()
+    models = sorted(r.model for r in found)
+    wide = _labelled_scores(spark, data_dir, models)
+    rows = wide.select(F.inline(F.array(*[F.struct(
+        F.lit(c).alias("label"), F.col(c).alias("y"),
+        F.array(*[blend.score(m, c) for m in models]).cast("array<double>").alias("p")) for c in LABELS])))
+    rows = materialize(spark, rows.where(F.forall("p", lambda p: p.isNotNull())), "blend-inputs")
+    chosen, steps, best = [], [], -1.0
+    while left := [m for m in models if m not in chosen]:
+        means = [F.struct(F.lit(m).alias("model"), F.round(
+            sum((F.col("p")[models.index(k)] for k in [*chosen, m]), F.lit(0.0)) / (len(chosen) + 1), 12)
+            .alias("score")) for m in left]
+        aucs = metrics.roc_auc(rows.select("label", "y", F.inline(F.array(*means))), ["model", "label"])
+        worth = [(-r.auc, r.model) for r in aucs.groupBy("model").agg(
+            F.round(F.avg("auc"), 9).alias("auc")).collect() if r.auc is not None]
+        if not worth or -min(worth)[0] <= best:
+            break
+        best, added = -min(worth)[0], min(worth)[1]
+        chosen.append(added)
+        steps.append((len(chosen), added, best))
+    return spark.createDataFrame(steps, "step int, model string, mean_auc double")
+
+
 def learned_weight_blend(spark: SparkSession, data_dir: str,
                          models: tuple[str, ...] = tuple(jobs.RESCALED_WEIGHTS)) -> DataFrame:
     """Test scores blended by the weights that suit each label best on labelled comments.

@@ -120,22 +120,55 @@ def cross_validated_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 COEFFICIENT_WORD = WordBlock(2_000, 1, stop_words=False)
 
 
+def _word_models(spark: SparkSession, data_dir: str) -> tuple[StackedTfidf, LogisticModels]:
+    """Word terms of the training comments, and a logistic model per label on them."""
+    train = materialize(spark, _texts(train_clean(spark, data_dir), " "), "coef-texts")
+    view = StackedTfidf(train.select("_text"), COEFFICIENT_WORD, None)
+    train_vec = view.vectors(spark, train, [ID, *LABELS], "coef-train")
+    return view, fit_logistic(train_vec, {c: c for c in LABELS}, view.size, tolerance=1e-6)
+
+
 def fit_logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per label, the optimal L2 logistic coefficients (C = 1) over 2,000 word terms.
 
     The objective is sum of log losses + ||w||^2 / 2 with a free intercept;
     the solver runs to a tight tolerance.  Term '' holds the intercept.
     """
-    train = materialize(spark, _texts(train_clean(spark, data_dir), " "), "coef-texts")
-    view = StackedTfidf(train.select("_text"), COEFFICIENT_WORD, None)
-    train_vec = view.vectors(spark, train, [ID, *LABELS], "coef-train")
-    fitted = fit_logistic(train_vec, {c: c for c in LABELS}, view.size, tolerance=1e-6)
+    view, fitted = _word_models(spark, data_dir)
     names = [r.term for r in view.word_terms.orderBy("term_index").collect()]
     rows = [(label, term, float(w)) for k, label in enumerate(LABELS)
             for term, w in zip([*names, ""], [*fitted.weights[k], fitted.intercepts[k]])]
     return spark.createDataFrame(rows, "label string, term string, coefficient double")
 
 
+def explain_scores(spark: SparkSession, data_dir: str, most: int = 5) -> DataFrame:
+    """Per test comment and label, the up to ``most`` words that raise the score most.
+
+    The models are those of `fit_logistic_coefficients`.  A word adds its coefficient times
+    its weight in the comment; only words that add more than 0 are listed.  Of words that add
+    the same, the first in the alphabet comes first.
+    """
+    view, fitted = _word_models(spark, data_dir)
+    # One row per term: at most the 2,000 of the word block.
+    slopes = spark.createDataFrame([(k, w.tolist()) for k, w in enumerate(fitted.weights.T)],
+                                   "term_index int, slopes array<double>")
+    (weights, _), = view.blocks(_texts(test_distinct(spark, data_dir), " "))
+    terms = (weights.join(F.broadcast(slopes), "term_index").groupBy(ID)
+             .agg(F.collect_list(F.struct("term", "weight", "slopes")).alias("terms")))
+    cells = []
+    for k, label in enumerate(fitted.names):
+        added = F.transform("terms", lambda t: F.struct(
+            (-t["weight"] * t["slopes"][k]).alias("less"), t["term"].alias("term")))
+        less = F.aggregate(added, F.lit(-float(fitted.intercepts[k])), lambda total, t: total + t["less"])
+        top = F.slice(F.array_sort(F.filter(added, lambda t: t["less"] < 0)), 1, most)
+        cells.append(F.struct(F.lit(label).alias("label"), top.alias("top"),
+                              (1 / (1 + F.exp(less))).alias("score")))
+    return (terms.select(ID, F.inline(F.array(*cells)))
+            .select(ID, "label", "score", F.posexplode("top").alias("place", "t"))
+            .select(ID, "label", (F.col("place") + 1).alias("rank"), "t.term",
+                    (-F.col("t.less")).alias("contribution"), "score"))
+
+
 # Boosted job: word 1-2-grams with stop words kept (50,000), character 2-6-grams (50,000).
 BOOSTED_WORD = WordBlock(50_000, 2, stop_words=False)
 BOOSTED_CHAR = CharBlock(50_000, 2, 6)

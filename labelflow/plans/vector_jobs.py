@@ -11,7 +11,7 @@ from labelflow.functions import text
 from labelflow.operators import vectors as vec
 from labelflow.operators import vocab
 from labelflow.plans import sql as _sql
-from labelflow.plans.common import split_word_vocab, test_distinct
+from labelflow.plans.common import all_texts, split_word_vocab, test_distinct
 from labelflow.plans.vocab_jobs import encoded_test, treebank_vocab
 from labelflow.session import source_output, write_json_report
 from labelflow.sources.corpus import ID, TEXT
@@ -125,6 +125,12 @@ def pool_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # SQL statements of the same results, for checks.
+def infer_missing_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Corpus words without a pretrained vector, each with the mean vector of the words around it."""
+    docs = all_texts(spark, data_dir).select(text.split_words(TEXT).alias("_words"))
+    return vec.infer_vectors(docs, "_words", clean_word_vectors(spark, data_dir), DIM)
+
+
 LOAD_WORD_VECTORS_SQL = f"""WITH {_sql.CLEAN_VECTORS_CTE} SELECT word, vector FROM clean_vectors"""
 
 TRUNCATE_VECTORS_SQL = f"""WITH {_sql.CLEAN_VECTORS_CTE}
@@ -142,3 +148,17 @@ UNION ALL SELECT 0, list_transform(range(50), lambda x: CAST(0 AS FLOAT)), false
 
 VECTOR_COVERAGE_SQL = f"""WITH {_sql.FREQUENCY_VOCAB_CTE}, {_sql.CLEAN_VECTORS_CTE}
 SELECT token_id, word FROM vocab WHERE word NOT IN (SELECT word FROM clean_vectors)"""
+
+INFER_MISSING_VECTORS_SQL = f"""WITH {_sql.CLEAN_VECTORS_CTE},
+docs AS (SELECT row_number() OVER () AS doc, {_sql.split_words_sql('comment_text')} AS ws
+         FROM (SELECT comment_text FROM train_comments UNION ALL SELECT comment_text FROM test_comments)),
+tokens AS (SELECT doc, unnest(ws) AS word, generate_subscripts(ws, 1) AS pos FROM docs),
+missing AS (SELECT * FROM tokens WHERE word NOT IN (SELECT word FROM clean_vectors)),
+near AS (SELECT m.word, c.vector
+         FROM missing m JOIN tokens t ON t.doc = m.doc AND t.pos <> m.pos AND abs(t.pos - m.pos) <= 5
+         JOIN clean_vectors c ON c.word = t.word),
+parts AS (SELECT word, unnest(vector) AS x, generate_subscripts(vector, 1) AS i FROM near),
+means AS (SELECT word, i, count(*) AS n, avg(CAST(x AS DOUBLE)) AS x FROM parts GROUP BY word, i),
+inferred AS (SELECT word, any_value(n) AS n, list(x ORDER BY i) AS vector FROM means GROUP BY word)
+SELECT w.word, coalesce(n, 0) AS neighbours, vector
+FROM (SELECT DISTINCT word FROM missing) w LEFT JOIN inferred USING (word)"""

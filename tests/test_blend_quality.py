@@ -80,6 +80,31 @@ def test_auc_gain_of_blends(spark, request, folder):
             assert got.gain == pytest.approx(auc - max(single))
 
 
+def test_chosen_models_are_those_of_a_plain_search(spark, small_dir):
+    models = sorted({r["model"] for r in brute.rows(small_dir, "train_scores")})
+    means = _means(small_dir, "train_scores", models)
+    rows = {c: [([means.get((r["comment_id"], m, c)) for m in models], r[c])
+                for r in brute.clean_train(small_dir)] for c in LABELS}
+    rows = {c: [(dict(zip(models, p)), y) for p, y in found if None not in p] for c, found in rows.items()}
+
+    def worth(members):
+        aucs = [_auc([(round(sum(p[m] for m in members) / len(members), 12), y) for p, y in found])
+                for found in rows.values()]
+        aucs = [a for a in aucs if a is not None]
+        return round(sum(aucs) / len(aucs), 9)
+
+    chosen, steps = [], []
+    while left := [m for m in models if m not in chosen]:
+        value, name = min((-worth([*chosen, m]), m) for m in left)
+        if steps and -value <= steps[-1][2]:
+            break
+        chosen.append(name)
+        steps.append((len(chosen), name, -value))
+    found = [tuple(r) for r in blend_quality.choose_blend_models(spark, small_dir).orderBy("step").collect()]
+    assert [r[:2] for r in found] == [r[:2] for r in steps]
+    assert [r[2] for r in found] == pytest.approx([r[2] for r in steps])
+
+
 def test_learnt_weights_are_the_best_ones(spark):
     draw = np.random.default_rng(3)
     y = draw.integers(0, 2, 400)
