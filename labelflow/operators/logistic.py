@@ -13,7 +13,7 @@ by their own document frequencies then need no feature tables of their own.
 from __future__ import annotations
 
 from collections import deque
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -129,6 +129,18 @@ class _Descent:
         return result
 
 
+def minimise(loss: Callable[[np.ndarray], tuple[float, np.ndarray]], start: np.ndarray,
+             tolerance: float) -> np.ndarray:
+    """Where ``loss``, which gives value and gradient, has a gradient no longer than ``tolerance``.
+
+    It ends earlier only where numbers of 64 bits can't show any more gain.
+    """
+    descent = _Descent(start, tolerance)
+    while not descent.done:
+        descent.learn(*loss(descent.trial))
+    return descent.point
+
+
 @dataclass(frozen=True)
 class LogisticModels:
     """Fitted models by name: ``weights`` has a row for each, ``factors`` what each reads through."""
