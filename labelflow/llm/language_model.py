@@ -163,20 +163,25 @@ def _ratios(batches: Iterator[pa.RecordBatch], total: int, types: int) -> Iterat
                                   ["context", "pair", "word", "number"])
 
 
-def fit_mixture(ratios: pd.DataFrame, passes: int = 200) -> np.ndarray:
+def fit_mixture(ratios: pd.DataFrame, tolerance: float = 1e-9) -> np.ndarray:
     """Weights of pair, word and uniform probability for each context bucket, by EM.
 
     ``ratios`` has the pair's and the word's probability as steps above the
     uniform one, and how often they occur.  A bucket without counts gets the
-    weights that suit all others together.
+    weights that suit all others together.  A fit ends when a pass adds less than
+    ``tolerance`` to the mean log probability of a token.
     """
     def learn(rows: pd.DataFrame) -> np.ndarray:
         scaled = np.column_stack([np.where(rows[c] > -999, 2.0 ** (rows[c] / _STEPS), 0)
                                   for c in ("pair", "word")] + [np.ones(len(rows))])
         weights, number = np.full(3, 1 / 3), rows["number"].to_numpy(float)
-        for _ in range(passes if len(rows) else 0):
+        before, gain = -np.inf, np.inf
+        while len(rows) and gain >= tolerance:
             shares = scaled * weights
-            weights = number @ (shares / shares.sum(1, keepdims=True)) / number.sum()
+            total = shares.sum(1, keepdims=True)
+            weights = number @ (shares / total) / number.sum()
+            reached = number @ np.log(total[:, 0]) / number.sum()
+            before, gain = reached, reached - before
         weights = np.maximum(weights, 1e-7)
         return weights / weights.sum()
 

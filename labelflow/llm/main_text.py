@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labelflow.llm.page_layouts import example_pages
+from labelflow.operators.logistic import minimise
 
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd "
@@ -152,8 +153,11 @@ def _around_score(field: BlockField, around: frozenset[str]) -> float:
 
 
 def fit_field(pages: list[tuple[str, list[bool]]], penalty: float = 0.004,
-              passes: int = 300) -> BlockField:
-    """The field that makes the labels of these pages likeliest, by gradient ascent."""
+              tolerance: float = 1e-4) -> BlockField:
+    """The field that makes the labels of these pages likeliest.
+
+    The fit ends when the gradient is no longer than ``tolerance``.
+    """
     parsed = [page_blocks(html) for html, _ in pages]
     names: dict[str, int] = {}
     size = max(map(len, parsed))
@@ -172,8 +176,9 @@ def fit_field(pages: list[tuple[str, list[bool]]], penalty: float = 0.004,
     pairs = real[:, 1:]
     seen = np.zeros((2, 2))
     np.add.at(seen, (truth[:, :-1][pairs], truth[:, 1:][pairs]), 1)
-    theta, speed = np.zeros(len(names) + 4), np.zeros(len(names) + 4)
-    for _ in range(passes):
+
+    def loss(theta: np.ndarray) -> tuple[float, np.ndarray]:
+        """Minus the log probability of the labels, with the penalty, and its gradient."""
         steps = theta[-4:].reshape(2, 2)
         unary = np.zeros((*shape, 2))
         unary[..., 1] = np.bincount(rows, theta[columns], len(pages) * size).reshape(shape)
@@ -189,10 +194,12 @@ def fit_field(pages: list[tuple[str, list[bool]]], penalty: float = 0.004,
         main = np.where(real, np.exp(both[..., 1] - whole), 0)
         joint = np.exp(ahead[:, :-1, :, None] + steps + (unary + behind)[:, 1:, None, :]
                        - whole[:, 1:, None, None])
-        gradient = np.append(np.bincount(columns, (truth - main).ravel()[rows], len(names)),
-                             (seen - joint[pairs].sum(0)).ravel()) - penalty * len(pages) * theta
-        speed += gradient ** 2
-        theta += 0.5 * gradient / np.sqrt(speed + 1e-9)
+        found = truth.ravel()[rows] @ theta[columns] + (seen * steps).sum()
+        gradient = np.append(np.bincount(columns, (main - truth).ravel()[rows], len(names)),
+                             (joint[pairs].sum(0) - seen).ravel()) + penalty * len(pages) * theta
+        return whole[:, 0].sum() - found + penalty * len(pages) * theta @ theta / 2, gradient
+
+    theta = minimise(loss, np.zeros(len(names) + 4), tolerance)
     return BlockField({n: float(theta[i]) for n, i in names.items()}, theta[-4:].reshape(2, 2))
 
 

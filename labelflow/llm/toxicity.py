@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from labelflow.llm.labelled import fold, labelled_sample
 from labelflow.llm.words import NOT_ALPHANUMERIC, Block, blocks, look_up, mix, words_of
+from labelflow.operators.logistic import minimise
 
 #: Labelled documents that a classifier learns from, about.
 SAMPLE = 20_000
@@ -151,11 +152,12 @@ class SentenceToxicity:
 
 
 def _fit_noisy_or(size: int, labels: np.ndarray, sentences: np.ndarray, at: list, of: list,
-                  passes: int = 400) -> tuple[np.ndarray, float]:
-    """Weights and intercept that make the document labels likeliest, by Adam.
+                  tolerance: float = 1e-3) -> tuple[np.ndarray, float]:
+    """Weights and intercept that make the document labels likeliest.
 
     ``at`` has the features of each document, ``of`` the sentence of each; other
-    sentences have the intercept as their log-odds.
+    sentences have the intercept as their log-odds.  The fit ends when the gradient is
+    no longer than ``tolerance``.
     """
     row = np.repeat(np.arange(len(labels)), [len(x) for x in at])
     feature = np.concatenate([*at, np.empty(0, np.int64)]).astype(np.int64)
@@ -164,21 +166,24 @@ def _fit_noisy_or(size: int, labels: np.ndarray, sentences: np.ndarray, at: list
     bags, bag = np.unique(pairs, axis=0, return_inverse=True)
     bag, row_of_bag = bag.ravel(), bags[:, 0].astype(np.int64)
     plain = sentences - np.bincount(row_of_bag, minlength=len(labels))
-    theta = np.append(np.full(size, 1.0), -8.0)
-    first, second = np.zeros(size + 1), np.zeros(size + 1)
-    for step in range(1, passes + 1):
+    worded = sentences > 0  # a text without words always scores 0
+    toxic = worded & (labels == 1)
+
+    def loss(theta: np.ndarray) -> tuple[float, np.ndarray]:
         odds = np.bincount(bag, theta[feature], len(bags)) + theta[-1]
         hidden = (np.bincount(row_of_bag, np.logaddexp(0, odds), len(labels))
                   + plain * np.logaddexp(0, theta[-1]))
         # Loss: hidden for clean documents, -log(1 - exp(-hidden)) for toxic ones.
-        slope = np.where(labels == 1, -1 / np.expm1(np.clip(hidden, 1e-9, 500)), 1.0)
-        pull = slope[row_of_bag] / (1 + np.exp(-np.clip(odds, -40, 40)))
+        safe = np.clip(hidden, 1e-300, 500)
+        value = np.where(toxic, -np.log(-np.expm1(-safe)), hidden * worded).sum()
+        slope = np.where(toxic, -1 / np.expm1(safe), 1.0)
+        pull = slope[row_of_bag] * np.exp(-np.logaddexp(0, -odds))
         gradient = np.append(
             np.bincount(feature, pull[bag], size) + 0.01 * theta[:-1],
-            pull.sum() + (slope * plain).sum() / (1 + np.exp(-theta[-1])))
-        first = 0.9 * first + 0.1 * gradient
-        second = 0.99 * second + 0.01 * gradient ** 2
-        theta -= 0.1 * (first / (1 - 0.9 ** step)) / (np.sqrt(second / (1 - 0.99 ** step)) + 1e-8)
+            pull.sum() + (slope * plain).sum() * np.exp(-np.logaddexp(0, -theta[-1])))
+        return value + 0.005 * theta[:-1] @ theta[:-1], gradient
+
+    theta = minimise(loss, np.append(np.full(size, 1.0), -8.0), tolerance)
     return theta[:-1], float(theta[-1])
 
 
