@@ -29,8 +29,10 @@ def test_pieces_carry_the_tokens_of_their_document(spark):
     expected = []
     for doc_id, text, _ in rows:
         ids = np.array(token_ids(text), "<u4")
-        expected += [(str(doc_id), i // 1024, i, len(ids[i:i + 1024]),
-                      zlib.crc32(ids[i:i + 1024].tobytes())) for i in range(0, len(ids), 1024)]
+        # Only the first piece may be shorter than 1,024 tokens.
+        ends = range((len(ids) - 1) % 1024 + 1, len(ids) + 1, 1024)
+        expected += [(str(doc_id), i, max(end - 1024, 0), min(end, 1024),
+                      zlib.crc32(ids[max(end - 1024, 0):end].tobytes())) for i, end in enumerate(ends)]
     assert sorted((str(p.row.doc_id), p.piece, p.start, p.length, p.ids_crc32)
                   for p in pieces) == sorted(expected)
 
