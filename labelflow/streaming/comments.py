@@ -35,11 +35,15 @@ TEST_FILES = "test_comments.parquet"
 
 def comment_stream(spark: SparkSession, source_dir: str, pattern: str = TEST_FILES,
                    max_files_per_trigger: int | None = None) -> DataFrame:
-    """Comment files of ``source_dir`` matching ``pattern``, read as a stream."""
-    reader = spark.readStream.schema(SCHEMAS["test_comments"]).option("pathGlobFilter", pattern)
+    """Comment files of ``source_dir`` matching ``pattern``, read as a stream.
+
+    A match may also be a folder of files, as Spark writes its tables.
+    """
+    reader = spark.readStream.schema(SCHEMAS["test_comments"])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source_dir)
+    # Braces make any name a pattern: a stream takes a plain path for a folder.
+    return reader.parquet(f"{source_dir.rstrip('/')}/{{{pattern}}}")
 
 
 def stream_folder(spark: SparkSession, job: str, source_dir: str) -> str:

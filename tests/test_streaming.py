@@ -65,6 +65,24 @@ def test_hourly_counts_late_rows_in_their_hour(spark, source, tmp_path):
     assert got == {utc_naive(k): v for k, v in want.items()}
 
 
+def test_a_table_may_be_a_folder_of_files(spark, source):
+    table = os.path.join(source, "test_comments.parquet")
+    os.mkdir(table)
+    _write(table, "part-1.parquet", FIRST)
+    _write(table, "part-2.parquet", SECOND)
+    hours = {utc_naive(r["hour_start"]): r["comments"]
+             for r in streams.hourly_arrivals_stream(spark, source).collect()}
+    assert hours == {utc_naive(k): v for k, v in
+                     {_t(1, 9): 1, _t(1, 10): 3, _t(1, 11): 1, _t(3, 0): 1}.items()}
+    assert streams.ingest_test_stream(spark, source).count() == 7
+
+
+def test_scores_of_a_table_in_a_folder(spark, marked):
+    folder, flags = marked
+    scores = streams.stream_score_comments(spark, folder)
+    assert sorted(r["comment_id"] for r in scores.collect()) == sorted(flags)
+
+
 @pytest.mark.parametrize("job,sql", [
     (streams.ingest_test_stream, streams.INGEST_TEST_STREAM_SQL),
     (streams.hourly_arrivals_stream, streams.HOURLY_ARRIVALS_STREAM_SQL),
