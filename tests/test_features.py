@@ -22,3 +22,14 @@ def test_assemble_blocks_equals_stacked(spark):
     assert got["a"].indices.tolist() == [0, 2, 4] and got["a"].values.tolist() == [0.6, 0.8, 1.0]
     assert got["d"].numNonzeros() == 0 and got["d"].size == 7
     assert packed.where(F.col("y") == 1).count() == 2
+
+
+def test_lists_beside_a_table_give_the_same_vectors(spark):
+    rows = spark.createDataFrame([("a", [(0, 0.5), (2, 1.0)]), ("b", []), ("c", None)],
+                                 "id string, lists array<struct<term_index int, weight double>>")
+    words = spark.createDataFrame([("a", 1, 0.25), ("c", 0, 2.0)], "id string, term_index int, weight double")
+    packed = feats.assemble_blocks(spark, rows, "id", [(words, 0), (F.col("lists"), 4)], 7,
+                                   name="lists", keep=["id"])
+    assert packed.columns == ["id", "features"]
+    found = {r.id: dict(zip(r.features.indices.tolist(), r.features.values.tolist())) for r in packed.collect()}
+    assert found == {"a": {1: 0.25, 4: 0.5, 6: 1.0}, "b": {}, "c": {0: 2.0}}
