@@ -5,6 +5,7 @@ import pytest
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
+from labelflow.operators import logistic
 from labelflow.operators.logistic import fit_logistic
 from tests.brute import newton
 
@@ -53,3 +54,17 @@ def test_one_class_and_no_rows(table):
     assert {tuple(r) for r in found.scores(rows, []).collect()} == {(1.0, 0.0, 0.5)}
     empty = fit_logistic(rows.limit(0), {"y": "y"}, 40)
     assert empty.scores(rows, []).first()["y"] == 0.5
+
+
+def test_rare_and_frequent_features_take_few_passes(spark, tmp_path, monkeypatch):
+    draw = np.random.default_rng(5)
+    x = (draw.random((4000, 60)) < np.logspace(-2.5, -0.1, 60)).astype(float)
+    y = (x @ draw.normal(size=60) / 3 + draw.normal(size=4000) > 0).astype(int)
+    rows = [(Vectors.sparse(60, np.flatnonzero(a).tolist(), a[a != 0].tolist()), int(b)) for a, b in zip(x, y)]
+    spark.createDataFrame(rows, ["features", "y"]).write.parquet(str(tmp_path / "t"))
+    passes, add = [], logistic.vector_sum
+    monkeypatch.setattr(logistic, "vector_sum", lambda *given: passes.append(1) or add(*given))
+    found = fit_logistic(spark.read.parquet(str(tmp_path / "t")), {"y": "y"}, 60)
+    loss, best = newton(x, y)
+    assert loss(np.append(found.weights[0], found.intercepts[0])) - loss(best) < 1e-6
+    assert len(passes) < 40, len(passes)
