@@ -15,7 +15,9 @@ from __future__ import annotations
 
 import hashlib
 import uuid
+from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import (CountVectorizer, IDF, RegexTokenizer, SQLTransformer,
                                 StopWordsRemover)
@@ -25,8 +27,8 @@ from pyspark.sql import functions as F
 from labelflow import LABELS
 from labelflow.functions.stopwords import ENGLISH_STOP_WORDS
 from labelflow.functions.text import WORD_CHAR
-from labelflow.operators import models
-from labelflow.session import output_path, path_exists, rename_path
+from labelflow.operators.logistic import LogisticModels, fit_logistic
+from labelflow.session import materialize, output_path, path_exists, rename_path
 from labelflow.sources.corpus import ID, TEXT, clean_train
 from labelflow.sources.tables import SCHEMAS, read_table
 
@@ -97,38 +99,60 @@ def hourly_arrivals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table).select("hour_start", "comments")
 
 
-def scoring_pipeline(labels: list[str] = LABELS, vocab_size: int = 10_000, n_rows: int = 1) -> Pipeline:
-    """Row-wise text pipeline: word TF-IDF and one logistic model per label.
-
-    Every stage transforms one row at a time, so the fitted pipeline applies
-    unchanged to a stream.
-    """
-    stages = [
+def text_pipeline(vocab_size: int = 10_000) -> Pipeline:
+    """Row-wise text pipeline: word TF-IDF, which applies unchanged to a stream once fitted."""
+    return Pipeline(stages=[
         SQLTransformer(statement=f"SELECT *, coalesce({TEXT}, ' ') AS _text FROM __THIS__"),
         RegexTokenizer(inputCol="_text", outputCol="_tokens", pattern=f"{WORD_CHAR}{{2,}}", gaps=False),
         StopWordsRemover(inputCol="_tokens", outputCol="_words", stopWords=ENGLISH_STOP_WORDS),
         CountVectorizer(inputCol="_words", outputCol="_counts", vocabSize=vocab_size),
         IDF(inputCol="_counts", outputCol="features"),
-    ]
-    stages += [models.logistic(label, n_rows) for label in labels]
-    return Pipeline(stages=stages)
+    ])
+
+
+@dataclass(frozen=True)
+class ScoringModel:
+    """A fitted text pipeline and one logistic model per label on its features."""
+
+    text: PipelineModel
+    labels: LogisticModels
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        self.text.write().save(f"{path}/text")
+        rows = [(name, w.tolist(), float(b)) for name, w, b in zip(
+            self.labels.names, self.labels.weights, self.labels.intercepts)]
+        spark.createDataFrame(rows, "label string, weights array<double>, intercept double").write.parquet(
+            f"{path}/labels")
 
-def fit_scoring_model(spark: SparkSession, train: DataFrame, path: str) -> PipelineModel:
-    labelled = train.select(ID, TEXT, *[F.col(c).cast("double").alias(c) for c in LABELS])
-    model = scoring_pipeline(n_rows=labelled.count()).fit(labelled)
-    model.write().overwrite().save(path)
-    return PipelineModel.load(path)
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> ScoringModel:
+        rows = spark.read.parquet(f"{path}/labels").collect()
+        return cls(PipelineModel.load(f"{path}/text"), LogisticModels(
+            [r.label for r in rows], np.array([r.weights for r in rows]),
+            np.array([r.intercept for r in rows]), [None] * len(rows)))
+
+    def scores(self, comments: DataFrame) -> DataFrame:
+        return self.labels.pick(LABELS).scores(self.text.transform(comments), [ID])
+
+
+def fit_scoring_model(spark: SparkSession, train: DataFrame) -> ScoringModel:
+    """The models of all labels are fitted in the same passes over the comments.
+
+    A gradient of at most 0.1 leaves each model's loss within 0.005 of its least.
+    """
+    labelled = materialize(spark, train.select(ID, TEXT, *LABELS), "stream-texts")
+    fitted = text_pipeline().fit(labelled)
+    size = len(fitted.stages[3].vocabulary)
+    return ScoringModel(fitted, fit_logistic(fitted.transform(labelled), {c: c for c in LABELS}, size,
+                                             tolerance=0.1))
 
 
-def run_scoring(spark: SparkSession, model: PipelineModel, source_dir: str, folder: str,
+def run_scoring(spark: SparkSession, model: ScoringModel, source_dir: str, folder: str,
                 pattern: str = TEST_FILES, max_files_per_trigger: int | None = None) -> str:
     """Score each newly arrived comment once with ``model``; returns the table path."""
     table = f"{folder}/table"
     arrived = comment_stream(spark, source_dir, pattern, max_files_per_trigger).dropDuplicates([ID])
-    scored = model.transform(arrived).select(
-        ID, *[models.positive_probability(f"_prob_{c}").alias(c) for c in LABELS])
-    query = (scored.writeStream.format("parquet").outputMode("append")
+    query = (model.scores(arrived).writeStream.format("parquet").outputMode("append")
              .option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start(table))
     query.awaitTermination()
     return table
@@ -137,16 +161,14 @@ def run_scoring(spark: SparkSession, model: PipelineModel, source_dir: str, fold
 def stream_score_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arriving test comments scored once each by a model fitted on clean train in the first run."""
     folder = stream_folder(spark, "stream_score_comments", data_dir)
-    path = f"{folder}/model"
-    if path_exists(spark, path):
-        model = PipelineModel.load(path)
-    else:
+    path = f"{folder}/scoring-model"
+    if not path_exists(spark, path):
         # A run that ends while saving leaves only an unused folder behind.
         unfinished = f"{path}-{uuid.uuid4().hex[:12]}"
-        fit_scoring_model(spark, clean_train(read_table(spark, data_dir, "train_comments")), unfinished)
+        fit_scoring_model(spark, clean_train(read_table(spark, data_dir, "train_comments"))).save(
+            spark, unfinished)
         rename_path(spark, unfinished, path)
-        model = PipelineModel.load(path)
-    table = run_scoring(spark, model, data_dir, folder)
+    table = run_scoring(spark, ScoringModel.load(spark, path), data_dir, folder)
     return spark.read.parquet(table).select(ID, *LABELS)
 
 

@@ -7,7 +7,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from labelflow.sources.tables import SCHEMAS
+from labelflow import LABELS
+from labelflow.sources.tables import SCHEMAS, read_table
 from labelflow.streaming import comments as streams
 from tests.compare import assert_same_rows, utc_naive
 
@@ -83,6 +84,18 @@ def test_scores_of_a_table_in_a_folder(spark, marked):
     assert sorted(r["comment_id"] for r in scores.collect()) == sorted(flags)
 
 
+def test_a_saved_scoring_model_knows_the_words_of_each_label(spark, marked, tmp_path):
+    folder, flags = marked
+    fitted = streams.fit_scoring_model(spark, read_table(spark, folder, "train_comments"))
+    fitted.save(spark, str(tmp_path / "model"))
+    comments = read_table(spark, folder, "test_comments")
+    first, again = ({r["comment_id"]: r for r in model.scores(comments).collect()}
+                    for model in (fitted, streams.ScoringModel.load(spark, str(tmp_path / "model"))))
+    assert first == again
+    for k, label in enumerate(LABELS):
+        assert all((first[i][label] > 0.5) == bool(own[k]) for i, own in flags.items())
+
+
 @pytest.mark.parametrize("job,sql", [
     (streams.ingest_test_stream, streams.INGEST_TEST_STREAM_SQL),
     (streams.hourly_arrivals_stream, streams.HOURLY_ARRIVALS_STREAM_SQL),
