@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 from labelflow.functions import text
 from labelflow.operators import features as feats
 from labelflow.operators.logistic import fit_logistic
+from labelflow.operators.partitioning import spread_by
 from labelflow.plans.common import WORD_TERMS, test_distinct, train_clean, word_terms
 from labelflow.sources.corpus import ID, TEXT
 
 
 def word_vectors_for(spark, docs: DataFrame, terms: DataFrame, keep: list[str], name: str):
-    block = feats.tfidf(docs, ID, text.regex_tokens(TEXT), terms, sublinear=True)
-    return feats.assemble_blocks(spark, docs.select(*keep), ID, [(block, 0)], WORD_TERMS, name=name)
+    weights = feats.term_weights(terms, text.regex_tokens(TEXT), sublinear=True)
+    return feats.assemble_blocks(spark, spread_by(docs.select(*keep, TEXT), ID), ID, [(weights, 0)], WORD_TERMS,
+                                 name=name, keep=keep)
 
 
 def most_likely_toxic(spark: SparkSession, data_dir: str, top: int = 100) -> DataFrame:

@@ -1,5 +1,8 @@
 """Sparse feature packing: side-by-side blocks give the same vectors as one stacked table."""
 
+import math
+
+import pytest
 from pyspark.sql import functions as F
 
 from labelflow.operators import features as feats
@@ -33,3 +36,17 @@ def test_lists_beside_a_table_give_the_same_vectors(spark):
     assert packed.columns == ["id", "features"]
     found = {r.id: dict(zip(r.features.indices.tolist(), r.features.values.tolist())) for r in packed.collect()}
     assert found == {"a": {1: 0.25, 4: 0.5, 6: 1.0}, "b": {}, "c": {0: 2.0}}
+
+
+def test_terms_are_counted_and_weighted_without_a_row_per_token(spark):
+    docs = spark.createDataFrame([(1, 0, ["b", "a", "b"]), (2, 0, []), (3, 1, ["a", "c"]), (4, 1, None)],
+                                 "id int, part int, words array<string>")
+    stats = feats.term_stats(docs, "words", by=("part",))
+    assert sorted(tuple(r) for r in stats.collect()) == [(0, "a", 1, 1), (0, "b", 2, 1), (1, "a", 1, 1), (1, "c", 1, 1)]
+    terms = feats.fit_terms(docs, "words", 2)
+    weights = feats.tfidf(docs, "id", "words", terms)
+    found = {(r.id, r.term_index): r.weight for r in weights.collect()}
+    a, b = 1 + math.log(5 / 3), (1 + math.log(2)) * (1 + math.log(5 / 2))
+    assert found == pytest.approx({(1, 0): a / math.hypot(a, b), (1, 1): b / math.hypot(a, b), (3, 0): 1.0})
+    plan = weights._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate" not in plan and "Window" not in plan
