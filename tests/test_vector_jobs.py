@@ -2,6 +2,7 @@
 
 import pytest
 
+from labelflow.operators import vectors as vec
 from labelflow.plans import vector_jobs
 from tests import brute
 
@@ -82,3 +83,13 @@ def test_embed_sequences(spark, folder):
     assert got.keys() == padded.keys()
     for cid, ids in padded.items():
         assert got[cid] == pytest.approx([x for i in ids for x in matrix[i]])
+
+
+def test_vectors_of_a_bounded_matrix_are_looked_up_without_a_shuffle(spark):
+    seqs = spark.createDataFrame([("a", [2, 0, 2, 9]), ("b", []), ("c", None)], "id string, ids array<int>")
+    matrix = spark.createDataFrame([(0, [0.0, 0.5]), (2, [1.0, -1.0])], "token_id int, vector array<float>")
+    found = vec.embed_sequences(seqs, "id", "ids", matrix, 2)
+    rows = {r.id: r.features for r in found.collect()}
+    assert rows == {"a": [1.0, -1.0, 0.0, 0.5, 1.0, -1.0, 0.0, 0.0], "b": [], "c": []}
+    assert rows == {r.id: r.features for r in vec.embed_sequences(seqs, "id", "ids", matrix, 2, bounded=False).collect()}
+    assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
